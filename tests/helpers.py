@@ -75,4 +75,8 @@ def assert_same_rows(actual, expected, ordered=False):
 
 def assert_matches_sql(df, tables_dir, tables, sql, ordered=False):
     con = duck_views(tables_dir, tables)
-    assert_same_rows(rows_of_spark(df), rows_of_duck(con, sql), ordered=ordered)
+    result = con.execute(sql)
+    names = [d[0] for d in result.description]
+    expected = [tuple(_norm(v) for v in r) for r in result.fetchall()]
+    assert df.columns == names, (df.columns, names)
+    assert_same_rows(rows_of_spark(df), expected, ordered=ordered)
