@@ -344,3 +344,88 @@ def build_cargo_facts(raw: DataFrame, berthing_facts: DataFrame
     facts = (enriched.filter(F.col("IDAtracacao").isNull() | F.col("_has_parent"))
              .drop("_has_parent"))
     return facts, repeated, orphans
+
+
+def one_row_per_call(facts: DataFrame, key: str = "IDAtracacao") -> DataFrame:
+    """Stored facts with one row per call id.
+
+    Stored rows sharing an id are copies of one another, so keeping any one
+    of them is exact; ``dropDuplicates`` on the key aggregates partially.
+    """
+    return facts.dropDuplicates([key])
+
+
+def enrich_cargo_rows(raw_cargo: DataFrame, facts: DataFrame) -> DataFrame:
+    """Every raw cargo row with its berthing's operation period, port and state.
+
+    Repeats are kept; the call id is read as an integer and a repeated fact
+    row never multiplies cargo.
+    """
+    cargo = raw_cargo.select(F.col("IDCarga"),
+                             read_bigint(null_tokens(F.col("IDAtracacao"))).alias("IDAtracacao"))
+    enriched = enrich_from_berthings(
+        cargo.withColumns({c: F.lit(None) for c in ENRICHED_FROM_BERTHING}),
+        one_row_per_call(facts))
+    return enriched.select("IDCarga", "IDAtracacao", *ENRICHED_FROM_BERTHING)
+
+
+def cascade_delete(facts: DataFrame, raw_cargo: DataFrame, deleted: Column,
+                   key: str = "IDAtracacao") -> tuple[DataFrame, DataFrame]:
+    """Delete the facts matching ``deleted`` and every cargo row of those calls.
+
+    Returns the surviving facts and surviving raw cargo (all columns as
+    stored).  A fact whose predicate is NULL survives; cargo whose call id is
+    NULL or unknown survives.
+    """
+    gone = facts.filter(deleted).select(F.col(key).alias("_gone")).distinct()
+    surviving_facts = facts.filter(~F.coalesce(deleted, F.lit(False)))
+    call = read_bigint(null_tokens(F.col(key)))
+    surviving_cargo = (raw_cargo.join(gone, call == F.col("_gone"), "left_anti"))
+    return surviving_facts, surviving_cargo
+
+
+def _same(a: Column, b: Column, dtype) -> Column:
+    if isinstance(dtype, DoubleType):
+        close = F.abs(a - b) <= F.lit(1e-9) * F.greatest(F.abs(a), F.abs(b))
+        return (a.isNull() & b.isNull()) | F.coalesce(a.eqNullSafe(b) | close, F.lit(False))
+    return a.eqNullSafe(b)
+
+
+def change_set(stored: DataFrame, built: DataFrame, conflicting: DataFrame,
+               key: str = "IDAtracacao") -> DataFrame:
+    """Classify each call as ``new``, ``changed`` or ``withdrawn``.
+
+    ``stored`` is the current fact table, ``built`` freshly built facts and
+    ``conflicting`` the ids whose raw rows disagree (built, but differing).
+    Unchanged calls are left out.  Doubles compare within 1e-9 relative.
+    """
+    columns = [f for f in BERTHING_FACT_SCHEMA.fields if f.name != key]
+    row = F.struct(*[F.col(f.name) for f in columns])
+    old = (stored.dropDuplicates().groupBy(key)
+           .agg(F.count(F.lit(1)).alias("_versions"), F.first(row).alias("_old")))
+    new = (built.select(key, row.alias("_new"), F.lit(False).alias("_conflict"))
+           .unionByName(conflicting.select(key, F.lit(None).cast(row_type(columns)).alias("_new"),
+                                           F.lit(True).alias("_conflict"))))
+    joined = new.join(old, key, "full_outer")
+    same = F.lit(True)
+    for f in columns:
+        same = same & _same(F.col(f"_old.{f.name}"), F.col(f"_new.{f.name}"), f.dataType)
+    change = (F.when(F.col("_old").isNull() & F.col("_versions").isNull(), F.lit("new"))
+              .when(F.col("_conflict").isNull(), F.lit("withdrawn"))
+              .when(F.col("_conflict") | (F.col("_versions") > 1) | ~same, F.lit("changed")))
+    return joined.select(key, change.alias("change")).filter(F.col("change").isNotNull())
+
+
+def row_type(fields) -> StructType:
+    return StructType([StructField(f.name, f.dataType) for f in fields])
+
+
+def upsert(stored: DataFrame, new: DataFrame, key: str = "IDAtracacao") -> DataFrame:
+    """Merge ``new`` facts into ``stored`` by call id.
+
+    A call among the new facts takes the new row whole; any other stored call
+    keeps its stored row once.  Values are never mixed across the two sides,
+    and merging the output again with the same new facts changes nothing.
+    """
+    kept = stored.dropDuplicates().join(new.select(key), key, "left_anti")
+    return new.unionByName(kept.select(*new.columns))
