@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from portlake.functions import hours_between, month_number, null_tokens, read_int
+
 # States of the Northeast region, as two-letter codes.
 NORTHEAST_STATES = ("MA", "PI", "CE", "RN", "PB", "PE", "AL", "SE", "BA")
 
@@ -151,3 +153,24 @@ def monthly_report_by_column(facts: DataFrame, scope_col: str,
     """The monthly report with every value of ``scope_col`` as its own scope."""
     kept = facts.filter(in_years(F.col("Ano"), *years))
     return with_count_change(monthly_berthing_stats(column_scope(kept, scope_col)))
+
+
+def berthings_from_raw(raw: DataFrame) -> DataFrame:
+    """Report inputs straight from raw berthing text.
+
+    Exact repeated rows count once; year, month and state are cleaned as the
+    loader cleans them and the two report durations come from the parsed
+    milestones (``TEsperaAtracacao`` arrived to berthed, ``TAtracado`` berthed
+    to unberthed).
+    """
+    from portlake.operators.facts import milestone_times
+    rows = raw.dropDuplicates()
+    times = milestone_times(rows)
+    return rows.select(
+        F.col("IDAtracacao"),
+        read_int(null_tokens(F.col("Ano"))).alias("Ano"),
+        month_number(null_tokens(F.col("Mes"))).alias("Mes"),
+        null_tokens(F.col("UF")).alias("UF"),
+        hours_between(times["arrived"], times["berthed"]).alias("TEsperaAtracacao"),
+        hours_between(times["berthed"], times["unberthed"]).alias("TAtracado"),
+    )

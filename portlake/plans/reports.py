@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from portlake.operators import report
-from portlake.session import read_table
+from portlake.plans import sql_rules as R
+from portlake.session import read_table, run_dir
+from portlake.sources.export import export_csv, read_exported
 
 _NORTHEAST_SQL = "('MA', 'PI', 'CE', 'RN', 'PB', 'PE', 'AL', 'SE', 'BA')"
 
@@ -57,6 +59,22 @@ FACILITY_MONTHLY_BERTHINGS_SQL = _report_sql(
     "SELECT CDTUP AS Localidade, * FROM atracacao_fato WHERE CDTUP IS NOT NULL", order=False)
 
 
+_RAW_REPORT_INPUT = f"""
+    SELECT IDAtracacao, {R.read_int(R.nt('Ano'))} AS Ano, {R.month(R.nt('Mes'))} AS Mes,
+           {R.nt('UF')} AS UF,
+           {R.hours(R.milestone(R.nt('DataChegada')), R.milestone(R.nt('DataAtracacao')))}
+             AS TEsperaAtracacao,
+           {R.hours(R.milestone(R.nt('DataAtracacao')), R.milestone(R.nt('DataDesatracacao')))}
+             AS TAtracado
+    FROM (SELECT DISTINCT * FROM atracacao)"""
+
+MONTHLY_BERTHING_REPORT_FROM_LAKE_SQL = _report_sql(
+    _three_scopes("UF").replace("FROM atracacao_fato", "FROM raw_report"), order=False
+).replace("WITH scoped AS", f"WITH raw_report AS ({_RAW_REPORT_INPUT}),\nscoped AS", 1)
+
+REPORT_CSV_EXPORT_SQL = MONTHLY_BERTHING_REPORT_SQL
+
+
 def monthly_berthing_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly berthing count, mean waiting and berthed hours and the
     year-over-year count change for Brazil, the Northeast and Ceará, 2021-2023,
@@ -86,3 +104,17 @@ def facility_monthly_berthings(spark: SparkSession, tables_dir: str) -> DataFram
     """The monthly berthing report with every port facility (``CDTUP``) as a scope."""
     return report.monthly_report_by_column(
         read_table(spark, tables_dir, "atracacao_fato"), "CDTUP")
+
+
+def monthly_berthing_report_from_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The monthly berthing report computed straight from raw berthing rows."""
+    raw = read_table(spark, tables_dir, "atracacao")
+    return report.monthly_report(report.berthings_from_raw(raw), sort=False)
+
+
+def report_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export the monthly berthing report as one CSV file; return it read back."""
+    out = run_dir(spark, "report_csv_export")
+    report_df = monthly_berthing_report(spark, tables_dir)
+    export_csv(report_df, out)
+    return read_exported(spark, out, report_df.schema)

@@ -66,3 +66,24 @@ def test_pct_change_rounds_exactly(spark, current, prior, expected):
 def test_report_scans_facts_once(spark, small_dir):
     plan = reports.monthly_berthing_report(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("FileScan parquet") == 1 or plan.count("Scan parquet") == 1
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_report_from_raw_matches_sql(spark, data_root, folder):
+    tables = f"{data_root}/{folder}"
+    assert_matches_sql(reports.monthly_berthing_report_from_lake(spark, tables), tables,
+                       ["atracacao"], reports.MONTHLY_BERTHING_REPORT_FROM_LAKE_SQL)
+
+
+def test_csv_export_round_trip_keeps_order(spark, small_dir):
+    out = reports.report_csv_export(spark, small_dir)
+    expected = reports.monthly_berthing_report(spark, small_dir)
+    assert out.dtypes == expected.dtypes
+    assert_same_rows(rows_of_spark(out), rows_of_spark(expected), ordered=True)
+    assert_matches_sql(out, small_dir, FACT, reports.REPORT_CSV_EXPORT_SQL, ordered=True)
+    path = out.inputFiles()[0].replace("file://", "")
+    assert len(out.inputFiles()) == 1
+    with open(path, encoding="utf-8") as fh:
+        text = fh.read()
+    assert text.splitlines()[0] == ",".join(report.REPORT_COLUMNS)
+    assert "Ceará" in text
