@@ -137,3 +137,22 @@ def test_gate_raises_without_archives(spark):
         "path string, modificationTime timestamp_ntz, length bigint, content binary")
     with pytest.raises(RuntimeError):
         ingest.require_archives(empty)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+def test_gate_and_repeats_match_sql(spark, data_root, folder):
+    from tests.helpers import assert_matches_sql
+    tables = f"{data_root}/{folder}"
+    assert_matches_sql(ingest.availability_gate(spark, tables), tables, ["landing_files"],
+                       ingest.AVAILABILITY_GATE_SQL)
+    assert_matches_sql(ingest.repeated_archives(spark, tables), tables, ["landing_files"],
+                       ingest.REPEATED_ARCHIVES_SQL)
+
+
+def test_refresh_builds_facts_and_is_repeatable(spark, fixture_files, tmp_path):
+    lake = str(tmp_path / "lake")
+    first = {r[0]: r[1:] for r in rows_of_spark(ingest.refresh(spark, fixture_files, lake, str(tmp_path / "w1")))}
+    second = {r[0]: r[1:] for r in rows_of_spark(ingest.refresh(spark, fixture_files, lake, str(tmp_path / "w2")))}
+    assert first == second
+    assert first["atracacao"][:3] == (True, 9, 9)
+    assert first["carga"][:2] == (True, 5)
