@@ -212,25 +212,35 @@ def type_berthings(raw: DataFrame) -> DataFrame:
 
 
 def row_versions(raw: DataFrame, key: Column, key_name: str = "_key") -> DataFrame:
-    """Per key: the smallest and largest raw row and the row count.
+    """Per key: one raw row, whether all its rows are identical, and the count.
 
-    ``lo`` equals ``hi`` (NULL-safe) exactly when every row of the key is the
-    same, so this one partially aggregated shuffle separates plain repeats
-    from conflicting versions.
+    The smallest and largest raw row of each key are equal (NULL-safe)
+    exactly when every row of the key is the same, so this one partially
+    aggregated shuffle separates plain repeats from conflicting versions.
+    Returns ``key_name, row, consistent, rows``.
     """
     row = F.struct(*[F.col(f"`{c}`") for c in raw.columns])
-    return raw.groupBy(key.alias(key_name)).agg(
-        F.min(row).alias("lo"), F.max(row).alias("hi"), F.count(F.lit(1)).alias("rows"))
+    grouped = raw.groupBy(key.alias(key_name)).agg(
+        F.min(row).alias("_lo"), F.max(row).alias("_hi"), F.count(F.lit(1)).alias("rows"))
+    return grouped.select(key_name, F.col("_lo").alias("row"),
+                          F.col("_lo").eqNullSafe(F.col("_hi")).alias("consistent"), "rows")
 
 
 def consistent_rows(versions: DataFrame) -> DataFrame:
     """One raw row per key whose rows are all identical."""
-    return versions.filter(F.col("lo").eqNullSafe(F.col("hi"))).select("lo.*")
+    return versions.filter(F.col("consistent")).select("row.*")
 
 
 def conflicting_keys(versions: DataFrame, key_name: str = "_key") -> DataFrame:
     """Keys whose raw rows are not all identical, with their row count."""
-    return versions.filter(~F.col("lo").eqNullSafe(F.col("hi"))).select(key_name, "rows")
+    return versions.filter(~F.col("consistent")).select(key_name, "rows")
+
+
+def berthing_versions(raw: DataFrame) -> DataFrame:
+    """Raw berthings grouped by call id (rows without a whole-number id dropped)."""
+    mapping = berthing_columns(raw)
+    versions = row_versions(raw, read_bigint(_raw(mapping, "IDAtracacao")), "IDAtracacao")
+    return versions.filter(F.col("IDAtracacao").isNotNull())
 
 
 def build_berthing_facts(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -238,11 +248,8 @@ def build_berthing_facts(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Rows whose id is not a whole number have no call id and give no fact.
     """
-    mapping = berthing_columns(raw)
-    versions = row_versions(raw, read_bigint(_raw(mapping, "IDAtracacao")), "IDAtracacao")
-    versions = versions.filter(F.col("IDAtracacao").isNotNull())
-    facts = type_berthings(consistent_rows(versions))
-    return facts, conflicting_keys(versions, "IDAtracacao")
+    versions = berthing_versions(raw)
+    return type_berthings(consistent_rows(versions)), conflicting_keys(versions, "IDAtracacao")
 
 
 def conformance_rejects(raw: DataFrame, id_col: str = "IDAtracacao") -> DataFrame:
@@ -322,6 +329,37 @@ def enrich_from_berthings(cargo: DataFrame, berthing_facts: DataFrame,
         for c in cargo.columns], F.col("_parent").isNotNull().alias("_has_parent"))
 
 
+def cargo_versions(raw: DataFrame) -> DataFrame:
+    """Raw cargo grouped by cargo id (rows without a whole-number id dropped)."""
+    mapping = cargo_columns(raw)
+    versions = row_versions(raw, read_bigint(_raw(mapping, "IDCarga")), "IDCarga")
+    return versions.filter(F.col("IDCarga").isNotNull())
+
+
+def repeated_cargo_ids(versions: DataFrame) -> DataFrame:
+    """Cargo ids on more than one raw row, and whether their rows conflict."""
+    return (versions.filter(F.col("rows") > 1)
+            .select("IDCarga", "rows", (~F.col("consistent")).alias("conflict")))
+
+
+def cargo_facts_from_versions(versions: DataFrame, berthing_facts: DataFrame) -> DataFrame:
+    """Typed, enriched cargo facts from consistent cargo ids.
+
+    Cargo whose call id is set but has no berthing fact is left out.
+    """
+    enriched = enrich_from_berthings(type_cargo(consistent_rows(versions)), berthing_facts)
+    return (enriched.filter(F.col("IDAtracacao").isNull() | F.col("_has_parent"))
+            .drop("_has_parent"))
+
+
+def cargo_orphans_from_versions(versions: DataFrame, berthing_facts: DataFrame) -> DataFrame:
+    """(IDCarga, IDAtracacao) of consistent cargo whose call has no berthing fact."""
+    cargo = type_cargo(consistent_rows(versions)).select("IDCarga", "IDAtracacao")
+    calls = berthing_facts.select("IDAtracacao")
+    return (cargo.filter(F.col("IDAtracacao").isNotNull())
+            .join(calls, "IDAtracacao", "left_anti").select("IDCarga", "IDAtracacao"))
+
+
 def build_cargo_facts(raw: DataFrame, berthing_facts: DataFrame
                       ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Typed cargo facts plus two checks: repeated cargo ids and orphans.
@@ -332,18 +370,9 @@ def build_cargo_facts(raw: DataFrame, berthing_facts: DataFrame
     call id is set but has no berthing fact; such cargo is left out of the
     facts.  Cargo with a NULL call id is kept.
     """
-    mapping = cargo_columns(raw)
-    versions = row_versions(raw, read_bigint(_raw(mapping, "IDCarga")), "IDCarga")
-    repeated = (versions.filter(F.col("rows") > 1)
-                .select("IDCarga", "rows",
-                        (~F.col("lo").eqNullSafe(F.col("hi"))).alias("conflict")))
-    typed = type_cargo(consistent_rows(versions.filter(F.col("IDCarga").isNotNull())))
-    enriched = enrich_from_berthings(typed, berthing_facts)
-    orphans = (enriched.filter(F.col("IDAtracacao").isNotNull() & ~F.col("_has_parent"))
-               .select("IDCarga", "IDAtracacao"))
-    facts = (enriched.filter(F.col("IDAtracacao").isNull() | F.col("_has_parent"))
-             .drop("_has_parent"))
-    return facts, repeated, orphans
+    versions = cargo_versions(raw)
+    return (cargo_facts_from_versions(versions, berthing_facts), repeated_cargo_ids(versions),
+            cargo_orphans_from_versions(versions, berthing_facts))
 
 
 def one_row_per_call(facts: DataFrame, key: str = "IDAtracacao") -> DataFrame:
