@@ -78,3 +78,15 @@ def read_current(spark: SparkSession, root: str) -> DataFrame:
     if path is None:
         raise FileNotFoundError(f"no committed version under {root}")
     return spark.read.parquet(path)
+
+
+def recreate_catalog_table(spark: SparkSession, name: str, schema, path: str | None = None
+                           ) -> DataFrame:
+    """Drop a catalog table if present and create it empty with ``schema``.
+
+    Parquet catalog tables accept no key constraints, so keys are checked by
+    the fact builders before any write.
+    """
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    options = {"path": path} if path else {}
+    return spark.catalog.createTable(name, source="parquet", schema=schema, **options)

@@ -156,3 +156,25 @@ def test_refresh_builds_facts_and_is_repeatable(spark, fixture_files, tmp_path):
     assert first == second
     assert first["atracacao"][:3] == (True, 9, 9)
     assert first["carga"][:2] == (True, 5)
+
+
+def test_spark_csv_reader_aligns_headers_and_keeps_quotes(spark, tmp_path):
+    # made-up text members written as plain files
+    from portlake.sources.delimited import read_delimited
+    a = tmp_path / "a.txt"
+    b = tmp_path / "b.txt"
+    a.write_text("\ufeffIDCarga;CDMercadoria;TEU\n1;0201;N/A\n2;\"a;b\";\"x\"\"y\"\n", encoding="utf-8")
+    b.write_text("TEU;IDCarga;Extra\n3;9;z\n\"4\n5\";8;\n", encoding="utf-8")
+    df = read_delimited(spark, [str(a), str(b)])
+    rows = sorted(rows_of_spark(df.select("IDCarga", "CDMercadoria", "TEU", "Extra")))
+    assert rows == [("1", "0201", None, None), ("2", "a;b", 'x"y', None),
+                    ("8", None, "4\n5", None), ("9", None, "3", "z")]
+
+
+def test_catalog_table_recreate(spark, tmp_path):
+    from portlake.operators.facts import BERTHING_FACT_SCHEMA
+    from portlake.sources.lake import recreate_catalog_table
+    recreate_catalog_table(spark, "berthing_facts_probe", BERTHING_FACT_SCHEMA, str(tmp_path / "t"))
+    recreate_catalog_table(spark, "berthing_facts_probe", BERTHING_FACT_SCHEMA, str(tmp_path / "t2"))
+    table = spark.table("berthing_facts_probe")
+    assert table.count() == 0 and table.schema.fieldNames() == BERTHING_FACT_SCHEMA.fieldNames()
