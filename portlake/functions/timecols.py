@@ -16,9 +16,11 @@ def parse_milestone(col: Column) -> Column:
     as ``31/02/2022 10:00:00`` give NULL.  The parts are assembled with
     ``try_make_timestamp_ntz`` so the session time zone never shifts a value.
     """
+    # once the pattern matches, every part sits at a fixed position
     day, month, year, hour, minute, second = (
-        F.regexp_extract(col, MILESTONE_PATTERN, i).try_cast("int") for i in range(1, 7))
-    well_formed = col.rlike(MILESTONE_PATTERN) & (second < 60)
+        F.substring(col, pos, length).try_cast("int")
+        for pos, length in ((1, 2), (4, 2), (7, 4), (12, 2), (15, 2), (18, 2)))
+    well_formed = col.rlike(MILESTONE_PATTERN) & (F.substring(col, 18, 2) < F.lit("60"))
     return F.when(well_formed,
                   F.try_make_timestamp_ntz(year, month, day, hour, minute, second))
 
