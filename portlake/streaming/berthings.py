@@ -84,7 +84,8 @@ def late_berthings_batch(batch: DataFrame, batch_id: int, home: str,
     if prior is None:
         late = F.lit(False)
     else:
-        late = F.col("_berthed") < F.lit(prior) - F.expr(f"INTERVAL {allowed_lateness_days} DAYS")
+        mark = F.lit(prior.isoformat(sep=" ")).cast("timestamp_ntz")
+        late = F.col("_berthed") < mark - F.expr(f"INTERVAL {allowed_lateness_days} DAYS")
     tagged = rows.withColumn(
         "_reason", F.when(F.col("_berthed").isNull(), F.lit("no_berthing_time"))
         .when(late, F.lit("too_late"))).cache()
@@ -131,7 +132,7 @@ def streaming_late_berthings(spark: SparkSession, tables_dir: str,
     out = counts.join(late, "berth_month", "full_outer")
     month_end = F.add_months(F.col("berth_month"), 1)
     closed = (F.lit(False) if mark is None else
-              F.date_add(month_end, allowed_lateness_days) <= F.to_date(F.lit(mark)))
+              F.date_add(month_end, allowed_lateness_days) <= F.lit(mark.date().isoformat()).cast("date"))
     return out.select(
         "berth_month",
         F.coalesce("on_time_calls", F.lit(0)).cast("long").alias("on_time_calls"),

@@ -16,3 +16,15 @@ RAW = ["atracacao", "carga", "atracacao_fato"]
 def test_fact_jobs_match_sql(spark, data_root, folder, job, sql):
     tables = f"{data_root}/{folder}"
     assert_matches_sql(job(spark, tables), tables, RAW, sql)
+
+
+def test_cleaning_and_fact_typing_stay_in_the_jvm(spark, small_dir):
+    from portlake.operators import clean
+    from portlake.operators import facts as ops
+    raw = spark.read.parquet(f"{small_dir}/atracacao.parquet")
+    cargo = spark.read.parquet(f"{small_dir}/carga.parquet")
+    for df in (clean.clean_berthings(raw), clean.clean_cargo(cargo), ops.type_berthings(raw),
+               ops.type_cargo(cargo)):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "EvalPython" not in plan and "PythonUDF" not in plan
+        assert "WholeStageCodegen" in plan or "*(" in plan
