@@ -133,3 +133,42 @@ def scope_year_totals(facts: DataFrame, years: tuple[int, int] = report.REPORT_Y
                  F.avg("TAtracado").alias("mean_berthed"), F.grouping("Localidade").alias("_g"))
             .filter(F.col("_g") == 0)
             .select("Localidade", "Ano", "calls", "mean_wait", "mean_berthed"))
+
+
+def utilization(facts: DataFrame, berth: str = "IDBerco", start: str = "DataAtracacao",
+                end: str = "DataDesatracacao") -> DataFrame:
+    """Occupied days per berth and calendar month, and their share of the month.
+
+    A day is occupied when at least one call holds the berth on it (closed
+    day ranges, as in :func:`overlaps`).  The same day sweep gives the number
+    of calls present after each event day; the stretch up to the next event
+    day is occupied when that number is positive, and each stretch is split
+    at month boundaries.  Work per berth grows with its event days and the
+    months they span, never with pairs of calls.
+    """
+    calls = facts.dropDuplicates().filter(
+        F.col(berth).isNotNull() & F.col(start).isNotNull() & F.col(end).isNotNull()
+        & (F.col(end) >= F.col(start)))
+    starts = calls.select(F.col(berth).alias("b"), F.unix_date(F.col(start)).alias("day"),
+                          F.lit(1).alias("delta"))
+    ends = calls.select(F.col(berth).alias("b"), (F.unix_date(F.col(end)) + 1).alias("day"),
+                        F.lit(-1).alias("delta"))
+    daily = starts.unionByName(ends).groupBy("b", "day").agg(F.sum("delta").alias("delta"))
+    ordered = Window.partitionBy("b").orderBy("day")
+    swept = daily.select(
+        "b", "day",
+        F.sum("delta").over(ordered.rowsBetween(Window.unboundedPreceding, 0)).alias("present"),
+        F.lead("day").over(ordered).alias("next_day"))
+    busy = swept.filter((F.col("present") > 0) & F.col("next_day").isNotNull())
+    first = F.date_from_unix_date(F.col("day"))
+    last = F.date_from_unix_date(F.col("next_day") - 1)
+    months = F.sequence(F.trunc(first, "month"), F.trunc(last, "month"), F.expr("INTERVAL 1 MONTH"))
+    pieces = busy.select("b", first.alias("_s"), last.alias("_e"), F.explode(months).alias("month"))
+    month_end = F.last_day(F.col("month"))
+    overlap = (F.datediff(F.least(F.col("_e"), month_end), F.greatest(F.col("_s"), F.col("month")))
+               + 1)
+    per_month = pieces.groupBy(F.col("b").alias(berth), "month").agg(
+        F.sum(overlap).cast("long").alias("occupied_days"))
+    return per_month.select(
+        berth, F.year("month").alias("Ano"), F.month("month").alias("Mes"), "occupied_days",
+        (F.col("occupied_days") / F.dayofmonth(F.last_day(F.col("month")))).alias("occupied_share"))

@@ -68,6 +68,11 @@ def berth_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return berths.overlaps(_facts(spark, tables_dir))
 
 
+def berth_utilization(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Occupied days per berth and month, and their share of the month."""
+    return berths.utilization(_facts(spark, tables_dir))
+
+
 def wait_time_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Calls whose waiting time is extreme for their facility."""
     return berths.wait_outliers(_facts(spark, tables_dir))
@@ -222,3 +227,15 @@ UNION ALL
 SELECT Localidade, NULL AS Ano, COUNT(*), AVG(TEsperaAtracacao), AVG(TAtracado)
 FROM s GROUP BY Localidade
 """
+
+BERTH_UTILIZATION_SQL = """
+WITH c AS (SELECT DISTINCT IDBerco, DataAtracacao AS s, DataDesatracacao AS e FROM atracacao_fato
+           WHERE IDBerco IS NOT NULL AND DataAtracacao IS NOT NULL
+             AND DataDesatracacao IS NOT NULL AND DataDesatracacao >= DataAtracacao),
+d AS (SELECT DISTINCT IDBerco, CAST(unnest(generate_series(s, e, INTERVAL 1 DAY)) AS DATE) AS day
+      FROM c)
+SELECT IDBerco, CAST(year(day) AS INTEGER) AS Ano, CAST(month(day) AS INTEGER) AS Mes,
+       COUNT(*) AS occupied_days,
+       COUNT(*)::DOUBLE / day(last_day(min(day))) AS occupied_share
+FROM d GROUP BY 1, 2, 3
+"""

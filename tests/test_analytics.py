@@ -23,6 +23,7 @@ CASES = [
     (analytics.wait_time_outliers, analytics.WAIT_TIME_OUTLIERS_SQL),
     (analytics.wait_time_yoy, analytics.WAIT_TIME_YOY_SQL),
     (analytics.scope_year_totals, analytics.SCOPE_YEAR_TOTALS_SQL),
+    (analytics.berth_utilization, analytics.BERTH_UTILIZATION_SQL),
 ]
 
 
@@ -80,3 +81,31 @@ def test_overlap_sweep_matches_pairs(spark):
         "IDBerco", F.to_date("a").alias("DataAtracacao"), F.to_date("d").alias("DataDesatracacao"))
     got = sorted(rows_of_spark(berths.overlaps(df)))
     assert got == [(1, 4, 2, 2), (2, 3, 3, 3)]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_berth_utilization_matches_day_by_day_count(spark, data_root, folder):
+    import calendar
+    import datetime as dt
+
+    import pandas as pd
+    tables = f"{data_root}/{folder}"
+    facts = pd.read_parquet(f"{tables}/atracacao_fato.parquet").drop_duplicates()
+    facts = facts.dropna(subset=["IDBerco", "DataAtracacao", "DataDesatracacao"])
+    days = {}
+    for b, s, e in zip(facts["IDBerco"], facts["DataAtracacao"], facts["DataDesatracacao"]):
+        if e < s:
+            continue
+        d = s
+        while d <= e:
+            days.setdefault(int(b), set()).add(d)
+            d += dt.timedelta(days=1)
+    expected = {}
+    for b, ds in days.items():
+        for d in ds:
+            key = (b, d.year, d.month)
+            expected[key] = expected.get(key, 0) + 1
+    got = {(r[0], r[1], r[2]): (r[3], r[4]) for r in analytics.berth_utilization(spark, tables).collect()}
+    assert {k: v[0] for k, v in got.items()} == expected
+    for (b, y, m), (n, share) in got.items():
+        assert share == pytest.approx(n / calendar.monthrange(y, m)[1])
