@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from portlake.plans import checks
 from tests.helpers import assert_matches_sql, rows_of_spark
