@@ -21,9 +21,14 @@ def table_stream(spark: SparkSession, tables_dir: str, name: str,
 
 
 def stream_home(spark: SparkSession, job: str, source: str) -> str:
-    """Stable folder for one job's checkpoint and sink, per source."""
+    """Stable folder for one job's checkpoint and sink, per source.
+
+    The package version is part of the path: a new release starts its
+    streams afresh instead of resuming state written in another layout.
+    """
+    from portlake import __version__
     tag = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
-    return f"{shared_dir(spark)}/portlake/streams/{job}/{tag}"
+    return f"{shared_dir(spark)}/portlake/streams/v{__version__}/{job}/{tag}"
 
 
 def run_available(writer: DataStreamWriter, checkpoint: str, name: str | None = None) -> None:
