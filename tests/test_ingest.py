@@ -178,3 +178,29 @@ def test_catalog_table_recreate(spark, tmp_path):
     recreate_catalog_table(spark, "berthing_facts_probe", BERTHING_FACT_SCHEMA, str(tmp_path / "t2"))
     table = spark.table("berthing_facts_probe")
     assert table.count() == 0 and table.schema.fieldNames() == BERTHING_FACT_SCHEMA.fieldNames()
+
+
+def test_header_drift_on_made_up_landing(spark, fixture_files, monkeypatch):
+    expected = {"atracacao": ["IDAtracacao", "CDTUP", "PortoAtracacao", "Mes", "Ano"],
+                "carga": ["IDCarga", "CDMercadoria", "TEU"]}
+    monkeypatch.setattr(ingest, "landing_files", lambda s, d: fixture_files)
+    monkeypatch.setattr(ingest, "read_table", lambda s, d, name: spark.createDataFrame(
+        [], ", ".join(f"{c} string" for c in expected[name])))
+    got = {r[1]: r[3:] for r in rows_of_spark(ingest.member_header_drift(spark, "unused"))}
+    assert got["2021Atracacao.txt"] == (("Ano",), (), False)
+    assert got["2022Atracacao.txt"] == (("Ano",), ("Extra",), True)
+    assert got["2023ATRACACAO.txt"] == (("Ano",), (), False)
+    assert got["2021Carga.txt"] == ((), (), False)
+    assert set(got) == {"2021Atracacao.txt", "2022Atracacao.txt", "2023ATRACACAO.txt", "2021Carga.txt"}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_coverage_counts_match_pandas_reader(spark, data_root, folder):
+    tables = f"{data_root}/{folder}"
+    files_pdf = pd.read_parquet(f"{tables}/landing_files.parquet")
+    lines = {}
+    for dataset, year, path, member, line, _, _ in _pandas_long_rows(files_pdf):
+        lines.setdefault((year, dataset), set()).add((path, member, line))
+    got = {(r[0], r[1]): r[3] for r in rows_of_spark(ingest.landing_coverage(spark, tables))}
+    for (year, dataset), n in got.items():
+        assert n == len(lines.get((year, dataset), ())), (year, dataset)
