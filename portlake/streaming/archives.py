@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from portlake.sources import landing
+from portlake.plans.ingest import ingest
 from portlake.sources.lake import path_exists
 from portlake.streaming.streams import partition_per_batch, run_available, stream_home, table_stream
 
@@ -16,10 +16,10 @@ def ingest_batch(files: DataFrame, batch_id: int, home: str) -> None:
     """Ingest one micro-batch of landed files.
 
     Files are taken once by path: paths already recorded by earlier batches
-    are skipped.  The batch's lines are written to the lake by dataset and
-    source year (under the batch id, so a replay replaces them), rejected
-    files are reported for the batch, and finally the batch's paths are
-    recorded as processed.
+    are skipped.  The batch is ingested like a full run (lake by dataset and
+    source year, under the batch id so a replay replaces it; reports of
+    rejected files for the batch), its lines are kept in long form, and
+    finally the batch's paths are recorded as processed.
     """
     spark = files.sparkSession
     processed_path = f"{home}/processed"
@@ -28,28 +28,14 @@ def ingest_batch(files: DataFrame, batch_id: int, home: str) -> None:
         done = (spark.read.schema(PROCESSED_SCHEMA).parquet(processed_path)
                 .filter(F.col("batch_id") < batch_id).select("path"))
         fresh = fresh.join(done, "path", "left_anti")
-    fresh = fresh.cache()
-    lines = landing.extract_lines(fresh)
-    partition_per_batch(f"{home}/rows")(landing.long_rows(lines), batch_id)
-    for dataset in landing.DATASETS:
-        part = lines.filter(F.col("dataset") == dataset).select(
-            F.col("path").alias("source_path"), F.col("member").alias("source_member"),
-            F.col("line").alias("source_line"),
-            F.map_from_arrays(F.col("columns"), F.col("values")).alias("fields"),
-            "source_year")
-        partition_per_batch(f"{home}/lake/{dataset}", ("source_year",))(part, batch_id)
-    members = landing.inspect_members(fresh, count_lines=False)
-    rejected = (members.filter(~F.col("readable") | (F.col("selected")
-                               & F.col("status").isin("empty", "unreadable")))
-                .select("path", "member",
-                        F.when(~F.col("readable"), F.lit("unreadable_archive"))
-                        .otherwise(F.col("status")).alias("reason"))
-                .unionByName(landing.ignored(fresh).select(
-                    "path", F.lit(None).cast("string").alias("member"),
-                    F.lit("ignored").alias("reason"))))
-    partition_per_batch(f"{home}/rejected")(rejected, batch_id)
-    partition_per_batch(processed_path)(fresh.select("path"), batch_id)
-    fresh.unpersist()
+    work = f"{home}/work/batch_id={batch_id}"
+    # only the chosen paths are staged; archive bytes are re-read from the source
+    fresh.select("path").write.mode("overwrite").parquet(f"{work}/paths")
+    paths = spark.read.parquet(f"{work}/paths")
+    chosen = files.dropDuplicates(["path"]).join(paths, "path", "left_semi")
+    rows = ingest(spark, chosen, f"{home}/lake", work, batch_id=batch_id)
+    partition_per_batch(f"{home}/rows")(rows, batch_id)
+    partition_per_batch(processed_path)(paths, batch_id)
 
 
 def incremental_archive_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
