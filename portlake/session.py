@@ -35,9 +35,8 @@ def shared_dir(spark: SparkSession) -> str:
             "spark.checkpoint.dir is not set; point it at shared storage "
             "so jobs can write intermediate and output tables")
     local = tempfile.mkdtemp(prefix="portlake-")
-    spark.conf.set("spark.checkpoint.dir", local)
     spark.sparkContext.setCheckpointDir(local)
-    return local
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
