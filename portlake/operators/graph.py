@@ -3,9 +3,10 @@
 Graph algorithms here are iterative DataFrame jobs: every round is a join of
 the current node values with the edge list followed by a partially
 aggregated group-by, and only a scalar (a change count or a residual) reaches
-the driver per round.  Node values are cached between rounds and cut from
-their lineage with ``checkpoint()`` (into ``spark.checkpoint.dir``) every round
-(every few rounds for PageRank), so a lost executor recomputes little.
+the driver per round.  Each round's result is written as a table in the
+shared folder (``spark.checkpoint.dir``) and read back, which cuts lineage
+and keeps the logical plan small; PageRank writes every few rounds and
+caches in between.  A lost executor therefore recomputes little.
 """
 
 from __future__ import annotations
@@ -14,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from portlake.functions import decimal_comma, is_present
-from portlake.session import shared_dir
+from portlake.session import run_dir, shared_dir
+from portlake.sources.lake import remove_tree
 
 CHECKPOINT_EVERY = 4
 
@@ -40,18 +42,32 @@ def undirected_links(carga: DataFrame) -> DataFrame:
         pairs.select(F.col("b").alias("src"), F.col("a").alias("dst")))
 
 
-def _materialize(df: DataFrame, round_no: int, every: int = 1) -> DataFrame:
-    """Compute a round's result once and, every ``every`` rounds, cut its lineage.
+class _Rounds:
+    """Per-round results written as tables in the shared folder.
 
-    A reliable checkpoint also keeps the logical plan from growing round
-    after round (a self-join would double it each time).
+    Writing a round's result and reading it back cuts both the lineage and
+    the logical plan (a self-join would otherwise double the plan each
+    round) in one Spark job.  Folders of earlier rounds, made by this run,
+    are removed once a later round is written.
     """
-    cached = df.cache()
-    if round_no % every == 0:
-        out = cached.checkpoint(eager=True)
-        cached.unpersist()
-        return out
-    return cached
+
+    def __init__(self, spark, name: str):
+        self.spark = spark
+        self.root = run_dir(spark, f"graph_{name}")
+        self.written: list[str] = []
+
+    def keep(self, df: DataFrame, round_no: int, pinned: bool = False) -> DataFrame:
+        """Write ``df`` for this round and read it back.  ``pinned`` tables
+        (inputs used by every round) are never released."""
+        path = f"{self.root}/round={round_no}"
+        df.write.parquet(path)
+        if not pinned:
+            self.written.append(path)
+        return self.spark.read.parquet(path)
+
+    def release_older(self, keep_last: int = 2) -> None:
+        while len(self.written) > keep_last:
+            remove_tree(self.spark, self.written.pop(0))
 
 
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -64,9 +80,9 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     minimum.  Returns ``code, component, size``.
     """
     spark = nodes.sparkSession
-    shared_dir(spark)
-    links = links.checkpoint(eager=True)
-    labels = _materialize(nodes.select("code", F.col("code").alias("label")), 0)
+    rounds = _Rounds(spark, "components")
+    links = rounds.keep(links, -1, pinned=True)
+    labels = rounds.keep(nodes.select("code", F.col("code").alias("label")), 0)
     round_no = 0
     while True:
         round_no += 1
@@ -76,12 +92,13 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
                     .agg(F.min("label").alias("label")))
         hop = smallest.select(F.col("code").alias("_c"), F.col("label").alias("_l"))
         jumped = (smallest.join(hop, F.col("label") == F.col("_c"), "left")
-                  .select("code", F.least(F.col("label"), F.coalesce("_l", "label")).alias("label")))
-        jumped = _materialize(jumped, round_no)
-        changed = (jumped.join(labels.withColumnRenamed("label", "_old"), "code")
-                   .filter(F.col("label") != F.col("_old")).count())
-        labels.unpersist()
-        labels = jumped
+                  .select("code", F.least(F.col("label"), F.coalesce("_l", "label")).alias("label"))
+                  .join(labels.withColumnRenamed("label", "_old"), "code")
+                  .select("code", "label", (F.col("label") != F.col("_old")).alias("_changed")))
+        jumped = rounds.keep(jumped, round_no)
+        changed = jumped.filter("_changed").count()
+        labels = jumped.drop("_changed")
+        rounds.release_older(keep_last=3)
         if changed == 0:
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
@@ -109,23 +126,27 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
 
     ``r(v) = (1 - d) / N + d * (sum over u->v of r(u) w(u,v) / out(u) + D / N)``
     where ``D`` is the rank held by nodes without out-edges.  Rounds stop
-    when the L1 change falls under ``tolerance``.  Returns ``code, score``.
+    when the L1 change falls under ``tolerance``.  Each round is one Spark
+    job (the residual and the next dangling mass are computed while the
+    cached ranks are filled); every few rounds the ranks are written out to
+    cut lineage.  Returns ``code, score``.
     """
     spark = nodes.sparkSession
-    shared_dir(spark)
-    nodes = nodes.checkpoint(eager=True)
+    rounds = _Rounds(spark, "rank")
+    nodes = rounds.keep(nodes, -2, pinned=True)
     n = nodes.count()
     if n == 0:
         return nodes.select("code", F.lit(None).cast("double").alias("score"))
     out_weight = edges.groupBy("src").agg(F.sum("w").alias("_out"))
-    transitions = (edges.join(out_weight, "src")
-                   .select("src", "dst", (F.col("w") / F.col("_out")).alias("p")))
-    transitions = _materialize(transitions, 0)
-    has_out = out_weight.select(F.col("src").alias("code"), F.lit(False).alias("_dangling"))
-    base = (nodes.join(has_out, "code", "left")
-            .select("code", F.coalesce("_dangling", F.lit(True)).alias("dangling"))
-            .checkpoint(eager=True))
-    ranks = _materialize(base.withColumn("score", F.lit(1.0 / n)), 0)
+    transitions = rounds.keep(edges.join(out_weight, "src")
+                              .select("src", "dst", (F.col("w") / F.col("_out")).alias("p")), -1,
+                              pinned=True)
+    has_out = transitions.select(F.col("src").alias("code")).distinct() \
+        .withColumn("_dangling", F.lit(False))
+    base = rounds.keep(nodes.join(has_out, "code", "left")
+                       .select("code", F.coalesce("_dangling", F.lit(True)).alias("dangling")), 0,
+                       pinned=True)
+    ranks = base.withColumn("score", F.lit(1.0 / n)).cache()
     dangling_mass = ranks.filter("dangling").agg(F.sum("score")).first()[0] or 0.0
     for round_no in range(1, max_rounds + 1):
         flow = (transitions.join(ranks.select(F.col("code").alias("src"), "score"), "src")
@@ -136,7 +157,10 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
                    .select("code", "dangling",
                            (F.lit(teleport) + damping * F.coalesce("_in", F.lit(0.0)))
                            .alias("score")))
-        updated = _materialize(updated, round_no, CHECKPOINT_EVERY)
+        if round_no % CHECKPOINT_EVERY == 0:
+            updated = rounds.keep(updated, round_no)
+            rounds.release_older(keep_last=4)
+        updated = updated.cache()
         stats = (updated.join(ranks.select("code", F.col("score").alias("_old")), "code")
                  .agg(F.sum(F.abs(F.col("score") - F.col("_old"))).alias("delta"),
                       F.sum(F.when(F.col("dangling"), F.col("score"))).alias("dm"))
@@ -157,10 +181,10 @@ def hops_from(nodes: DataFrame, links: DataFrame, start: str) -> DataFrame:
     ``code, hops``; empty when ``start`` is not a node.
     """
     spark = nodes.sparkSession
-    shared_dir(spark)
-    links = links.checkpoint(eager=True)
-    reached = _materialize(nodes.filter(F.col("code") == start)
-                           .select("code", F.lit(0).alias("hops")), 0)
+    rounds = _Rounds(spark, "hops")
+    links = rounds.keep(links, -1, pinned=True)
+    reached = rounds.keep(nodes.filter(F.col("code") == start)
+                          .select("code", F.lit(0).alias("hops")), 0)
     frontier = reached
     depth = 0
     while frontier.count() > 0:
@@ -169,7 +193,6 @@ def hops_from(nodes: DataFrame, links: DataFrame, start: str) -> DataFrame:
                 .select(F.col("dst").alias("code")).distinct()
                 .join(reached.select("code"), "code", "left_anti")
                 .select("code", F.lit(depth).alias("hops")))
-        step = _materialize(step, depth)
-        reached = _materialize(reached.unionByName(step), depth)
-        frontier = step
+        frontier = rounds.keep(step, depth)
+        reached = rounds.keep(reached.unionByName(frontier), 1000 + depth)
     return reached.select("code", F.col("hops").cast("int"))

@@ -25,6 +25,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def remove_tree(spark: SparkSession, path: str) -> None:
+    """Delete a folder this library wrote earlier in the same run."""
+    fs, hpath = _fs(spark, path)
+    fs.delete(hpath, True)
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` (empty when it does not exist)."""
     fs, hpath = _fs(spark, path)
