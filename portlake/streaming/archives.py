@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portlake.plans.ingest import ingest
+from portlake.sources import landing
 from portlake.sources.lake import path_exists
 from portlake.streaming.streams import partition_per_batch, run_available, stream_home, table_stream
 
@@ -18,7 +19,7 @@ def ingest_batch(files: DataFrame, batch_id: int, home: str) -> None:
     Files are taken once by path: paths already recorded by earlier batches
     are skipped.  The batch is ingested like a full run (lake by dataset and
     source year, under the batch id so a replay replaces it; reports of
-    rejected files for the batch), its lines are kept in long form, and
+    rejected files for the batch; the parsed lines staged per batch), and
     finally the batch's paths are recorded as processed.
     """
     spark = files.sparkSession
@@ -33,8 +34,7 @@ def ingest_batch(files: DataFrame, batch_id: int, home: str) -> None:
     fresh.select("path").write.mode("overwrite").parquet(f"{work}/paths")
     paths = spark.read.parquet(f"{work}/paths")
     chosen = files.dropDuplicates(["path"]).join(paths, "path", "left_semi")
-    rows = ingest(spark, chosen, f"{home}/lake", work, batch_id=batch_id)
-    partition_per_batch(f"{home}/rows")(rows, batch_id)
+    ingest(spark, chosen, f"{home}/lake", work, batch_id=batch_id)
     partition_per_batch(processed_path)(paths, batch_id)
 
 
@@ -42,7 +42,8 @@ def incremental_archive_ingest(spark: SparkSession, tables_dir: str) -> DataFram
     """Ingest landed archives as they arrive, restartable, into the text lake.
 
     The landing listing is read as a stream; each micro-batch is ingested by
-    :func:`ingest_batch`.  The result is every ingested line and field so far.
+    :func:`ingest_batch`.  The result is every ingested line and field so far,
+    read from the per-batch line stages (one compact row per line).
     """
     home = stream_home(spark, "archive_ingest", tables_dir)
     files = table_stream(spark, tables_dir, "landing_files")
@@ -51,5 +52,5 @@ def incremental_archive_ingest(spark: SparkSession, tables_dir: str) -> DataFram
         ingest_batch(batch.orderBy("modificationTime", "path"), batch_id, home)
 
     run_available(files.writeStream.foreachBatch(each), f"{home}/checkpoint")
-    return spark.read.parquet(f"{home}/rows").select(
-        "dataset", "source_year", "path", "member", "line", "field", "value")
+    lines = spark.read.schema(landing.LINE_SCHEMA).parquet(f"{home}/work/batch_id=*/lines")
+    return landing.long_rows(lines)
