@@ -11,7 +11,31 @@ from pyspark.sql import DataFrame, SparkSession
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one port table, stored as ``<tables_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    return spread_small_input(spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet"))
+
+
+def spread_small_input(df: DataFrame, min_bytes: int = 1 << 20) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    A table stored as one file with one row group is read by one task, and
+    all per-row work up to the first shuffle would run on one core.  Such a
+    scan is spread round-robin over as many partitions as the cluster has
+    cores (rows spread evenly whatever the key skew; Spark sorts before a
+    round-robin split so a retried task places rows the same way).  Filters
+    and column pruning are pushed below the exchange into the scan.  Inputs
+    under ``min_bytes`` are left alone (one core reads them faster than an
+    exchange costs), and large tables already yield many splits.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores or input_bytes(df) < min_bytes:
+        return df
+    return df.repartition(cores)
+
+
+def input_bytes(df: DataFrame) -> int:
+    """Total size of the files behind a scan, from the file listing."""
+    from portlake.sources.lake import file_size
+    return sum(file_size(df.sparkSession, f) for f in df.inputFiles())
 
 
 def shared_dir(spark: SparkSession) -> str:

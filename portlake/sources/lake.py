@@ -25,6 +25,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def file_size(spark: SparkSession, path: str) -> int:
+    fs, hpath = _fs(spark, path)
+    return int(fs.getFileStatus(hpath).getLen())
+
+
 def remove_tree(spark: SparkSession, path: str) -> None:
     """Delete a folder this library wrote earlier in the same run."""
     fs, hpath = _fs(spark, path)
