@@ -204,3 +204,19 @@ def test_coverage_counts_match_pandas_reader(spark, data_root, folder):
     got = {(r[0], r[1]): r[3] for r in rows_of_spark(ingest.landing_coverage(spark, tables))}
     for (year, dataset), n in got.items():
         assert n == len(lines.get((year, dataset), ())), (year, dataset)
+
+
+def test_archive_order_does_not_matter(spark, tmp_path):
+    # the made-up landing files, listed in reverse
+    files = landing_fixture()
+    forward = spark.createDataFrame(
+        files, "path string, modificationTime timestamp_ntz, length bigint, content binary")
+    backward = spark.createDataFrame(
+        list(reversed(files)), "path string, modificationTime timestamp_ntz, length bigint, content binary")
+    a = ingest.ingest(spark, forward, str(tmp_path / "l1"), str(tmp_path / "w1"))
+    b = ingest.ingest(spark, backward, str(tmp_path / "l2"), str(tmp_path / "w2"))
+    assert_same_rows(rows_of_spark(a), rows_of_spark(b))
+    for dataset in ("atracacao", "carga"):
+        left = spark.read.parquet(str(tmp_path / "l1" / dataset))
+        right = spark.read.parquet(str(tmp_path / "l2" / dataset)).select(*left.columns)
+        assert left.exceptAll(right).count() == 0 and right.exceptAll(left).count() == 0
