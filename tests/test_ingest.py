@@ -220,3 +220,19 @@ def test_archive_order_does_not_matter(spark, tmp_path):
         left = spark.read.parquet(str(tmp_path / "l1" / dataset))
         right = spark.read.parquet(str(tmp_path / "l2" / dataset)).select(*left.columns)
         assert left.exceptAll(right).count() == 0 and right.exceptAll(left).count() == 0
+
+
+def test_scan_landing_folder_lists_zip_files_only(spark, tmp_path):
+    from portlake.sources.landing import scan_landing
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    for path, _, _, content in landing_fixture():
+        (folder / path.rsplit("/", 1)[-1]).write_bytes(content)
+    (folder / "readme.txt").write_text("made-up note")
+    files = scan_landing(spark, str(folder))
+    names = sorted(r[0].rsplit("/", 1)[-1] for r in rows_of_spark(files.select("path")))
+    assert "2020_Carga.ZIP" not in names and "readme.txt" not in names
+    assert "2021_Atracacao.zip" in names and "2023_Carga.zip" in names
+    accepted = {r[0].rsplit("/", 1)[-1] for r in rows_of_spark(landing.accepted(files).select("path"))}
+    assert accepted == {"2021_Atracacao.zip", "2022_Atracacao.zip", "2023_Atracacao.zip",
+                        "2021_Carga.zip", "2022_Carga.zip", "2023_Carga.zip"}

@@ -55,3 +55,21 @@ def ops_cascade(facts_, raw):
     from pyspark.sql import functions as F
     from portlake.operators import facts as ops
     return ops.cascade_delete(facts_, raw, F.col("Ano") == 2020)
+
+
+def test_versioned_table_reads_newest(spark, small_dir, tmp_path):
+    from portlake.sources.lake import publish_version, read_current
+    root = str(tmp_path / "facts")
+    raw = spark.read.parquet(f"{small_dir}/atracacao_fato.parquet")
+    publish_version(raw.limit(3), root)
+    publish_version(raw.limit(7), root)
+    assert read_current(spark, root).count() == 7
+
+
+def test_load_raw_tables_loads_both_in_order(spark, small_dir):
+    from portlake.sources import jdbc
+    url = jdbc.database_url(spark)
+    back = lifecycle.load_raw_tables(spark, small_dir, url)
+    assert back.count() == spark.read.parquet(f"{small_dir}/atracacao.parquet").count()
+    cargo = jdbc.read_table(spark, url, lifecycle.CARGO_TABLE)
+    assert cargo.count() == spark.read.parquet(f"{small_dir}/carga.parquet").count()
