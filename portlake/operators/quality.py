@@ -175,7 +175,8 @@ def null_profile(df: DataFrame) -> DataFrame:
                         for i, c in enumerate(df.columns)])
     return (counts.select(F.explode(entries).alias("e"), "_rows")
             .select("e.field", "e.nulls", F.col("_rows").alias("rows"),
-                    (F.col("e.nulls") / F.col("_rows")).alias("null_fraction")))
+                    F.when(F.col("_rows") > 0, F.col("e.nulls") / F.col("_rows"))
+                    .alias("null_fraction")))
 
 
 def key_violations(df: DataFrame, key: str) -> DataFrame:

@@ -64,3 +64,11 @@ def test_revisions_treat_null_as_a_value(spark):
     from portlake.operators.quality import revisions
     rows = rows_of_spark(revisions(df, "IDAtracacao"))
     assert rows == [("1", 2, ("B",))]
+
+
+def test_profiles_of_an_empty_table(spark, small_dir):
+    from portlake.operators import quality
+    empty = spark.read.parquet(f"{small_dir}/atracacao_fato.parquet").limit(0)
+    rows = rows_of_spark(quality.null_profile(empty))
+    assert len(rows) == 29 and all(r[1] == 0 and r[2] == 0 and r[3] is None for r in rows)
+    assert quality.missing_token_profile(empty, "x").count() == 0
