@@ -52,5 +52,7 @@ def incremental_archive_ingest(spark: SparkSession, tables_dir: str) -> DataFram
         ingest_batch(batch.orderBy("modificationTime", "path"), batch_id, home)
 
     run_available(files.writeStream.foreachBatch(each), f"{home}/checkpoint")
+    if not path_exists(spark, f"{home}/work"):
+        return landing.long_rows(spark.createDataFrame([], landing.LINE_SCHEMA))
     lines = spark.read.schema(landing.LINE_SCHEMA).parquet(f"{home}/work/batch_id=*/lines")
     return landing.long_rows(lines)

@@ -10,7 +10,8 @@ from portlake.operators import report
 from portlake.operators.facts import milestone_times
 from portlake.sources.lake import path_exists
 from portlake.streaming.streams import (
-    overwrite_each_batch, partition_per_batch, run_available, stream_home, table_stream,
+    overwrite_each_batch, partition_per_batch, read_output, run_available, stream_home,
+    table_stream,
 )
 
 
@@ -38,7 +39,7 @@ def streaming_monthly_berthing_counts(spark: SparkSession, tables_dir: str) -> D
     writer = counts.writeStream.outputMode("complete").foreachBatch(
         overwrite_each_batch(f"{home}/result"))
     run_available(writer, f"{home}/checkpoint")
-    return spark.read.parquet(f"{home}/result").select(
+    return read_output(spark, f"{home}/result", counts.schema).select(
         "Localidade", "Ano", "Mes", "Numero_Atracacoes")
 
 
@@ -62,7 +63,7 @@ def streaming_berthing_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     writer = unique.writeStream.outputMode("append").foreachBatch(
         partition_per_batch(f"{home}/lake"))
     run_available(writer, f"{home}/checkpoint")
-    return spark.read.parquet(f"{home}/lake").select(*columns)
+    return read_output(spark, f"{home}/lake", raw.schema).select(*columns)
 
 
 def late_berthings_batch(batch: DataFrame, batch_id: int, home: str,
@@ -122,13 +123,14 @@ def streaming_late_berthings(spark: SparkSession, tables_dir: str,
         late_berthings_batch(batch, batch_id, home, allowed_lateness_days)
 
     run_available(raw.writeStream.foreachBatch(each), f"{home}/checkpoint")
-    counts = (spark.read.schema("berth_month date, calls bigint, batch_id int")
-              .parquet(f"{home}/counts").groupBy("berth_month")
+    counts = (read_output(spark, f"{home}/counts", "berth_month date, calls bigint, batch_id int")
+              .groupBy("berth_month")
               .agg(F.sum("calls").alias("on_time_calls")))
-    late = (spark.read.schema("reason string, berth_month date, batch_id int")
-            .parquet(f"{home}/quarantine").filter(F.col("reason") == "too_late")
+    late = (read_output(spark, f"{home}/quarantine", "reason string, berth_month date, batch_id int")
+            .filter(F.col("reason") == "too_late")
             .groupBy("berth_month").agg(F.count(F.lit(1)).alias("late_rows")))
-    mark = spark.read.parquet(f"{home}/marks").agg(F.max("max_berthed")).first()[0]
+    mark = (read_output(spark, f"{home}/marks", "max_berthed timestamp_ntz, batch_id int")
+            .agg(F.max("max_berthed")).first()[0])
     out = counts.join(late, "berth_month", "full_outer")
     month_end = F.add_months(F.col("berth_month"), 1)
     closed = (F.lit(False) if mark is None else

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from portlake.operators.cargo import read_cargo
 from portlake.session import read_table
-from portlake.streaming.streams import overwrite_each_batch, run_available, stream_home, table_stream
+from portlake.streaming.streams import (
+    overwrite_each_batch, read_output, run_available, stream_home, table_stream,
+)
 
 
 def tonnage_by_state_month(cargo: DataFrame, facts: DataFrame) -> DataFrame:
@@ -35,7 +37,7 @@ def streaming_cargo_tonnage(spark: SparkSession, tables_dir: str) -> DataFrame:
     writer = totals.writeStream.outputMode("complete").foreachBatch(
         overwrite_each_batch(f"{home}/result"))
     run_available(writer, f"{home}/checkpoint")
-    return spark.read.parquet(f"{home}/result").select(
+    return read_output(spark, f"{home}/result", totals.schema).select(
         "SGUF", "Ano", "Mes", "cargo_rows", "gross_tonnes")
 
 

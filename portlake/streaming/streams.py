@@ -63,3 +63,11 @@ def partition_per_batch(path: str, partition_by: tuple[str, ...] = ()):
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id", *partition_by).parquet(path))
     return sink
+
+
+def read_output(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read a stream's output table; empty (with ``schema``) before any batch."""
+    from portlake.sources.lake import path_exists
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
