@@ -97,3 +97,16 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, root))
     sc.addPyFile(archive)
     _SHIPPED.add(app)
+
+
+def run_concurrently(*actions):
+    """Run independent Spark actions (writes) from parallel threads.
+
+    Each action is a function of no arguments; Spark schedules their jobs
+    side by side, so several small jobs share the cluster instead of waiting
+    for one another.  Results come back in order; the first failure raises.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+    with ThreadPoolExecutor(max_workers=max(1, len(actions))) as pool:
+        futures = [pool.submit(action) for action in actions]
+        return [f.result() for f in futures]
