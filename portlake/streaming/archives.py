@@ -38,16 +38,26 @@ def ingest_batch(files: DataFrame, batch_id: int, home: str) -> None:
     partition_per_batch(processed_path)(paths, batch_id)
 
 
-def incremental_archive_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ingest landed archives as they arrive, restartable, into the text lake.
+LANDING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
-    The landing listing is read as a stream; each micro-batch is ingested by
-    :func:`ingest_batch`.  The result is every ingested line and field so far,
-    read from the per-batch line stages (one compact row per line).
-    """
-    home = stream_home(spark, "archive_ingest", tables_dir)
-    files = table_stream(spark, tables_dir, "landing_files")
 
+def landing_folder_stream(spark: SparkSession, folder: str,
+                          max_files_per_batch: int | None = None) -> DataFrame:
+    """New ``.zip`` files of a landing folder as a stream of binary-file rows."""
+    reader = (spark.readStream.format("binaryFile").schema(LANDING_SCHEMA)
+              .option("pathGlobFilter", "*.zip"))
+    if max_files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_batch))
+    return reader.load(folder)
+
+
+def run_archive_stream(spark: SparkSession, files: DataFrame, home: str) -> DataFrame:
+    """Ingest a stream of landed files into ``home`` and return all lines so far.
+
+    Progress lives in ``<home>/checkpoint``: a stopped run restarts with the
+    first file it had not finished, and :func:`ingest_batch` skips any path
+    an earlier batch already took.
+    """
     def each(batch: DataFrame, batch_id: int) -> None:
         ingest_batch(batch.orderBy("modificationTime", "path"), batch_id, home)
 
@@ -56,3 +66,16 @@ def incremental_archive_ingest(spark: SparkSession, tables_dir: str) -> DataFram
         return landing.long_rows(spark.createDataFrame([], landing.LINE_SCHEMA))
     lines = spark.read.schema(landing.LINE_SCHEMA).parquet(f"{home}/work/batch_id=*/lines")
     return landing.long_rows(lines)
+
+
+def incremental_archive_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest landed archives as they arrive, restartable, into the text lake.
+
+    The landing listing table is read as a stream; each micro-batch is
+    ingested by :func:`ingest_batch`.  The result is every ingested line and
+    field so far, read from the per-batch line stages (one compact row per
+    line).  A landing folder is streamed the same way with
+    :func:`landing_folder_stream`.
+    """
+    home = stream_home(spark, "archive_ingest", tables_dir)
+    return run_archive_stream(spark, table_stream(spark, tables_dir, "landing_files"), home)

@@ -74,3 +74,26 @@ def test_late_rows_are_quarantined(spark, tmp_path):
     counts = rows_of_spark(spark.read.parquet(f"{home}/counts")
                            .groupBy("berth_month").agg(F.sum("calls")))
     assert counts == [(dt.date(2022, 5, 1), 3)]
+
+
+def test_folder_stream_restarts_without_loss_or_repeats(spark, tmp_path):
+    from tests.test_ingest import landing_fixture
+    files = landing_fixture()
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    home = str(tmp_path / "home")
+
+    def land(entries):
+        for path, _, _, content in entries:
+            (folder / path.rsplit("/", 1)[-1]).write_bytes(content)
+
+    land(files[:4])
+    archives.run_archive_stream(spark, archives.landing_folder_stream(spark, str(folder), 2), home)
+    land(files[4:])
+    streamed = archives.run_archive_stream(
+        spark, archives.landing_folder_stream(spark, str(folder), 2), home)
+    listing = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(str(folder))
+    batch = ingest.ingest(spark, listing, str(tmp_path / "lake"), str(tmp_path / "work"))
+    assert_same_rows(rows_of_spark(streamed), rows_of_spark(batch))
+    assert spark.read.parquet(f"{home}/processed").count() == len(
+        [f for f in files if f[0].endswith(".zip")])
