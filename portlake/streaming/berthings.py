@@ -161,3 +161,20 @@ SELECT Localidade, Ano, Mes, COUNT(*) AS Numero_Atracacoes FROM s GROUP BY 1, 2,
 
 STREAMING_MONTHLY_BERTHING_COUNTS_SQL = _counts_sql()
 STREAMING_BERTHING_DEDUP_SQL = "SELECT DISTINCT * FROM atracacao"
+
+
+def _late_sql() -> str:
+    from portlake.plans import sql_rules as R
+    return f"""
+WITH t AS (SELECT {R.milestone(R.nt('DataAtracacao'))} AS t FROM atracacao),
+m AS (SELECT MAX(t) AS mark FROM t)
+SELECT CAST(date_trunc('month', t) AS DATE) AS berth_month, COUNT(*) AS on_time_calls,
+       CAST(0 AS BIGINT) AS late_rows,
+       CAST(date_trunc('month', t) AS DATE) + INTERVAL 1 MONTH + INTERVAL 31 DAY
+         <= CAST((SELECT mark FROM m) AS DATE) AS closed
+FROM t WHERE t IS NOT NULL GROUP BY 1
+"""
+
+
+# The stored table reaches the stream as one micro-batch, so no row is late.
+STREAMING_LATE_BERTHINGS_SQL = _late_sql()

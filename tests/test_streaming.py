@@ -14,6 +14,7 @@ CASES = [
     (berthings.streaming_monthly_berthing_counts, berthings.STREAMING_MONTHLY_BERTHING_COUNTS_SQL),
     (berthings.streaming_berthing_dedup, berthings.STREAMING_BERTHING_DEDUP_SQL),
     (cargo.streaming_cargo_tonnage, cargo.STREAMING_CARGO_TONNAGE_SQL),
+    (berthings.streaming_late_berthings, berthings.STREAMING_LATE_BERTHINGS_SQL),
 ]
 
 
@@ -97,3 +98,19 @@ def test_folder_stream_restarts_without_loss_or_repeats(spark, tmp_path):
     assert_same_rows(rows_of_spark(streamed), rows_of_spark(batch))
     assert spark.read.parquet(f"{home}/processed").count() == len(
         [f for f in files if f[0].endswith(".zip")])
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_late_stream_counts_every_readable_row_once(spark, data_root, folder):
+    from tests.conftest import duck_views
+    from portlake.plans import sql_rules as R
+    tables = f"{data_root}/{folder}"
+    out = berthings.streaming_late_berthings(spark, tables)
+    con = duck_views(tables, ["atracacao"])
+    expected = dict(con.execute(f"""
+        SELECT CAST(date_trunc('month', t) AS DATE), COUNT(*) FROM (
+          SELECT {R.milestone(R.nt('DataAtracacao'))} AS t FROM atracacao) WHERE t IS NOT NULL
+        GROUP BY 1""").fetchall())
+    got = {r[0]: r[1] for r in out.collect()}
+    assert got == expected
+    assert out.filter("late_rows > 0").count() == 0
