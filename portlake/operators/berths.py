@@ -172,3 +172,24 @@ def utilization(facts: DataFrame, berth: str = "IDBerco", start: str = "DataAtra
     return per_month.select(
         berth, F.year("month").alias("Ano"), F.month("month").alias("Mes"), "occupied_days",
         (F.col("occupied_days") / F.dayofmonth(F.last_day(F.col("month")))).alias("occupied_share"))
+
+
+def facility_wait_trend(facts: DataFrame) -> DataFrame:
+    """Monthly median waiting time per facility against the year before.
+
+    Exact repeated rows count once; rows without facility, year, month or
+    waiting time are left out.  Medians are exact (interpolated between the
+    two middle values) and computed over value counts, so a busy facility is
+    never gathered in one task.
+    """
+    rows = facts.dropDuplicates().filter(
+        F.col("CDTUP").isNotNull() & F.col("Ano").isNotNull() & F.col("Mes").isNotNull()
+        & F.col("TEsperaAtracacao").isNotNull())
+    medians = exact_quantiles(rows, ["CDTUP", "Ano", "Mes"], "TEsperaAtracacao",
+                              {"median_wait": 0.5})
+    prior = report.prior_year_value("median_wait", partition=("CDTUP", "Mes"))
+    out = medians.select("CDTUP", "Ano", "Mes", F.col("n").alias("calls"), "median_wait",
+                         prior.alias("prior_median_wait"))
+    return out.withColumn("change_pct", F.when(
+        F.col("prior_median_wait") != 0,
+        (F.col("median_wait") - F.col("prior_median_wait")) * 100 / F.col("prior_median_wait")))

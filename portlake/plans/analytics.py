@@ -73,6 +73,11 @@ def berth_utilization(spark: SparkSession, tables_dir: str) -> DataFrame:
     return berths.utilization(_facts(spark, tables_dir))
 
 
+def facility_wait_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly median waiting time per facility and its change on a year before."""
+    return berths.facility_wait_trend(_facts(spark, tables_dir))
+
+
 def wait_time_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Calls whose waiting time is extreme for their facility."""
     return berths.wait_outliers(_facts(spark, tables_dir))
@@ -239,3 +244,15 @@ SELECT IDBerco, CAST(year(day) AS INTEGER) AS Ano, CAST(month(day) AS INTEGER) A
        COUNT(*)::DOUBLE / day(last_day(min(day))) AS occupied_share
 FROM d GROUP BY 1, 2, 3
 """
+
+FACILITY_WAIT_TREND_SQL = """
+WITH r AS (SELECT DISTINCT * FROM atracacao_fato),
+m AS (SELECT CDTUP, Ano, Mes, COUNT(*) AS calls, quantile_cont(TEsperaAtracacao, 0.5) AS median_wait
+      FROM r WHERE CDTUP IS NOT NULL AND Ano IS NOT NULL AND Mes IS NOT NULL
+        AND TEsperaAtracacao IS NOT NULL
+      GROUP BY CDTUP, Ano, Mes)
+SELECT A.CDTUP, A.Ano, A.Mes, A.calls, A.median_wait, B.median_wait AS prior_median_wait,
+       CASE WHEN B.median_wait <> 0
+            THEN (A.median_wait - B.median_wait) * 100 / B.median_wait END AS change_pct
+FROM m A LEFT JOIN m B ON A.CDTUP = B.CDTUP AND A.Mes = B.Mes AND A.Ano = B.Ano + 1
+"""

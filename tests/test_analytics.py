@@ -24,6 +24,7 @@ CASES = [
     (analytics.wait_time_yoy, analytics.WAIT_TIME_YOY_SQL),
     (analytics.scope_year_totals, analytics.SCOPE_YEAR_TOTALS_SQL),
     (analytics.berth_utilization, analytics.BERTH_UTILIZATION_SQL),
+    (analytics.facility_wait_trend, analytics.FACILITY_WAIT_TREND_SQL),
 ]
 
 
