@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from portlake.llm import credentials, decontamination, language, packing, toxicity, warc
+from portlake.llm import credentials, decontamination, language, packing, passages, suffixes, toxicity, warc
 from portlake.session import run_dir
 
 
@@ -40,12 +40,12 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
         .select("doc_id", (fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
-def packed_documents(spark: SparkSession, tables_dir: str, tokenizer_path: str | None = None) -> DataFrame:
+def packed_documents(spark: SparkSession, tables_dir: str, vocabulary_path: str | None = None) -> DataFrame:
     """All documents as pieces of training sequences of up to 1024 tokens.
 
-    The vocabulary file defaults to ``byte_bpe_50k.json`` in ``$TOKENIZER_DIR``.
+    The vocabulary file defaults to ``byte_bpe_50k.tiktoken`` in ``$TOKENIZER_DIR``.
     """
-    path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    path = vocabulary_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     return packing.pack_documents(read(spark, tables_dir, "documents"), path).drop("ids")
 
 
@@ -96,3 +96,13 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce(F.octet_length("payload"), "payload_bytes").cast("long").alias("payload_bytes"),
         F.coalesce(F.sha2("payload", 256), F.substring_index("payload_digest", ":", -1)).alias("payload_digest"),
         "record_type", number("refers_to").alias("refers_to"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents, less the passages of 13 words or more that earlier ones hold."""
+    return passages.remove_repeated_passages(read(spark, tables_dir, "documents")).drop("kept_text")
+
+
+def documents_without_repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents, less every string of 100 bytes or more that occurred before."""
+    return suffixes.remove_repeated_strings(read(spark, tables_dir, "documents")).drop("kept")

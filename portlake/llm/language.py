@@ -86,9 +86,10 @@ class LanguageModel:
     threshold: float        # texts with a lower score are rejected
 
     def probabilities(self, data: np.ndarray) -> np.ndarray:
+        """How likely each language is for one text."""
         total, n = np.zeros(len(self.languages)), 0
         for buckets in subwords(data):
-            total += self.table[buckets].sum(axis=0, dtype=np.float64)
+            total += np.ones(len(buckets)) @ self.table.take(buckets, axis=0)
             n += len(buckets)
         return _softmax(total / max(n, 1) + self.bias)
 
@@ -158,7 +159,7 @@ def train_language_model(docs: DataFrame, per_language: int = PER_LANGUAGE, size
     right = scores.argmax(axis=1) == answers[aside]
     sure = scores.max(axis=1)[right] if right.any() else np.zeros(1)
     # reject at most one in a thousand of the texts that are named rightly, and none named with odds on
-    return LanguageModel(languages, (table / heat).astype(np.float32), bias / heat,
+    return LanguageModel(languages, table.astype(float) / heat, bias / heat,
                          float(min(0.5, np.quantile(sure, 0.001))))
 
 

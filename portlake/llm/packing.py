@@ -17,14 +17,15 @@ rows are packed once each; a null id stays null.
 
 from __future__ import annotations
 
-import os
-import re
+import base64
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
@@ -35,66 +36,23 @@ END_OF_TEXT = 0
 #: Sequences that wait for more pieces, in each task.
 OPEN = 32
 
-#: Words whose ids a worker remembers; the memory is emptied when full.
-REMEMBERED = 200_000
+#: Pieces in one batch of output, about.
+ROWS = 4096
 
-#: A space that white space precedes and no letter follows: words can't be told apart there.
-_RAGGED = re.compile(r"\s (?:\s|$)")
+#: How the byte-level vocabulary splits a text before it merges bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-class Encoder:
-    """Token ids of whole texts, with the ids of frequent words remembered.
+@lru_cache(maxsize=1)
+def encoding(path: str) -> tiktoken.Encoding:
+    """The byte-level vocabulary in a file of base64 tokens and their ids.
 
-    The byte-level vocabulary's split pattern always begins a new piece at a
-    single space between words, so a text's ids are those of its words in
-    turn.  Texts with longer runs of white space are encoded in one go.
+    Special tokens' strings in a text are ordinary text.  One encoding serves
+    all tasks of a Python worker.
     """
-
-    def __init__(self, path: str):
-        from tokenizers import Tokenizer
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
-        self._clear()
-
-    def _clear(self) -> None:
-        self._places: dict[str, int] = {}
-        self._ids: list[np.ndarray] = []
-        self._flat = np.zeros(0, np.uint32)
-        self._starts = np.zeros(1, np.int64)
-
-    def _encode(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, np.uint32)
-                for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def encode(self, text: str) -> np.ndarray:
-        if _RAGGED.search(text):
-            return self._encode([text])[0]
-        first, *rest = text.split(" ")
-        parts = [first, *[" " + w for w in rest]]
-        places = self._places
-        new = [w for w in dict.fromkeys(parts) if w not in places]
-        if new:
-            if len(places) > REMEMBERED:
-                self._clear()
-                places, new = self._places, list(dict.fromkeys(parts))
-            places.update(zip(new, range(len(places), len(places) + len(new))))
-            self._add(self._encode(new))
-        at = np.fromiter(map(places.__getitem__, parts), np.int64, len(parts))
-        starts, lengths = self._starts[at], self._starts[at + 1] - self._starts[at]
-        ends = np.cumsum(lengths)
-        return self._flat[np.arange(ends[-1]) + np.repeat(starts - ends + lengths, lengths)]
-
-    def _add(self, ids: list[np.ndarray]) -> None:
-        """Append to the remembered ids, in arrays that double as they grow."""
-        count, used = len(self._places) - len(ids), self._starts[len(self._places) - len(ids)]
-        ends = used + np.cumsum([len(x) for x in ids])
-        if ends[-1] > len(self._flat):
-            self._flat = np.resize(self._flat, 2 * ends[-1])
-        if len(self._places) >= len(self._starts):
-            self._starts = np.resize(self._starts, 2 * len(self._places) + 1)
-        self._flat[used:ends[-1]] = np.concatenate(ids)
-        self._starts[count + 1:count + 1 + len(ids)] = ends
+    with open(path, "rb") as lines:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
 @dataclass
@@ -176,28 +134,32 @@ class Packer:
         self._pieces, self._room = [], self._room[:0]
 
 
-def pack_documents(docs: DataFrame, tokenizer_path: str, max_tokens: int = 1024,
+def pack_documents(docs: DataFrame, vocabulary_path: str, max_tokens: int = 1024,
                    max_segments: int = 64, max_loss_tokens: int | None = None) -> DataFrame:
     """Tokenize ``doc_id``, ``text`` and pack all ids; one row per piece of a document.
 
     Every token of plain text bears loss.  ``sequence_id`` numbers a task's
     sequences within the task's own range of ids, so that a task which runs
-    again gives the same rows.  ``tokenizer_path`` must be readable on every
+    again gives the same rows.  ``vocabulary_path`` must be readable on every
     executor.
     """
     limits = (max_tokens, max_segments, max_loss_tokens or max_tokens)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, packer = Encoder(tokenizer_path), Packer(limits)
+        packer = Packer(limits)
         number = TaskContext.get().partitionId() << 40
         for batch in batches:
             rows: list[tuple] = []
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                ids = np.append(encoder.encode(text.as_py() or ""), np.uint32(END_OF_TEXT))
-                piece = Piece((doc_id, len(ids)), 0, ids, np.ones(len(ids), bool))
+            for doc_id, text in zip(batch.column("doc_id"), batch.column("text")):
+                ids = encoding(vocabulary_path).encode_to_numpy(text.as_py() or "", disallowed_special=())
+                ids = np.append(ids, np.uint32(END_OF_TEXT))
+                piece = Piece((doc_id.as_py(), len(ids)), 0, ids, np.ones(len(ids), bool))
                 for sequence in _whole_and_rest(piece, packer):
                     rows += _rows(sequence, number)
                     number += 1
+                if len(rows) > ROWS:
+                    yield _batch(rows)
+                    rows = []
             yield _batch(rows)
         rows = []
         for sequence in packer.finish():
