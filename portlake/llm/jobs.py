@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from portlake.llm import credentials, decontamination, language, packing, passages, suffixes, toxicity, warc
+from portlake.llm import (credentials, decontamination, language, near_duplicates, neighbours, packing, passages,
+                          suffixes, toxicity, warc)
 from portlake.session import run_dir
 
 
@@ -106,3 +107,14 @@ def documents_without_repeated_passages(spark: SparkSession, tables_dir: str) ->
 def documents_without_repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents, less every string of 100 bytes or more that occurred before."""
     return suffixes.remove_repeated_strings(read(spark, tables_dir, "documents")).drop("kept")
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of every document: three-word shingles, linked from 85 per cent overlap."""
+    return near_duplicates.near_duplicates(read(spark, tables_dir, "documents"), size=3, percent=85) \
+        .withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest other vectors of every hundredth embedding."""
+    return neighbours.nearest_neighbours(read(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0)
