@@ -115,6 +115,8 @@ def _candidates(threshold: float):
     """Pairs worth confirming among the classes of each bucket."""
     def compare(table: pa.Table) -> tuple[list, list]:
         ids, sizes = table["node"].to_numpy(), table["n_shingles"].to_numpy()
+        band = table["band"][0].as_py()
+        bands = table["bands"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
         sketches = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint64).reshape(len(ids), -1)
         left, right, doubtful = [], [], []
         group = np.full(len(ids), -1)
@@ -129,8 +131,10 @@ def _candidates(threshold: float):
                 queue += near.tolist()
                 left += [one] * len(near)
                 right += near.tolist()
-                maybe = np.flatnonzero(np.abs(likeness - threshold) < error)
-                doubtful += [(one, x) for x in maybe[maybe > one].tolist()]
+                maybe = np.flatnonzero((np.abs(likeness - threshold) < error) & (np.arange(len(ids)) > one))
+                # a pair shares several buckets; the one with the smallest key returns it
+                least = np.where(bands[maybe] == bands[one], bands[maybe], np.iinfo(np.int64).max).min(axis=1)
+                doubtful += [(one, x) for x in maybe[least == band].tolist()]
         for a, b in doubtful:
             if group[a] != group[b]:
                 left.append(a)
@@ -164,7 +168,7 @@ def _buckets(nodes: DataFrame) -> DataFrame:
     paired = placed.select("node", "band", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
     return paired.select("node", "band", F.least("own", "other").alias("block_a"),
                          F.greatest("own", "other").alias("block_b")) \
-        .join(nodes.select("node", "n_shingles", "sketch"), "node")
+        .join(nodes.select("node", "n_shingles", "sketch", "bands"), "node")
 
 
 def _shingle_rows(size: int):
