@@ -3,7 +3,8 @@
 Only suffixes that can matter are sorted: those at which a window of ``LENGTH``
 bytes begins whose elected seed also occurs elsewhere in other text (equal
 stretches of text are first collapsed to their earliest occurrence).  The
-suffixes of one seed are sorted together by a mergesort.  Two suffixes are
+suffixes of one seed that begin with the same eight bytes share a bucket, which is
+sorted by a mergesort.  Two suffixes are
 compared through polynomial prefix hashes: a binary search over the length finds
 how far they agree, in seven steps instead of a hundred.  Neighbours in
 the sorted order that agree on ``LENGTH`` bytes are repeats; a comparison of
@@ -31,7 +32,7 @@ LENGTH = 100
 SEED = 32
 
 #: Bytes of text whose suffixes are sorted at a time; the suffixes of one seed stay together.
-SORT_BYTES = 4 << 20
+SORT_BYTES = 2 << 20
 
 
 class Suffixes:
@@ -53,9 +54,22 @@ class Suffixes:
 
     def order(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """Negative, zero or positive as the suffix at ``a`` sorts before, with or after ``b``."""
-        shared = self.common(a, b)
-        at = np.minimum(shared, self.length - 1)
-        return np.where(shared == self.length, 0, self.data[a + at].astype(np.int64) - self.data[b + at])
+        sign = np.zeros(len(a), np.int64)
+        other = np.flatnonzero(~self.same_hash(a, b))
+        a, b = a[other], b[other]
+        at = np.minimum(self.common(a, b), self.length - 1)
+        sign[other] = self.data[a + at].astype(np.int64) - self.data[b + at]
+        return sign
+
+    def same_hash(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        return self.prefixes.span(a, a + self.length) == self.prefixes.span(b, b + self.length)
+
+    def beginnings(self) -> np.ndarray:
+        """The eight bytes from each place on, as a number that sorts like them."""
+        heads = np.concatenate([self.data, np.zeros(7, np.uint8)]).astype(np.uint64)
+        for n in (1, 2, 4):
+            heads = (heads[:-n] << np.uint64(8 * n)) | heads[n:]
+        return heads
 
     def sort(self, starts: np.ndarray, groups: np.ndarray) -> np.ndarray:
         """The order of suffixes by group, then text: a bottom-up mergesort of all groups at once.
@@ -91,7 +105,7 @@ class Suffixes:
 
     def equal(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """Whether suffixes agree on all ``length`` bytes; hashes first, then the bytes themselves."""
-        same = self.common(a, b) == self.length
+        same = self.same_hash(a, b)
         views = np.lib.stride_tricks.sliding_window_view(self.data, self.length)
         at = np.flatnonzero(same)
         for part in np.array_split(at, len(at) // 50_000 + 1):
@@ -109,13 +123,21 @@ def find_repeats(data: np.ndarray, offsets: np.ndarray, groups: np.ndarray, doc:
     counts = np.diff(offsets) - length + 1
     piece = np.repeat(np.arange(len(counts)), counts)
     shift = np.arange(len(piece)) - np.repeat(np.cumsum(counts) - counts, counts)
-    at, doc, start = offsets[piece] + shift, doc[piece], start[piece] + shift
+    at, doc, start, groups = offsets[piece] + shift, doc[piece], start[piece] + shift, groups[piece]
     suffixes = Suffixes(data, length)
-    order = suffixes.sort(at, groups[piece])
+    # suffixes of one seed that begin alike share a bucket; one alone in its bucket is no repeat
+    heads = suffixes.beginnings()[at]
+    order = np.lexsort((heads, groups))
+    groups, heads = groups[order], heads[order]
+    new = np.concatenate([[True], (groups[1:] != groups[:-1]) | (heads[1:] != heads[:-1])])[:len(at)]
+    buckets = np.cumsum(new)
+    several = ~(new & np.append(new[1:], True)[:len(at)])
+    order, buckets = order[several], buckets[several]
+    order = order[suffixes.sort(at[order], buckets)]
     at, doc, start = at[order], doc[order], start[order]
     if len(at) < 2:
         return doc[:0], start[:0]
-    new = np.concatenate([[True], ~suffixes.equal(at[:-1], at[1:])])
+    new = np.concatenate([[True], (buckets[1:] != buckets[:-1]) | ~suffixes.equal(at[:-1], at[1:])])
     same = np.cumsum(new)
     # by text, then document and start: all but the first of equal texts are repeats
     order = np.lexsort((start, doc, same))

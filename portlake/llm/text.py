@@ -21,7 +21,7 @@ from portlake.session import ship_package
 SPACES = bytes([32, *range(9, 14)])
 
 #: Texts are hashed in slices of about this size, which bounds a task's memory.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 _BASE = 0x9E3779B97F4A7C15
 _BYTE_VALUES = np.random.default_rng(20).integers(0, 2**64, 256, dtype=np.uint64)
