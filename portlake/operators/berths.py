@@ -49,7 +49,7 @@ def overlaps(facts: DataFrame, berth: str = "IDBerco", start: str = "DataAtracac
     present = F.col("started_before") - F.col("ended_by")
     return swept.groupBy(F.col("b").alias(berth)).agg(
         F.sum("s").alias("calls"),
-        F.sum(F.col("s") * present + F.col("s") * (F.col("s") - 1) / 2).cast("long")
+        F.sum(F.col("s") * present + F.expr("s * (s - 1) div 2"))
         .alias("overlapping_pairs"),
         F.max(present + F.col("s")).alias("max_concurrent"))
 

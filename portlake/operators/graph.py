@@ -169,8 +169,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
         ranks = updated
         dangling_mass = stats["dm"] or 0.0
         if stats["delta"] < tolerance:
-            break
-    return ranks.select("code", "score")
+            return ranks.select("code", "score")
+    raise RuntimeError(f"the ranks have not settled after {max_rounds} rounds")
 
 
 def hops_from(nodes: DataFrame, links: DataFrame, start: str) -> DataFrame:
@@ -183,16 +183,18 @@ def hops_from(nodes: DataFrame, links: DataFrame, start: str) -> DataFrame:
     spark = nodes.sparkSession
     rounds = _Rounds(spark, "hops")
     links = rounds.keep(links, -1, pinned=True)
-    reached = rounds.keep(nodes.filter(F.col("code") == start)
-                          .select("code", F.lit(0).alias("hops")), 0)
-    frontier = reached
+    # every round adds its frontier to one folder, which holds all nodes reached
+    reached_path = f"{rounds.root}/reached"
+    nodes.filter(F.col("code") == start).select("code", F.lit(0).alias("hops")) \
+        .write.parquet(f"{reached_path}/depth=0")
+    frontier = spark.read.parquet(f"{reached_path}/depth=0")
     depth = 0
     while frontier.count() > 0:
         depth += 1
         step = (frontier.select(F.col("code").alias("src")).join(links, "src")
                 .select(F.col("dst").alias("code")).distinct()
-                .join(reached.select("code"), "code", "left_anti")
+                .join(spark.read.parquet(reached_path).select("code"), "code", "left_anti")
                 .select("code", F.lit(depth).alias("hops")))
-        frontier = rounds.keep(step, depth)
-        reached = rounds.keep(reached.unionByName(frontier), 1000 + depth)
-    return reached.select("code", F.col("hops").cast("int"))
+        step.write.parquet(f"{reached_path}/depth={depth}")
+        frontier = spark.read.parquet(f"{reached_path}/depth={depth}")
+    return spark.read.parquet(reached_path).select("code", F.col("hops").cast("int"))

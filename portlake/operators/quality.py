@@ -120,9 +120,9 @@ def cargo_number_parse_failures(raw: DataFrame, id_col: str = "IDCarga") -> Data
     holds ``-``, else ``altered`` when it holds more than digits and (for the
     decimal fields) one separator.
     """
-    fields = (("TEU", decimal_comma, r"^[0-9]*[.,]?[0-9]*$"),
-              ("QTCarga", digits_int, r"^[0-9]*$"),
-              ("VLPesoCargaBruta", decimal_comma, r"^[0-9]*[.,]?[0-9]*$"))
+    fields = (("TEU", decimal_comma, r"^[0-9]*[.,]?[0-9]*\z"),
+              ("QTCarga", digits_int, r"^[0-9]*\z"),
+              ("VLPesoCargaBruta", decimal_comma, r"^[0-9]*[.,]?[0-9]*\z"))
     findings = []
     for name, reader, clean_form in fields:
         value = F.col(name)

@@ -156,22 +156,6 @@ SELECT _call AS IDAtracacao, COUNT(*) AS cargo_rows, SUM(_w) AS gross_tonnes, SU
 FROM cj WHERE _call IS NOT NULL GROUP BY _call
 """
 
-_NE = "('MA', 'PI', 'CE', 'RN', 'PB', 'PE', 'AL', 'SE', 'BA')"
-
-MONTHLY_CARGO_REPORT_SQL = f"""
-WITH {_CARGO_JOINED},
-k AS (SELECT * FROM j WHERE f_Ano BETWEEN 2021 AND 2023),
-s AS (SELECT 'Brasil' AS Localidade, * FROM k
-      UNION ALL SELECT 'Nordeste', * FROM k WHERE f_UF IN {_NE}
-      UNION ALL SELECT 'Ceará', * FROM k WHERE f_UF = 'CE'),
-a AS (SELECT Localidade, f_Ano AS Ano, f_Mes AS Mes, COUNT(*) AS cargo_rows,
-             COALESCE(SUM(_w), 0) AS gross_tonnes FROM s GROUP BY 1, 2, 3)
-SELECT A.Localidade, A.Ano, A.Mes, A.cargo_rows, A.gross_tonnes,
-       COALESCE(CASE WHEN B.gross_tonnes <> 0 THEN
-         round((A.gross_tonnes - B.gross_tonnes) * 100 / B.gross_tonnes, 2) END, 0) AS change_pct
-FROM a A LEFT JOIN a B ON A.Localidade = B.Localidade AND A.Mes = B.Mes AND A.Ano = B.Ano + 1
-"""
-
 BERTH_OCCUPANCY_SQL = """
 SELECT IDBerco, Ano, Mes, COUNT(*) AS calls, SUM(TAtracado) AS berthed_hours,
        AVG(TAtracado) AS mean_berthed_hours
@@ -208,31 +192,6 @@ SELECT DISTINCT r.IDAtracacao, r.CDTUP, r.TEsperaAtracacao, l.upper_limit
 FROM r JOIN l ON r.CDTUP = l.CDTUP WHERE r.TEsperaAtracacao > l.upper_limit
 """
 
-_SCOPED_FACTS = f"""
-k AS (SELECT * FROM atracacao_fato WHERE Ano BETWEEN 2021 AND 2023),
-s AS (SELECT 'Brasil' AS Localidade, * FROM k
-      UNION ALL SELECT 'Nordeste', * FROM k WHERE UF IN {_NE}
-      UNION ALL SELECT 'Ceará', * FROM k WHERE UF = 'CE')"""
-
-WAIT_TIME_YOY_SQL = f"""
-WITH {_SCOPED_FACTS},
-a AS (SELECT Localidade, Ano, Mes, AVG(TEsperaAtracacao) AS mean_wait FROM s
-      WHERE Mes IS NOT NULL GROUP BY 1, 2, 3)
-SELECT A.Localidade, A.Ano, A.Mes, A.mean_wait, B.mean_wait AS prior_mean_wait,
-       CASE WHEN B.mean_wait <> 0 THEN (A.mean_wait - B.mean_wait) * 100 / B.mean_wait END
-         AS change_pct
-FROM a A LEFT JOIN a B ON A.Localidade = B.Localidade AND A.Mes = B.Mes AND A.Ano = B.Ano + 1
-"""
-
-SCOPE_YEAR_TOTALS_SQL = f"""
-WITH {_SCOPED_FACTS}
-SELECT Localidade, Ano, COUNT(*) AS calls, AVG(TEsperaAtracacao) AS mean_wait,
-       AVG(TAtracado) AS mean_berthed FROM s GROUP BY Localidade, Ano
-UNION ALL
-SELECT Localidade, NULL AS Ano, COUNT(*), AVG(TEsperaAtracacao), AVG(TAtracado)
-FROM s GROUP BY Localidade
-"""
-
 BERTH_UTILIZATION_SQL = """
 WITH c AS (SELECT DISTINCT IDBerco, DataAtracacao AS s, DataDesatracacao AS e FROM atracacao_fato
            WHERE IDBerco IS NOT NULL AND DataAtracacao IS NOT NULL
@@ -244,15 +203,3 @@ SELECT IDBerco, CAST(year(day) AS INTEGER) AS Ano, CAST(month(day) AS INTEGER) A
        COUNT(*)::DOUBLE / day(last_day(min(day))) AS occupied_share
 FROM d GROUP BY 1, 2, 3
 """
-
-FACILITY_WAIT_TREND_SQL = """
-WITH r AS (SELECT DISTINCT * FROM atracacao_fato),
-m AS (SELECT CDTUP, Ano, Mes, COUNT(*) AS calls, quantile_cont(TEsperaAtracacao, 0.5) AS median_wait
-      FROM r WHERE CDTUP IS NOT NULL AND Ano IS NOT NULL AND Mes IS NOT NULL
-        AND TEsperaAtracacao IS NOT NULL
-      GROUP BY CDTUP, Ano, Mes)
-SELECT A.CDTUP, A.Ano, A.Mes, A.calls, A.median_wait, B.median_wait AS prior_median_wait,
-       CASE WHEN B.median_wait <> 0
-            THEN (A.median_wait - B.median_wait) * 100 / B.median_wait END AS change_pct
-FROM m A LEFT JOIN m B ON A.CDTUP = B.CDTUP AND A.Mes = B.Mes AND A.Ano = B.Ano + 1
-"""

@@ -127,9 +127,14 @@ def preview_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sample_berthings(spark: SparkSession, tables_dir: str, fraction: float = 0.01,
                      seed: int = 20240101) -> DataFrame:
-    """A uniform Bernoulli sample of raw berthing rows; a fixed seed repeats it."""
-    return read_table(spark, tables_dir, "atracacao").sample(
-        withReplacement=False, fraction=fraction, seed=seed)
+    """A uniform Bernoulli sample of raw berthing rows; a fixed seed repeats it.
+
+    Each row is drawn by a hash of the seed, its file and its place there, so
+    the sample does not depend on how the scan is split.
+    """
+    rows = read_table(spark, tables_dir, "atracacao")
+    drawn = F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index")
+    return rows.where(F.pmod(drawn, F.lit(1 << 40)) < int(fraction * (1 << 40))).select(*rows.columns)
 
 
 def standardize_names(spark: SparkSession, tables_dir: str) -> DataFrame:

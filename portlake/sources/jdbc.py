@@ -16,6 +16,16 @@ from pyspark.sql.types import StructType
 
 URL_SETTING = "spark.portlake.jdbc.url"
 
+# settings whose values are passed to the database as connection properties
+PROPERTY_SETTINGS = {"user": "spark.portlake.jdbc.user", "password": "spark.portlake.jdbc.password",
+                     "driver": "spark.portlake.jdbc.driver"}
+
+
+def connection_properties(spark: SparkSession) -> dict[str, str]:
+    """User, password and driver class, where the session sets them."""
+    found = {k: spark.conf.get(name, None) for k, name in PROPERTY_SETTINGS.items()}
+    return {k: v for k, v in found.items() if v}
+
 
 def database_url(spark: SparkSession, name: str = "portlake") -> str:
     """The JDBC URL of the fact database.
@@ -41,7 +51,7 @@ def write_table(df: DataFrame, url: str, table: str, mode: str = "append",
               .option("batchsize", str(batch_size)).mode(mode))
     if max_connections:
         writer = writer.option("numPartitions", str(max_connections))
-    for k, v in (properties or {}).items():
+    for k, v in (connection_properties(df.sparkSession) | (properties or {})).items():
         writer = writer.option(k, v)
     writer.save()
 
@@ -55,7 +65,8 @@ def recreate_table(spark: SparkSession, url: str, table: str, schema: StructType
 def read_table(spark: SparkSession, url: str, table: str, partition_column: str | None = None,
                lower: int = 0, upper: int = 0, partitions: int = 1) -> DataFrame:
     """Read a table back, optionally split into ``partitions`` key ranges."""
-    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
+    reader = spark.read.format("jdbc").options(**connection_properties(spark)) \
+        .option("url", url).option("dbtable", table)
     if partition_column and partitions > 1:
         reader = (reader.option("partitionColumn", partition_column)
                   .option("lowerBound", str(lower)).option("upperBound", str(upper))

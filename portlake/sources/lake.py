@@ -25,9 +25,9 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def file_size(spark: SparkSession, path: str) -> int:
+def is_folder(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs(spark, path)
-    return int(fs.getFileStatus(hpath).getLen())
+    return bool(fs.getFileStatus(hpath).isDirectory())
 
 
 def remove_tree(spark: SparkSession, path: str) -> None:

@@ -145,21 +145,6 @@ def streaming_late_berthings(spark: SparkSession, tables_dir: str,
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) for the final results of the streams above.
 
-def _counts_sql() -> str:
-    from portlake.plans import sql_rules as R
-    base = (f"SELECT {R.read_int(R.nt('Ano'))} AS Ano, {R.month(R.nt('Mes'))} AS Mes, "
-            f"{R.nt('UF')} AS UF FROM atracacao")
-    ne = "('MA', 'PI', 'CE', 'RN', 'PB', 'PE', 'AL', 'SE', 'BA')"
-    return f"""
-WITH k AS (SELECT * FROM ({base}) WHERE Ano BETWEEN 2021 AND 2023),
-s AS (SELECT 'Brasil' AS Localidade, * FROM k
-      UNION ALL SELECT 'Nordeste', * FROM k WHERE UF IN {ne}
-      UNION ALL SELECT 'Ceará', * FROM k WHERE UF = 'CE')
-SELECT Localidade, Ano, Mes, COUNT(*) AS Numero_Atracacoes FROM s GROUP BY 1, 2, 3
-"""
-
-
-STREAMING_MONTHLY_BERTHING_COUNTS_SQL = _counts_sql()
 STREAMING_BERTHING_DEDUP_SQL = "SELECT DISTINCT * FROM atracacao"
 
 

@@ -8,16 +8,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from portlake.session import shared_dir
+from portlake.sources.lake import is_folder
 
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str,
                  max_files_per_batch: int | None = None) -> DataFrame:
-    """Read ``<tables_dir>/<name>.parquet`` as a stream of new files."""
-    schema = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    """Read ``<tables_dir>/<name>.parquet`` as a stream of new files.
+
+    The table is a folder of part files, or one file, which is streamed
+    through the folder that holds it.
+    """
+    path = f"{tables_dir.rstrip('/')}/{name}.parquet"
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_batch))
-    return reader.parquet(tables_dir)
+    if is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
 
 
 def stream_home(spark: SparkSession, job: str, source: str) -> str:

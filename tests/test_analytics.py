@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from portlake.operators import berths
 from portlake.plans import analytics
 from tests.conftest import duck_views
-from tests.helpers import assert_matches_sql, rows_of_spark
+from tests.helpers import assert_matches_sql, assert_same_rows, rows_of_spark
 
 TABLES = ["atracacao", "carga", "atracacao_fato"]
 
@@ -17,14 +17,10 @@ CASES = [
     (analytics.teu_by_port_month, analytics.TEU_BY_PORT_MONTH_SQL),
     (analytics.navigation_mix, analytics.NAVIGATION_MIX_SQL),
     (analytics.cargo_per_call, analytics.CARGO_PER_CALL_SQL),
-    (analytics.monthly_cargo_report, analytics.MONTHLY_CARGO_REPORT_SQL),
     (analytics.berth_occupancy, analytics.BERTH_OCCUPANCY_SQL),
     (analytics.berth_overlaps, analytics.BERTH_OVERLAPS_SQL),
     (analytics.wait_time_outliers, analytics.WAIT_TIME_OUTLIERS_SQL),
-    (analytics.wait_time_yoy, analytics.WAIT_TIME_YOY_SQL),
-    (analytics.scope_year_totals, analytics.SCOPE_YEAR_TOTALS_SQL),
     (analytics.berth_utilization, analytics.BERTH_UTILIZATION_SQL),
-    (analytics.facility_wait_trend, analytics.FACILITY_WAIT_TREND_SQL),
 ]
 
 
@@ -110,3 +106,46 @@ def test_berth_utilization_matches_day_by_day_count(spark, data_root, folder):
     assert {k: v[0] for k, v in got.items()} == expected
     for (b, y, m), (n, share) in got.items():
         assert share == pytest.approx(n / calendar.monthrange(y, m)[1])
+
+
+# calls made up for the test: id, state, year, month, waiting and berthed hours
+CALLS = [(1, "CE", 2021, 1, 2.0, 10.0), (2, "SP", 2021, 1, 4.0, 20.0), (3, "CE", 2022, 1, 3.0, 12.0),
+         (4, "BA", 2022, 1, 6.0, 16.0), (5, "SP", 2022, None, 1.0, 2.0), (6, "CE", 2024, 1, 9.0, 9.0)]
+CARGO = [("a", "1", "10,5"), ("b", "2", "1"), ("c", "3", "20"), ("c", "3", "20"), ("d", "4", "x"), ("e", "99", "7")]
+
+
+@pytest.fixture(scope="module")
+def small_port(spark, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("port"))
+    facts = spark.createDataFrame(CALLS, "IDAtracacao bigint, UF string, Ano int, Mes int, "
+                                         "TEsperaAtracacao double, TAtracado double")
+    facts.withColumns({"SGUF": F.col("UF"), "CDTUP": F.lit("BRAAA")}).write.parquet(f"{folder}/atracacao_fato.parquet")
+    spark.createDataFrame(CARGO, "IDCarga string, IDAtracacao string, VLPesoCargaBruta string") \
+        .withColumn("TEU", F.lit("0")).write.parquet(f"{folder}/carga.parquet")
+    return folder
+
+
+def test_monthly_cargo_report_rows(spark, small_port):
+    assert_same_rows(rows_of_spark(analytics.monthly_cargo_report(spark, small_port)), [
+        ("Brasil", 2021, 1, 2, 11.5, 0.0), ("Ceará", 2021, 1, 1, 10.5, 0.0), ("Nordeste", 2021, 1, 1, 10.5, 0.0),
+        ("Brasil", 2022, 1, 2, 20.0, 73.91), ("Ceará", 2022, 1, 1, 20.0, 90.48), ("Nordeste", 2022, 1, 2, 20.0, 90.48)])
+
+
+def test_wait_time_yoy_rows(spark, small_port):
+    assert_same_rows(rows_of_spark(analytics.wait_time_yoy(spark, small_port)), [
+        ("Brasil", 2021, 1, 3.0, None, None), ("Ceará", 2021, 1, 2.0, None, None),
+        ("Nordeste", 2021, 1, 2.0, None, None), ("Brasil", 2022, 1, 4.5, 3.0, 50.0),
+        ("Ceará", 2022, 1, 3.0, 2.0, 50.0), ("Nordeste", 2022, 1, 4.5, 2.0, 125.0)])
+
+
+def test_scope_year_totals_rows(spark, small_port):
+    assert_same_rows(rows_of_spark(analytics.scope_year_totals(spark, small_port)), [
+        ("Brasil", 2021, 2, 3.0, 15.0), ("Brasil", 2022, 3, 10 / 3, 10.0), ("Brasil", None, 5, 3.2, 12.0),
+        ("Ceará", 2021, 1, 2.0, 10.0), ("Ceará", 2022, 1, 3.0, 12.0), ("Ceará", None, 2, 2.5, 11.0),
+        ("Nordeste", 2021, 1, 2.0, 10.0), ("Nordeste", 2022, 2, 4.5, 14.0), ("Nordeste", None, 3, 11 / 3, 38 / 3)])
+
+
+def test_facility_wait_trend_rows(spark, small_port):
+    assert_same_rows(rows_of_spark(analytics.facility_wait_trend(spark, small_port)), [
+        ("BRAAA", 2021, 1, 2, 3.0, None, None), ("BRAAA", 2022, 1, 2, 4.5, 3.0, 50.0),
+        ("BRAAA", 2024, 1, 1, 9.0, None, None)])

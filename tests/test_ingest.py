@@ -236,3 +236,37 @@ def test_scan_landing_folder_lists_zip_files_only(spark, tmp_path):
     accepted = {r[0].rsplit("/", 1)[-1] for r in rows_of_spark(landing.accepted(files).select("path"))}
     assert accepted == {"2021_Atracacao.zip", "2022_Atracacao.zip", "2023_Atracacao.zip",
                         "2021_Carga.zip", "2022_Carga.zip", "2023_Carga.zip"}
+
+
+def test_no_single_archive_stops_an_ingest(spark, tmp_path):
+    # made-up archives: a damaged body, an encrypted member, a very long value, other spellings of a header
+    good = _zip({"2021Atracacao.txt": "IDAtracacao;PortoAtracacao;Porto Atracação\n1;;B\n2;A;C;over\n".encode()})
+    damaged = io.BytesIO()
+    with zipfile.ZipFile(damaged, "w", zipfile.ZIP_DEFLATED) as zf:
+        zf.writestr("2022Atracacao.txt", "IDAtracacao\n" + "\n".join(map(str, range(5000))))
+    body = bytearray(damaged.getvalue())
+    body[200:400] = bytes(200)
+    locked = bytearray(_zip({"2023Atracacao.txt": b"IDAtracacao\n3\n"}))
+    locked[6] |= 1
+    locked[locked.index(b"PK\x01\x02") + 8] |= 1
+    files = {"2021_Atracacao.zip": good, "2022_Atracacao.zip": bytes(body), "2023_Atracacao.zip": bytes(locked),
+             "2021_Atracacao_b.zip": _zip({"2021Atracacao.txt": b"IDATRACACAO\n" + b"9" * 200_000 + b"\n"}),
+             "2021_Carga.zip": _zip({"folder/": b""})}
+    rows = [(f"landing/{n}", dt.datetime(2024, 1, 1), len(c), c) for n, c in files.items()]
+    table = spark.createDataFrame(rows, "path string, modificationTime timestamp_ntz, length bigint, content binary")
+    ingest.ingest(spark, table, str(tmp_path / "lake"), str(tmp_path / "work"))
+    lake = spark.read.parquet(str(tmp_path / "lake/atracacao"))
+    assert sorted((r.IDAtracacao[:3], r.PortoAtracacao) for r in lake.collect()) == \
+        [("1", "B"), ("2", "A"), ("999", None)]
+    skipped = spark.read.parquet(str(tmp_path / "work/reports/skipped_members"))
+    assert {r.member for r in skipped.collect()} == {"2022Atracacao.txt", "2023Atracacao.txt"}
+    surplus = spark.read.parquet(str(tmp_path / "work/reports/surplus_values")).collect()
+    assert [(r.line, r.surplus) for r in surplus] == [(2, ["over"])]
+    table.write.parquet(str(tmp_path / "landing_files.parquet"))
+    covered = {(r.year, r.dataset): r.archives for r in ingest.landing_coverage(spark, str(tmp_path)).collect()}
+    assert covered[2021, "carga"] == 1
+
+
+def test_a_missing_landing_folder_has_no_files(spark, tmp_path):
+    with pytest.warns(UserWarning, match="does not exist"):
+        assert landing.scan_landing(spark, str(tmp_path / "nowhere")).count() == 0

@@ -112,3 +112,11 @@ def test_rank_solves_the_walk_equation(spark, data_root, folder):
     assert abs(sum(got.values()) - 1.0) < 1e-8
     for v in order:
         assert got[v] == pytest.approx(r[index[v]], rel=1e-6, abs=1e-9)
+
+
+def test_ranks_that_do_not_settle_raise(spark):
+    from portlake.operators import graph
+    nodes = spark.createDataFrame([("a",), ("b",), ("c",)], "code string")
+    edges = spark.createDataFrame([("a", "b", 1.0), ("b", "a", 1.0), ("c", "a", 1.0)], "src string, dst string, w double")
+    with pytest.raises(RuntimeError, match="settled"):
+        graph.pagerank(nodes, edges, max_rounds=1)

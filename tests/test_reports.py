@@ -1,24 +1,55 @@
+from decimal import ROUND_HALF_UP, Decimal
+
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from portlake.operators import report
 from portlake.plans import reports
-from tests.helpers import assert_matches_sql, assert_same_rows, rows_of_spark
+from tests.helpers import assert_same_rows, rows_of_spark
 
-FACT = ["atracacao_fato"]
+NORTHEAST = ["MA", "PI", "CE", "RN", "PB", "PE", "AL", "SE", "BA"]
+
+
+def by_hand(facts: pd.DataFrame, scope_of: dict[str, pd.Series]) -> dict:
+    """The report's rows by scope, year and month, counted one scope at a time."""
+    found = {}
+    for scope, mask in scope_of.items():
+        kept = facts[mask & facts["Ano"].between(2021, 2023)]
+        for (year, month), rows in kept.groupby(["Ano", "Mes"], dropna=False):
+            found[scope, int(year), None if pd.isna(month) else int(month)] = (
+                len(rows), rows["TEsperaAtracacao"].mean(), rows["TAtracado"].mean())
+    out = {}
+    for (scope, year, month), (n, wait, berthed) in found.items():
+        prior = found.get((scope, year - 1, month), (0,))[0] if month is not None else 0
+        change = Decimal(100 * (n - prior)) / prior if prior else Decimal(0)
+        out[scope, year, month] = (n, wait, berthed, float(change.quantize(Decimal("0.01"), ROUND_HALF_UP)))
+    return out
+
+
+def assert_report(job_rows: pd.DataFrame, expected: dict) -> None:
+    got = {(r.Localidade, r.Ano, None if pd.isna(r.Mes) else int(r.Mes)):
+           (r.Numero_Atracacoes, r.Tempo_Espera_Medio, r.Tempo_Atracado_Medio, r.Variacao_Num_Atracacoes)
+           for r in job_rows.itertuples()}
+    assert len(got) == len(job_rows) and got.keys() == expected.keys()
+    for key, row in expected.items():
+        assert got[key] == pytest.approx(row, nan_ok=True), key
 
 
-@pytest.mark.parametrize("job, sql, ordered", [
-    (reports.monthly_berthing_report, reports.MONTHLY_BERTHING_REPORT_SQL, True),
-    (reports.monthly_berthing_report_by_sguf, reports.MONTHLY_BERTHING_REPORT_BY_SGUF_SQL, True),
-    (reports.berthing_report_by_state, reports.BERTHING_REPORT_BY_STATE_SQL, False),
-    (reports.berthing_report_by_region, reports.BERTHING_REPORT_BY_REGION_SQL, False),
-    (reports.facility_monthly_berthings, reports.FACILITY_MONTHLY_BERTHINGS_SQL, False),
-])
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_report_matches_sql(spark, data_root, job, sql, ordered, folder):
+@pytest.mark.parametrize("job, state, column", [
+    (reports.monthly_berthing_report, "UF", None), (reports.monthly_berthing_report_by_sguf, "SGUF", None),
+    (reports.berthing_report_by_state, None, "UF"), (reports.berthing_report_by_region, None, "RegiaoGeografica"),
+    (reports.facility_monthly_berthings, None, "CDTUP")])
+def test_report_matches_a_count_by_hand(spark, data_root, folder, job, state, column):
     tables = f"{data_root}/{folder}"
-    assert_matches_sql(job(spark, tables), tables, FACT, sql, ordered=ordered)
+    facts = pd.read_parquet(f"{tables}/atracacao_fato.parquet")
+    if state:
+        scopes = {"Brasil": facts["Ano"].notna(), "Nordeste": facts[state].isin(NORTHEAST),
+                  "Ceará": facts[state] == "CE"}
+    else:
+        scopes = {v: facts[column] == v for v in facts[column].dropna().unique()}
+    assert_report(job(spark, tables).toPandas(), by_hand(facts, scopes))
 
 
 GOLDEN_INPUT = [
@@ -69,10 +100,11 @@ def test_report_scans_facts_once(spark, small_dir):
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_report_from_raw_matches_sql(spark, data_root, folder):
+def test_report_from_raw_matches_a_count_by_hand(spark, data_root, folder):
     tables = f"{data_root}/{folder}"
-    assert_matches_sql(reports.monthly_berthing_report_from_lake(spark, tables), tables,
-                       ["atracacao"], reports.MONTHLY_BERTHING_REPORT_FROM_LAKE_SQL)
+    facts = report.berthings_from_raw(spark.read.parquet(f"{tables}/atracacao.parquet")).toPandas()
+    scopes = {"Brasil": facts["Ano"].notna(), "Nordeste": facts["UF"].isin(NORTHEAST), "Ceará": facts["UF"] == "CE"}
+    assert_report(reports.monthly_berthing_report_from_lake(spark, tables).toPandas(), by_hand(facts, scopes))
 
 
 def test_csv_export_round_trip_keeps_order(spark, small_dir):
@@ -80,7 +112,6 @@ def test_csv_export_round_trip_keeps_order(spark, small_dir):
     expected = reports.monthly_berthing_report(spark, small_dir)
     assert out.dtypes == expected.dtypes
     assert_same_rows(rows_of_spark(out), rows_of_spark(expected), ordered=True)
-    assert_matches_sql(out, small_dir, FACT, reports.REPORT_CSV_EXPORT_SQL, ordered=True)
     path = out.inputFiles()[0].replace("file://", "")
     assert len(out.inputFiles()) == 1
     with open(path, encoding="utf-8") as fh:

@@ -65,3 +65,13 @@ def test_durations_and_period(spark):
 def test_milestone_forms(spark, text, expected):
     df = spark.createDataFrame([(text,)], "v string")
     assert df.select(parse_milestone(F.col("v"))).first()[0] == expected
+
+
+def test_a_line_break_after_a_time_or_number_is_another_form(spark):
+    from portlake.functions.timecols import parse_milestone
+    from portlake.operators.quality import cargo_number_parse_failures
+    row = spark.createDataFrame([("01/02/2022 10:00:00\n",)], "t string")
+    assert row.select(parse_milestone(row.t)).first()[0] is None
+    cargo = spark.createDataFrame([("1", "12\n", None, None)],
+                                  "IDCarga string, QTCarga string, TEU string, VLPesoCargaBruta string")
+    assert [r.reason for r in cargo_number_parse_failures(cargo).collect()] == ["altered"]

@@ -11,7 +11,6 @@ from tests.helpers import assert_matches_sql, assert_same_rows, rows_of_spark
 TABLES = ["atracacao", "carga", "atracacao_fato"]
 
 CASES = [
-    (berthings.streaming_monthly_berthing_counts, berthings.STREAMING_MONTHLY_BERTHING_COUNTS_SQL),
     (berthings.streaming_berthing_dedup, berthings.STREAMING_BERTHING_DEDUP_SQL),
     (cargo.streaming_cargo_tonnage, cargo.STREAMING_CARGO_TONNAGE_SQL),
     (berthings.streaming_late_berthings, berthings.STREAMING_LATE_BERTHINGS_SQL),
@@ -114,3 +113,18 @@ def test_late_stream_counts_every_readable_row_once(spark, data_root, folder):
     got = {r[0]: r[1] for r in out.collect()}
     assert got == expected
     assert out.filter("late_rows > 0").count() == 0
+
+
+STREAMS = [berthings.streaming_monthly_berthing_counts, berthings.streaming_berthing_dedup,
+           berthings.streaming_late_berthings, cargo.streaming_cargo_tonnage, archives.incremental_archive_ingest]
+
+
+@pytest.mark.parametrize("job", STREAMS, ids=[j.__name__ for j in STREAMS])
+def test_a_table_of_part_files_streams_like_one_file(spark, small_dir, tmp_path, job):
+    for name in [*TABLES, "landing_files"]:
+        spark.read.parquet(f"{small_dir}/{name}.parquet").coalesce(1).write.parquet(str(tmp_path / f"{name}.parquet"))
+    expected = rows_of_spark(job(spark, small_dir))
+    assert expected
+    assert_same_rows(rows_of_spark(job(spark, str(tmp_path))), expected)
+    # a restart finds nothing new
+    assert_same_rows(rows_of_spark(job(spark, str(tmp_path))), expected)
