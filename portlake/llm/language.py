@@ -34,6 +34,9 @@ PER_LANGUAGE = 1000
 #: The most frequent labels that are learned; rarer ones are treated as unlabelled.
 LANGUAGES = 200
 
+#: No text with at least this score is rejected.
+SURE = 0.4
+
 _PIECE = 1 << 16
 _FACTORS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F], np.uint32)
 
@@ -158,9 +161,10 @@ def train_language_model(docs: DataFrame, per_language: int = PER_LANGUAGE, size
     scores = _softmax(logits / heat)
     right = scores.argmax(axis=1) == answers[aside]
     sure = scores.max(axis=1)[right] if right.any() else np.zeros(1)
-    # reject at most one in a thousand of the texts that are named rightly, and none named with odds on
+    # reject at most one in a thousand of the texts that are named rightly, and none that scores above SURE:
+    # a text with passages in two languages is split between them, but is no junk
     return LanguageModel(languages, table.astype(float) / heat, bias / heat,
-                         float(min(0.5, np.quantile(sure, 0.001))))
+                         float(min(SURE, np.quantile(sure, 0.001))))
 
 
 def _temperature(logits: np.ndarray, answers: np.ndarray) -> float:
