@@ -1,3 +1,6 @@
+import re
+from collections import defaultdict
+
 import pytest
 
 from portlake.plans import facts
@@ -28,3 +31,23 @@ def test_cleaning_and_fact_typing_stay_in_the_jvm(spark, small_dir):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "EvalPython" not in plan and "PythonUDF" not in plan
         assert "WholeStageCodegen" in plan or "*(" in plan
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_cargo_problems_match_a_count_by_hand(spark, data_root, folder):
+    tables = f"{data_root}/{folder}"
+    known = {r.IDAtracacao for r in facts.build_berthing_facts(spark, tables).collect()}
+    by_id, by_pair = defaultdict(list), defaultdict(list)
+
+    def whole(text):
+        return int(text) if text and re.fullmatch(r"\s*[+-]?[0-9]+\s*", text) else None
+
+    for row in spark.read.parquet(f"{tables}/carga.parquet").collect():
+        cargo, call = whole(row.IDCarga), whole(row.IDAtracacao)
+        by_id[cargo].append(row)
+        if call is not None and call not in known:
+            by_pair[cargo, call].append(row)
+    expected = {("repeated_id", k, None, len(v), len(set(v))) for k, v in by_id.items() if len(v) > 1}
+    expected |= {("orphan", *k, len(v), len(set(v))) for k, v in by_pair.items()}
+    got = facts.cargo_fact_checks(spark, tables).collect()
+    assert {tuple(r) for r in got} == expected and len(got) == len(expected)
