@@ -6,7 +6,8 @@ other on both sides make up a match.  Greedy string tiling then marks the
 longest match, shortens the others to words not yet marked, and repeats; since
 matches may be taken in any order, a passage whose sentences were moved is
 still covered.  A document is contaminated by an item if the tiles cover at
-least ``COVERAGE`` of the item's words.
+least ``COVERAGE`` of the item's words, and no fewer than ``SHORTEST``: a common
+phrase that makes up half of a short question is no sign of it.
 
 Case, punctuation and spacing are ignored.  The benchmark is read in blocks of
 bounded size, each sent to all tasks; a larger benchmark takes more passes.
@@ -117,27 +118,41 @@ def tile(places: np.ndarray, others: np.ndarray, least: int = LEAST) -> list[tup
     return tiles
 
 
+def _ranges(first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers from each ``first`` to before its ``last``, after the places of their ranges."""
+    sizes = last - first
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    return owner, np.arange(len(owner)) + np.repeat(last - np.cumsum(sizes), sizes)
+
+
 def _matches(w: Words, block: Block, coverage: float) -> Iterator[tuple[int, int, int]]:
     """Contaminated texts: the text's number, the item's number, and the words covered."""
     where, hashes = grams(w, LEAST)
     some = block.likely[hashes >> np.uint64(64 - _FILTER_BITS)]
     where, hashes = where[some], hashes[some]
-    first, last = np.searchsorted(block.seeds, hashes), np.searchsorted(block.seeds, hashes, "right")
-    counts = last - first
-    where = np.repeat(where, counts)
-    seeds = np.arange(len(where)) + np.repeat(last - np.cumsum(counts), counts)
+    if not len(where):
+        return
     text = np.searchsorted(w.offsets, where, "right") - 1
-    items = block.items[seeds]
-    order = np.lexsort((items, text))
-    text, items, where, places = text[order], items[order], where[order], block.places[seeds][order]
-    cuts = np.flatnonzero((np.diff(text) != 0) | (np.diff(items) != 0)) + 1
-    for a, b in zip([0, *cuts], [*cuts, len(text)]):
-        # even without overlaps these seeds could not cover enough
-        if b == a or len(np.unique(places[a:b])) + LEAST - 1 < LEAST:
-            continue
-        covered = sum(n for _, _, n in tile(places[a:b], where[a:b]))
-        if covered >= coverage * block.sizes[items[a]]:
-            yield int(text[a]), int(items[a]), covered
+    order = np.lexsort((hashes, text))
+    where, hashes, text = where[order], hashes[order], text[order]
+    # a text's equal seeds are joined once; their places are looked up for the pairs that can match
+    heads = np.flatnonzero(np.append(True, (text[1:] != text[:-1]) | (hashes[1:] != hashes[:-1])))
+    ends = np.append(heads[1:], len(where))
+    seeds, entries = _ranges(np.searchsorted(block.seeds, hashes[heads]),
+                             np.searchsorted(block.seeds, hashes[heads], "right"))
+    texts, items = text[heads[seeds]], block.items[entries]
+    order = np.lexsort((items, texts))
+    texts, items, seeds, places = texts[order], items[order], seeds[order], block.places[entries[order]]
+    starts = np.flatnonzero(np.append(True, (texts[1:] != texts[:-1]) | (items[1:] != items[:-1])))[:len(texts)]
+    stops = np.append(starts[1:], len(texts))[:len(starts)]
+    needed = np.maximum(coverage * block.sizes[items[starts]], SHORTEST)
+    # a seed covers LEAST words of the item at most
+    possible = LEAST * (stops - starts) >= needed
+    for a, b, least in zip(starts[possible], stops[possible], needed[possible]):
+        owner, at = _ranges(heads[seeds[a:b]], ends[seeds[a:b]])
+        covered = sum(n for _, _, n in tile(places[a:b][owner], where[at]))
+        if covered >= least:
+            yield int(texts[a]), int(items[a]), covered
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE) -> DataFrame:
