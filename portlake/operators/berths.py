@@ -59,19 +59,31 @@ def exact_quantiles(df: DataFrame, groups: Sequence[str], value: str,
     """Exact linearly interpolated quantiles per group.
 
     For ``n`` ascending values ``v0..v(n-1)`` the ``p`` quantile is read at
-    position ``(n - 1) * p``.  Values are first counted per (group, value) -
-    partial aggregation - and a running count over those distinct values
-    locates each position, so the work per group is bounded by its number of
-    distinct values, not its rows.
+    position ``(n - 1) * p``.  Values are counted first; a running count over
+    whole units of ``value`` finds the units that hold those positions, and
+    only the values in these are ranked.  So no task sees more of a group than
+    its units, or the distinct values of one unit.  The grouping columns may
+    not be null.
     """
+    unit = F.floor(value).alias("_unit")
     freq = df.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_c"))
+    units = freq.groupBy(*groups, unit).agg(F.sum("_c").alias("_in_unit"))
     by_group = Window.partitionBy(*groups)
-    upto = by_group.orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    ranked = freq.select(*groups, value, F.sum("_c").over(upto).alias("_cum"),
-                         F.sum("_c").over(by_group).alias("_n"))
+    upto = Window.unboundedPreceding, Window.currentRow
+    units = units.select(
+        *groups, "_unit", F.sum("_in_unit").over(by_group).alias("_n"),
+        F.sum("_in_unit").over(by_group.orderBy("_unit").rowsBetween(*upto)).alias("_end"), "_in_unit")
+    before = F.col("_end") - F.col("_in_unit")
+    at = {name: (F.col("_n") - 1) * F.lit(p) for name, p in probs.items()}
+    holds = F.lit(False)
+    for pos in at.values():
+        holds = holds | ((F.ceil(pos) >= before) & (F.floor(pos) < F.col("_end")))
+    wanted = units.filter(holds).select(*groups, "_unit", "_n", before.alias("_before"))
+    in_unit = Window.partitionBy(*groups, "_unit").orderBy(value).rowsBetween(*upto)
+    ranked = freq.withColumn("_unit", unit).join(wanted, [*groups, "_unit"]).select(
+        *groups, value, "_n", (F.col("_before") + F.sum("_c").over(in_unit)).alias("_cum"))
     aggs = [F.first("_n").alias("_n")]
-    for name, p in probs.items():
-        pos = (F.col("_n") - 1) * F.lit(p)
+    for name, pos in at.items():
         aggs += [F.min(F.when(F.col("_cum") > F.floor(pos), F.col(value))).alias(f"_lo_{name}"),
                  F.min(F.when(F.col("_cum") > F.ceil(pos), F.col(value))).alias(f"_hi_{name}"),
                  F.first(pos - F.floor(pos)).alias(f"_f_{name}")]

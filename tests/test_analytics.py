@@ -1,5 +1,6 @@
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -149,3 +150,15 @@ def test_facility_wait_trend_rows(spark, small_port):
     assert_same_rows(rows_of_spark(analytics.facility_wait_trend(spark, small_port)), [
         ("BRAAA", 2021, 1, 2, 3.0, None, None), ("BRAAA", 2022, 1, 2, 4.5, 3.0, 50.0),
         ("BRAAA", 2024, 1, 1, 9.0, None, None)])
+
+
+def test_exact_quantiles_of_a_hot_group(spark):
+    rng = np.random.default_rng(3)
+    groups = {"hot": rng.exponential(40, 3000).round(3), "ties": np.repeat([-1.5, 2.0, 2.25], [5, 1, 4]),
+              "one": np.array([7.5]), "two": np.array([0.2, 9.0])}
+    rows = [(g, float(v)) for g, vs in groups.items() for v in vs]
+    got = berths.exact_quantiles(spark.createDataFrame(rows, "g string, v double"), ["g"], "v",
+                          {"q25": 0.25, "q50": 0.5, "q99": 0.99}).collect()
+    assert {r.g: r.n for r in got} == {g: len(vs) for g, vs in groups.items()}
+    for r in got:
+        assert np.allclose([r.q25, r.q50, r.q99], np.quantile(groups[r.g], [0.25, 0.5, 0.99]))
