@@ -211,36 +211,38 @@ def type_berthings(raw: DataFrame) -> DataFrame:
                         for f in BERTHING_FACT_SCHEMA.fields])
 
 
-def row_versions(raw: DataFrame, key: Column, key_name: str = "_key") -> DataFrame:
-    """Per key: one raw row, whether all its rows are identical, and the count.
+def row_versions(raw: DataFrame, key: Column, key_name: str) -> DataFrame:
+    """The distinct raw rows of each key, as ``key_name, row, rows``.
 
-    The smallest and largest raw row of each key are equal (NULL-safe)
-    exactly when every row of the key is the same, so this one partially
-    aggregated shuffle separates plain repeats from conflicting versions.
-    Returns ``key_name, row, consistent, rows``.
+    ``rows`` counts how often a row occurs.  Equal rows are collapsed before
+    the shuffle, which then moves each distinct row once.
     """
     row = F.struct(*[F.col(f"`{c}`") for c in raw.columns])
-    grouped = raw.groupBy(key.alias(key_name)).agg(
-        F.min(row).alias("_lo"), F.max(row).alias("_hi"), F.count(F.lit(1)).alias("rows"))
-    return grouped.select(key_name, F.col("_lo").alias("row"),
-                          F.col("_lo").eqNullSafe(F.col("_hi")).alias("consistent"), "rows")
+    return raw.groupBy(key.alias(key_name), row.alias("row")).agg(F.count(F.lit(1)).alias("rows")) \
+        .filter(F.col(key_name).isNotNull())
 
 
-def consistent_rows(versions: DataFrame) -> DataFrame:
-    """One raw row per key whose rows are all identical."""
-    return versions.filter(F.col("consistent")).select("row.*")
+def key_counts(versions: DataFrame) -> DataFrame:
+    """Per key: its raw rows, and whether they ``conflict`` (are not all identical)."""
+    key = versions.columns[0]
+    return versions.groupBy(key).agg(F.sum("rows").alias("rows"), (F.count(F.lit(1)) > 1).alias("conflict"))
 
 
-def conflicting_keys(versions: DataFrame, key_name: str = "_key") -> DataFrame:
+def conflicting_keys(versions: DataFrame) -> DataFrame:
     """Keys whose raw rows are not all identical, with their row count."""
-    return versions.filter(~F.col("consistent")).select(key_name, "rows")
+    return key_counts(versions).filter("conflict").drop("conflict")
+
+
+def consistent_rows(versions: DataFrame) -> DataFrame:
+    """One raw row per key whose rows are all identical."""
+    key = versions.columns[0]
+    return versions.join(conflicting_keys(versions).select(key), key, "left_anti").select("row.*")
 
 
 def berthing_versions(raw: DataFrame) -> DataFrame:
-    """Raw berthings grouped by call id (rows without a whole-number id dropped)."""
+    """Distinct raw berthings by call id (rows without a whole-number id dropped)."""
     mapping = berthing_columns(raw)
-    versions = row_versions(raw, read_bigint(_raw(mapping, "IDAtracacao")), "IDAtracacao")
-    return versions.filter(F.col("IDAtracacao").isNotNull())
+    return row_versions(raw, read_bigint(_raw(mapping, "IDAtracacao")), "IDAtracacao")
 
 
 def build_berthing_facts(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -249,7 +251,7 @@ def build_berthing_facts(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     Rows whose id is not a whole number have no call id and give no fact.
     """
     versions = berthing_versions(raw)
-    return type_berthings(consistent_rows(versions)), conflicting_keys(versions, "IDAtracacao")
+    return type_berthings(consistent_rows(versions)), conflicting_keys(versions)
 
 
 def conformance_rejects(raw: DataFrame, id_col: str = "IDAtracacao") -> DataFrame:
@@ -330,16 +332,14 @@ def enrich_from_berthings(cargo: DataFrame, berthing_facts: DataFrame,
 
 
 def cargo_versions(raw: DataFrame) -> DataFrame:
-    """Raw cargo grouped by cargo id (rows without a whole-number id dropped)."""
+    """Distinct raw cargo rows by cargo id (rows without a whole-number id dropped)."""
     mapping = cargo_columns(raw)
-    versions = row_versions(raw, read_bigint(_raw(mapping, "IDCarga")), "IDCarga")
-    return versions.filter(F.col("IDCarga").isNotNull())
+    return row_versions(raw, read_bigint(_raw(mapping, "IDCarga")), "IDCarga")
 
 
 def repeated_cargo_ids(versions: DataFrame) -> DataFrame:
     """Cargo ids on more than one raw row, and whether their rows conflict."""
-    return (versions.filter(F.col("rows") > 1)
-            .select("IDCarga", "rows", (~F.col("consistent")).alias("conflict")))
+    return key_counts(versions).filter("rows > 1")
 
 
 def cargo_facts_from_versions(versions: DataFrame, berthing_facts: DataFrame) -> DataFrame:

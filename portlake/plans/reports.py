@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from portlake.operators import report
+from portlake.plans.facts import fact_root
+from portlake.plans.ingest import refresh_run
 from portlake.session import read_table, run_dir
 from portlake.sources.export import export_csv, read_exported
+from portlake.sources.lake import read_current
+
 
 def monthly_berthing_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly berthing count, mean waiting and berthed hours and the
@@ -15,6 +19,17 @@ def monthly_berthing_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report.monthly_report(read_table(spark, tables_dir, "atracacao_fato"))
 
 
+def published_berthing_report(spark: SparkSession, source: str) -> DataFrame:
+    """The monthly berthing report over the newest facts published for ``source``."""
+    return report.monthly_report(read_current(spark, fact_root(spark, source, "atracacao_fato")))
+
+
+def refreshed_berthing_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bring the facts up to date from the landed archives, then report on them."""
+    refresh_run(spark, tables_dir)
+    return published_berthing_report(spark, tables_dir)
+
+
 def monthly_berthing_report_by_sguf(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The monthly berthing report with states matched on ``SGUF``."""
     return report.monthly_report(read_table(spark, tables_dir, "atracacao_fato"),

@@ -6,8 +6,10 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from portlake.plans import ingest
+from portlake.plans import ingest, reports
+from portlake.plans.facts import fact_root
 from portlake.sources import landing
+from portlake.sources.lake import read_current
 from tests.helpers import assert_same_rows, rows_of_spark
 
 BERTH_HEADER = "IDAtracacao;CDTUP;Porto Atracação;Mes"
@@ -151,13 +153,26 @@ def test_gate_and_repeats_match_sql(spark, data_root, folder):
 
 def test_refresh_builds_facts_and_is_repeatable(spark, fixture_files, tmp_path):
     lake = str(tmp_path / "lake")
-    first = {r[0]: r[1:] for r in rows_of_spark(ingest.refresh(spark, fixture_files, lake, str(tmp_path / "w1")))}
-    second = {r[0]: r[1:] for r in rows_of_spark(ingest.refresh(spark, fixture_files, lake, str(tmp_path / "w2")))}
+    first = {r[0]: r[1:] for r in rows_of_spark(ingest.refresh(spark, fixture_files, lake, str(tmp_path / "w1"), lake))}
+    second = {r[0]: r[1:] for r in rows_of_spark(ingest.refresh(spark, fixture_files, lake, str(tmp_path / "w2"), lake))}
     assert first == second
     assert first["atracacao"][:3] == (True, 9, 9)
     assert first["carga"][:2] == (True, 5)
 
 
+def test_report_reads_the_facts_that_a_refresh_published(spark, data_root):
+    tables = f"{data_root}/sf0.001"
+    found = []
+    for _ in range(2):
+        found.append(rows_of_spark(reports.refreshed_berthing_report(spark, tables)))
+    assert found[0] and found[0] == found[1]
+    facts_built = read_current(spark, fact_root(spark, tables, "atracacao_fato"))
+    assert sum(r[1] for r in found[0] if r[0] == "Brasil") == facts_built.filter(
+        "Ano between 2021 and 2023").count()
+    with pytest.raises(FileNotFoundError):
+        reports.published_berthing_report(spark, f"{tables}/other")
+
+
 def test_spark_csv_reader_aligns_headers_and_keeps_quotes(spark, tmp_path):
     # made-up text members written as plain files
     from portlake.sources.delimited import read_delimited
