@@ -14,4 +14,4 @@ Sub-packages:
 * ``streaming`` - Structured Streaming versions of the incremental jobs.
 """
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"

@@ -128,3 +128,15 @@ def test_a_table_of_part_files_streams_like_one_file(spark, small_dir, tmp_path,
     assert_same_rows(rows_of_spark(job(spark, str(tmp_path))), expected)
     # a restart finds nothing new
     assert_same_rows(rows_of_spark(job(spark, str(tmp_path))), expected)
+
+
+def test_cargo_tonnage_over_several_arrivals_with_a_hot_call(spark, tmp_path):
+    # made-up rows: one call has nearly all the cargo, and one call is unknown
+    spark.createDataFrame([(1, "CE", 2023, 5), (1, "CE", 2023, 5), (2, "BA", 2023, 6)],
+                          "IDAtracacao long, SGUF string, Ano int, Mes int").write.parquet(f"{tmp_path}/atracacao_fato.parquet")
+    for arrivals in (1, 2):
+        spark.createDataFrame([("1", "0,5", "1")] * 400 + [("2", "3", None), ("9", "7", None), (None, "7", None)],
+                              "IDAtracacao string, VLPesoCargaBruta string, TEU string") \
+            .write.mode("append").parquet(f"{tmp_path}/carga.parquet")
+        got = {tuple(r) for r in cargo.streaming_cargo_tonnage(spark, str(tmp_path)).collect()}
+        assert got == {("CE", 2023, 5, 400 * arrivals, 200.0 * arrivals), ("BA", 2023, 6, arrivals, 3.0 * arrivals)}
