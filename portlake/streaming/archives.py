@@ -64,8 +64,8 @@ def run_archive_stream(spark: SparkSession, files: DataFrame, home: str) -> Data
     run_available(files.writeStream.foreachBatch(each), f"{home}/checkpoint")
     if not path_exists(spark, f"{home}/work"):
         return landing.long_rows(spark.createDataFrame([], landing.LINE_SCHEMA))
-    lines = spark.read.schema(landing.LINE_SCHEMA).parquet(f"{home}/work/batch_id=*/lines")
-    return landing.long_rows(lines)
+    unpacked = spark.read.schema(landing.STAGE_SCHEMA).parquet(f"{home}/work/batch_id=*/lines")
+    return landing.long_rows(landing.data_lines(unpacked))
 
 
 def incremental_archive_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -266,7 +266,7 @@ def test_no_single_archive_stops_an_ingest(spark, tmp_path):
     locked[locked.index(b"PK\x01\x02") + 8] |= 1
     files = {"2021_Atracacao.zip": good, "2022_Atracacao.zip": bytes(body), "2023_Atracacao.zip": bytes(locked),
              "2021_Atracacao_b.zip": _zip({"2021Atracacao.txt": b"IDATRACACAO\n" + b"9" * 200_000 + b"\n"}),
-             "2021_Carga.zip": _zip({"folder/": b""})}
+             "2021_Carga.zip": _zip({"folder/": b""}), "2022_Carga.zip": b"no archive"}
     rows = [(f"landing/{n}", dt.datetime(2024, 1, 1), len(c), c) for n, c in files.items()]
     table = spark.createDataFrame(rows, "path string, modificationTime timestamp_ntz, length bigint, content binary")
     ingest.ingest(spark, table, str(tmp_path / "lake"), str(tmp_path / "work"))
@@ -275,6 +275,8 @@ def test_no_single_archive_stops_an_ingest(spark, tmp_path):
         [("1", "B"), ("2", "A"), ("999", None)]
     skipped = spark.read.parquet(str(tmp_path / "work/reports/skipped_members"))
     assert {r.member for r in skipped.collect()} == {"2022Atracacao.txt", "2023Atracacao.txt"}
+    unreadable = spark.read.parquet(str(tmp_path / "work/reports/unreadable_archives")).collect()
+    assert [tuple(r) for r in unreadable] == [("landing/2022_Carga.zip", "carga", 10)]
     surplus = spark.read.parquet(str(tmp_path / "work/reports/surplus_values")).collect()
     assert [(r.line, r.surplus) for r in surplus] == [(2, ["over"])]
     table.write.parquet(str(tmp_path / "landing_files.parquet"))
