@@ -45,10 +45,9 @@ CLASSES = (
 )
 
 #: Random-looking strings that are no secrets: UUIDs, and names made of words with short numbers.
-ALLOWED = (
-    re.compile(r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"),
-    re.compile(r"([A-Za-z]*[0-9]{0,8}[-_/=+]+)*[A-Za-z]*[0-9]{0,8}"),
-)
+UUID = re.compile(r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}")
+NUMBERED_WORD = re.compile(r"[A-Za-z]*[0-9]{0,8}")
+SEPARATOR = re.compile(r"[-_/=+]")
 
 _TERMS = [0.0] + [n * math.log2(n) for n in range(1, WINDOW + 1)]
 
@@ -67,21 +66,26 @@ def peak_entropy(text: str, window: int = WINDOW) -> float:
     counts: dict[str, int] = {}
     total = least = 0.0
     for i, c in enumerate(text):
-        n = counts.get(c, 0)
-        total += term[n + 1] - term[n]
-        counts[c] = n + 1
-        if i >= window:
+        if i >= window:     # leaves first, so that no count exceeds the window
             n = counts[text[i - window]]
             total += term[n - 1] - term[n]
             counts[text[i - window]] = n - 1
+        n = counts.get(c, 0)
+        total += term[n + 1] - term[n]
+        counts[c] = n + 1
         if i == window - 1 or i >= window and total < least:
             least = total
     return math.log2(window) - least / window
 
 
+def is_allowed(text: str) -> bool:
+    """Whether a candidate is a UUID or a name; the time grows with its length only."""
+    return bool(UUID.fullmatch(text)) or all(NUMBERED_WORD.fullmatch(part) for part in SEPARATOR.split(text))
+
+
 def is_random(text: str) -> bool:
     """Whether a candidate's entropy is too high for its class and no allowed form explains it."""
-    if not re.search("[0-9]", text) or any(p.fullmatch(text) for p in ALLOWED):
+    if not re.search("[0-9]", text) or is_allowed(text):
         return False
     bound = next(bits for kind, bits in CLASSES if kind.fullmatch(text))
     return peak_entropy(text) >= bound
