@@ -3,7 +3,8 @@
 The trees' split points are fitted on a bounded sample; every vector is then sent
 down every tree to its leaf.  A query searches all trees through one priority
 queue, ordered by how far it lies on the wrong side of a split, until it has
-visited ``LEAVES`` leaves.  Queries meet the vectors of a leaf in one task,
+visited ``LEAVES`` leaves, or in deeper trees the same share of all leaves: among
+vectors of near-random directions recall depends on the share.  Queries meet the vectors of a leaf in one task,
 which returns the nearest by exact distance.
 
 All nodes on one level of a tree share a random direction, so a tree is a
@@ -34,11 +35,13 @@ TREES = 16
 #: Levels of a tree; more are added when leaves would hold over ``LEAF_ROWS`` vectors.
 DEPTH = 6
 LEAF_ROWS = 4096
-#: Leaves that a query visits, over all trees.
+#: Leaves that a query visits, over all trees; doubled for each level beyond ``DEPTH``.
 LEAVES = 72
 #: About so many vectors are used to fit the split points.
 SAMPLE = 20_000
 _FEWEST = 8
+#: Queries that are compared with a leaf at a time.
+_BLOCK = 128
 
 
 @dataclass
@@ -108,13 +111,26 @@ def _stack(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
 
 
+def closest(data: np.ndarray, vectors: np.ndarray, k: int) -> Iterator[np.ndarray]:
+    """For each vector the rows of ``data`` that may be among its ``k`` nearest, ties included.
+
+    One matrix product ranks all rows; the margin covers its rounding errors.
+    """
+    squares, own = (data ** 2).sum(axis=1), (vectors ** 2).sum(axis=1)
+    margins = 1e-11 * (squares.max() + own)
+    for rough, margin in zip(squares - 2 * (vectors @ data.T), margins):
+        limit = np.partition(rough, k - 1)[k - 1] if k < len(rough) else np.inf
+        yield np.flatnonzero(~(rough > limit + margin))
+
+
 def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 10, trees: int = TREES,
                        leaves: int = LEAVES) -> DataFrame:
     """The ``k`` nearest other rows of each row for which ``queries`` is true.
 
     ``vectors`` holds ``vec_id`` and ``embedding``.  Returns ``query_id``,
     ``rank`` (from 1), ``vec_id`` and ``score``, the Euclidean distance; ties
-    go to the smaller id.
+    go to the smaller id.  ``leaves`` is the number of leaves to visit in trees
+    of ``DEPTH`` levels; it grows with the trees.
     """
     schema = "query_id long, rank int, vec_id long, score double"
     rows = vectors.select("vec_id", "embedding", queries.alias("asked")) \
@@ -134,6 +150,7 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 10, trees:
     share = min(1.0, SAMPLE / sizes["count"])
     sample = points.where(F.pmod(F.xxhash64("point"), F.lit(1_000_000)) <= int(share * 1e6)).select("embedding")
     depth = max(DEPTH, math.ceil(math.log2(sizes["count"] / LEAF_ROWS)))
+    leaves <<= depth - DEPTH
     found = sample.toArrow()["embedding"]
     forest = plant(_stack(found) if len(found) else np.zeros((1, sizes.n)), depth, trees)
 
@@ -159,10 +176,13 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 10, trees:
         found = []
         if indexed.num_rows and probes.num_rows:
             data, ids = _stack(indexed["embedding"]), indexed["point"].to_numpy()
-            for query, vector in zip(probes["query"].to_pylist(), _stack(probes["embedding"])):
-                distance = np.sqrt(((data - vector) ** 2).sum(axis=1))
-                best = np.lexsort((ids, distance))[:k + 1]
-                found.append((np.full(len(best), query), ids[best], distance[best]))
+            queries, vectors = probes["query"].to_numpy(), _stack(probes["embedding"])
+            for at in range(0, len(queries), _BLOCK):
+                block = vectors[at:at + _BLOCK]
+                for query, vector, near in zip(queries[at:at + _BLOCK], block, closest(data, block, k + 1)):
+                    distance = np.sqrt(((data[near] - vector) ** 2).sum(axis=1))
+                    best = np.lexsort((ids[near], distance))[:k + 1]
+                    found.append((np.full(len(best), query), ids[near][best], distance[best]))
         query, point, distance = (np.concatenate(x) for x in zip(*found)) if found else [np.zeros(0)] * 3
         return pa.table({"query": pa.array(query, pa.int64()), "point": pa.array(point, pa.int64()),
                          "score": pa.array(distance, pa.float64())})

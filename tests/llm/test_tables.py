@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from portlake.llm import jobs, warc
+from portlake.llm import jobs, neighbours, warc
 from portlake.llm.neighbours import nearest_neighbours
 
 LONG = "<p>é</p>" * 30
@@ -78,7 +78,10 @@ def test_neighbours_of_few_vectors_are_exact(spark):
     assert nearest_neighbours(table.limit(0), F.lit(True)).count() == 0
 
 
-def test_recall_against_brute_force(spark, data_root):
+@pytest.mark.parametrize("leaf_rows", [neighbours.LEAF_ROWS, 8])
+def test_recall_against_brute_force(spark, data_root, monkeypatch, leaf_rows):
+    # small leaves make the trees as deep as those of a million vectors
+    monkeypatch.setattr(neighbours, "LEAF_ROWS", leaf_rows)
     tables = f"{data_root}/sf0.1"
     table = spark.read.parquet(f"{tables}/embeddings.parquet").toPandas()
     ids, data = table["vec_id"].to_numpy(), np.array(table["embedding"].tolist(), float)
