@@ -10,6 +10,10 @@ how far they agree, in seven steps instead of a hundred.  Neighbours in
 the sorted order that agree on ``LENGTH`` bytes are repeats; a comparison of
 their bytes guards against colliding hashes.
 
+A seed that is common in different surroundings would bring all of them to one
+task.  Its windows are shuffled one by one instead, each under its own digest:
+equal windows still meet, and all others spread over the tasks.
+
 Defined results: a null text is empty; a document with a null id is returned
 whole and is no source for others; rows that repeat an id count as one
 document and share its spans.
@@ -22,6 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from portlake.llm import repeats
@@ -33,6 +38,10 @@ SEED = 32
 
 #: Bytes of text whose suffixes are sorted at a time; the suffixes of one seed stay together.
 SORT_BYTES = 2 << 20
+#: The most pieces of text around one seed that a task sorts; their bytes are fewer than ``SORT_BYTES``.
+SEED_PIECES = 5000
+#: Bytes of a window's digest: eight choose the task, the others are sent along.
+DIGEST = 16
 
 
 class Suffixes:
@@ -158,36 +167,83 @@ def _seed_rows(length: int, seed: int):
     return rows
 
 
-def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The text of each span, with its seed and place."""
-    for batch in batches:
-        spans, ids = repeats.span_arrays(batch.column("spans")), batch.column("doc_id").to_numpy()
-        for at, to, texts in slices(batch.column("text")):
-            seeds, docs, starts, parts = [], [], [], []
-            raw = texts.data.tobytes()
-            for text in range(to - at):
-                base = int(texts.offsets[text])
-                seed, start, stop = next(spans)
-                seeds.append(seed)
-                starts.append(start)
-                docs.append(np.full(len(seed), ids[at + text]))
-                parts += [raw[base + a:base + b] for a, b in zip(start.tolist(), stop.tolist())]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(seeds), pa.int64()), pa.array(np.concatenate(docs), pa.int64()),
-                 pa.array(np.concatenate(starts), pa.int32()), pa.array(parts, pa.binary())],
-                ["seed", "doc_id", "start", "piece"])
+def _digests(docs: np.ndarray, starts: np.ndarray, parts: list[bytes], length: int
+             ) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[bytes]]:
+    """One row per window of some pieces, with a digest in place of seed and text.
+
+    Windows seen earlier among these pieces need no comparing: their text is
+    empty, and their place stands for the digest so that they spread.
+    """
+    counts = np.array([len(p) - length + 1 for p in parts], np.int64)
+    digests = [hashlib.blake2b(p[i:i + length], digest_size=DIGEST).digest()
+               for p, n in zip(parts, counts.tolist()) for i in range(n)]
+    shift = np.arange(len(digests)) - np.repeat(np.cumsum(counts) - counts, counts)
+    docs, starts = np.repeat(docs, counts), np.repeat(starts, counts) + shift
+    first: dict[bytes, tuple[int, int]] = {}
+    places = list(zip(docs.tolist(), starts.tolist()))
+    for digest, place in zip(digests, places):
+        first[digest] = min(first.get(digest, place), place)
+    later = np.array([first[d] != p for d, p in zip(digests, places)], bool)
+    keys = np.frombuffer(b"".join(digests), np.int64).reshape(-1, DIGEST // 8)[:, 0]
+    return (np.where(later, docs + starts, keys), docs, starts,
+            [b"" if known else d[8:] for d, known in zip(digests, later.tolist())])
+
+
+def _pieces(length: int, common: np.ndarray):
+    """The text of each span, with its seed and place; single windows around ``common`` seeds."""
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            spans, ids = repeats.span_arrays(batch.column("spans")), batch.column("doc_id").to_numpy()
+            for at, to, texts in slices(batch.column("text")):
+                seeds, docs, starts, parts = [], [], [], []
+                raw = texts.data.tobytes()
+                for text in range(to - at):
+                    base = int(texts.offsets[text])
+                    seed, start, stop = next(spans)
+                    seeds.append(seed)
+                    starts.append(start)
+                    docs.append(np.full(len(seed), ids[at + text]))
+                    parts += [raw[base + a:base + b] for a, b in zip(start.tolist(), stop.tolist())]
+                seeds, docs, starts = (np.concatenate(x).astype(np.int64) for x in (seeds, docs, starts))
+                spread = np.isin(seeds, common)
+                if spread.any():
+                    own, others = np.flatnonzero(spread), np.flatnonzero(~spread)
+                    windows = _digests(docs[own], starts[own], [parts[i] for i in own], length)
+                    seeds, docs, starts = (np.concatenate([a[others], b])
+                                           for a, b in zip((seeds, docs, starts), windows))
+                    parts = [parts[i] for i in others] + windows[3]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(seeds, pa.int64()), pa.array(docs, pa.int64()), pa.array(starts, pa.int32()),
+                     pa.array(parts, pa.binary())], ["seed", "doc_id", "start", "piece"])
+    return rows
+
+
+def _equal_digests(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Documents and starts of the single windows that are not the first of their text."""
+    doc, start = table["doc_id"].to_numpy(), table["start"].to_numpy()
+    first: dict[tuple[int, bytes], tuple[int, int]] = {}
+    keys = list(zip(table["seed"].to_pylist(), table["piece"].to_pylist()))
+    places = list(zip(doc.tolist(), start.tolist()))
+    for key, place in zip(keys, places):
+        first[key] = min(first.get(key, place), place)
+    later = np.array([not key[1] or first[key] != place for key, place in zip(keys, places)], bool)
+    return doc[later], start[later]
 
 
 def _sort_pieces(length: int):
     def search(table: pa.Table) -> pa.RecordBatch:
-        table = table.combine_chunks()
-        pieces = table["piece"].combine_chunks().cast(pa.large_binary())
-        pieces = pieces.chunk(0) if isinstance(pieces, pa.ChunkedArray) else pieces
-        _, offsets, data = pieces.buffers()
-        offsets = np.frombuffer(offsets, np.int64)[pieces.offset:pieces.offset + len(pieces) + 1]
-        data = np.frombuffer(data, np.uint8)[offsets[0]:offsets[-1]]
-        doc, start = find_repeats(data, offsets - offsets[0], table["seed"].to_numpy(),
-                                  table["doc_id"].to_numpy(), table["start"].to_numpy(), length)
+        single = pc.less(pc.binary_length(table["piece"]), length)
+        doc, start = _equal_digests(table.filter(single))
+        table = table.filter(pc.invert(single)).combine_chunks()
+        if len(table):
+            pieces = table["piece"].combine_chunks().cast(pa.large_binary())
+            pieces = pieces.chunk(0) if isinstance(pieces, pa.ChunkedArray) else pieces
+            _, offsets, data = pieces.buffers()
+            offsets = np.frombuffer(offsets, np.int64)[pieces.offset:pieces.offset + len(pieces) + 1]
+            data = np.frombuffer(data, np.uint8)[offsets[0]:offsets[-1]]
+            found = find_repeats(data, offsets - offsets[0], table["seed"].to_numpy(),
+                                 table["doc_id"].to_numpy(), table["start"].to_numpy(), length)
+            doc, start = (np.concatenate(x) for x in zip((doc, start), found))
         # neighbouring windows become one span
         order = np.lexsort((start, doc))
         doc, start = doc[order], start[order]
@@ -215,6 +271,15 @@ def _sort_pieces(length: int):
     return rows
 
 
+def text_pieces(docs: DataFrame, marks: DataFrame, length: int) -> DataFrame:
+    """The text around seeds that also occur in other text; rows to compare share their ``seed``."""
+    marks = marks.where("not repeated")
+    # every common seed has thousands of marks, so there are few
+    common = marks.groupBy("seed").count().where(f"count > {SEED_PIECES}").select("seed").toArrow()["seed"].to_numpy()
+    return map_batches(docs.join(repeats.by_document(marks), "doc_id"), _pieces(length, common),
+                       "seed long, doc_id long, start int, piece binary")
+
+
 def repeated_strings(docs: DataFrame, length: int = LENGTH, seed: int = SEED) -> DataFrame:
     """``doc_id`` and ``spans`` (``start``, ``stop`` in bytes) that occurred before."""
     spark = docs.sparkSession
@@ -222,9 +287,7 @@ def repeated_strings(docs: DataFrame, length: int = LENGTH, seed: int = SEED) ->
     folder = run_dir(spark, "suffixes")
     repeats.mark_repeats(map_batches(docs, _seed_rows(length, seed), repeats.ROWS), within=True).write.parquet(folder)
     marks = spark.read.parquet(folder)
-    partial = docs.join(repeats.by_document(marks.where("not repeated")), "doc_id")
-    pieces = map_batches(partial, _pieces, "seed long, doc_id long, start int, piece binary") \
-        .repartition("seed").sortWithinPartitions("seed")
+    pieces = text_pieces(docs, marks, length).repartition("seed").sortWithinPartitions("seed")
     finer = map_batches(pieces, _sort_pieces(length), repeats.MARKS)
     return repeats.by_document(marks.where("repeated").unionByName(finer))
 

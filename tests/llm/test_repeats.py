@@ -72,6 +72,32 @@ def test_repeated_strings(documents, seed):
     assert {r[0]: tuple(r[1:]) for r in got} == without_strings(texts, suffixes.LENGTH)
 
 
+def test_common_phrase_in_different_surroundings_is_spread(documents, monkeypatch):
+    monkeypatch.setattr(suffixes, "SEED_PIECES", 20)
+    rng = random.Random(4)
+    noise = lambda n: "".join(rng.choice("abcdefghij ") for _ in range(n))
+    phrase, passage = noise(60), noise(130)
+    texts = [(i, noise(90) + (phrase if i % 3 else passage) + noise(90)) for i in range(300)]
+    rows = []
+    search = suffixes.map_batches
+
+    def watched(df, function, schema):
+        if "piece" in df.columns:
+            rows.extend(df.groupBy("seed").count().collect())
+        return search(df, function, schema)
+
+    monkeypatch.setattr(suffixes, "map_batches", watched)
+    got = suffixes.remove_repeated_strings(documents(texts).repartition(5)).drop("kept").collect()
+    assert {r[0]: tuple(r[1:]) for r in got} == without_strings(texts, suffixes.LENGTH)
+    assert rows and max(r["count"] for r in rows) <= 20
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_repeated_strings_around_common_seeds(documents, monkeypatch, seed):
+    monkeypatch.setattr(suffixes, "SEED_PIECES", 2)
+    test_repeated_strings(documents, seed)
+
+
 def shingles(text, n):
     w = WORD.findall(re.sub(rb"[A-Z]", lambda m: m[0].lower(), (text or "").encode()))
     return {tuple(w[j:j + n]) for j in range(max(1, len(w) - n + 1))} if w else set()
