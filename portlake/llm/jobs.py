@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from portlake.llm import (credentials, decontamination, language, near_duplicates, neighbours, packing, passages,
-                          suffixes, toxicity, warc)
+from portlake.llm import (credentials, decontamination, language, licenses, near_duplicates, neighbours, packing,
+                          passages, periodic, suffixes, toxicity, warc, whitening)
 from portlake.session import run_dir
 
 
@@ -118,3 +118,36 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten nearest other vectors of every hundredth embedding."""
     return neighbours.nearest_neighbours(read(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def repeated_runs(docs: DataFrame) -> DataFrame:
+    """The runs of repeated words in every document, and what stays without them.
+
+    A run has at least 24 words and three periods.  ``start``, ``length`` and ``period``
+    describe the one with the most periods (``exponent_milli``, in thousandths).
+    """
+    line = lambda r: F.concat_ws(",", r["start"], r["length"], r["period"])
+    more = lambda a, b: a["length"] * b["period"] > b["length"] * a["period"]
+    longest = F.reduce("runs", F.get("runs", F.lit(0)), lambda best, r: F.when(more(r, best), r).otherwise(best))
+    return periodic.collapse_runs(docs).withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "longest.start", "longest.length", "longest.period",
+        F.floor(F.col("longest.length") * 1000 / F.col("longest.period")).cast("long").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", lambda r: F.concat(line(r), F.lit("\n"))), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding on the eight widest axes of all embeddings, scaled to unit variance.
+
+    Entries are first rounded down to 1/1024, which makes copies of nearly equal vectors
+    alike, and raised by 100,000.
+    """
+    vectors = read(spark, tables_dir, "embeddings").select("vec_id", F.col("embedding").cast("array<double>").alias("x"))
+    whole = F.transform("x", lambda c: F.floor(c * 1024) + 100_000)
+    usable = F.forall("x", lambda c: c.isNotNull() & ~F.isnan(c) & (F.abs(c) < float("inf")))
+    return whitening.whiten(vectors.where(usable).select("vec_id", whole.alias("x")), "vec_id", "x", components=8)
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licences that every document names."""
+    return licenses.scan_licenses(read(spark, tables_dir, "documents"))
