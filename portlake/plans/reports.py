@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from portlake.operators import report
 from portlake.plans.facts import fact_root
-from portlake.plans.ingest import refresh_run
+from portlake.plans.ingest import facts_from_archives, lake_root, landing_files, refresh_run, staging_root
 from portlake.session import read_table, run_dir
 from portlake.sources.export import export_csv, read_exported
 from portlake.sources.lake import read_current
@@ -30,6 +30,17 @@ def refreshed_berthing_report(spark: SparkSession, tables_dir: str) -> DataFrame
     return published_berthing_report(spark, tables_dir)
 
 
+def archives_to_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """From landed archives through the lake and the facts to the monthly report, in one run.
+
+    A call that several archives hold is taken from the newest.  Without a usable archive the
+    report is empty.
+    """
+    _, facts = facts_from_archives(spark, landing_files(spark, tables_dir), lake_root(spark, tables_dir),
+                                   run_dir(spark, "archives"), tables_dir, staging_root(spark, tables_dir))
+    return report.monthly_report(facts.berthings)
+
+
 def monthly_berthing_report_by_sguf(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The monthly berthing report with states matched on ``SGUF``."""
     return report.monthly_report(read_table(spark, tables_dir, "atracacao_fato"),

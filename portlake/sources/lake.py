@@ -12,6 +12,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _fs(spark: SparkSession, path: str):
@@ -44,6 +45,12 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory())
 
 
+def committed_folders(spark: SparkSession, root: str, prefix: str) -> list[str]:
+    """Sub-folders of ``root`` whose names begin with ``prefix`` and whose write ended."""
+    return [f"{root}/{name}" for name in list_dirs(spark, root)
+            if name.startswith(prefix) and path_exists(spark, f"{root}/{name}/_SUCCESS")]
+
+
 def read_lake(spark: SparkSession, path: str) -> DataFrame:
     """Read a lake dataset (Parquet, possibly partitioned)."""
     return spark.read.parquet(path)
@@ -65,6 +72,15 @@ def write_lake(df: DataFrame, path: str, mode: str = "overwrite",
     writer.parquet(path)
 
 
+def append_run(df: DataFrame, path: str, run: str) -> None:
+    """Append ``df`` to a lake dataset as the rows of ``run``, which stays recorded with them.
+
+    Appending a run again, after a failure or by a retry, replaces its rows and adds none.  The dataset
+    is partitioned by ``run``.
+    """
+    write_lake(df.withColumn("run", F.lit(run)), path, "overwrite", ("run",))
+
+
 def publish_version(df: DataFrame, root: str, partition_by: tuple[str, ...] = ()) -> str:
     """Write ``df`` as a new version of the table at ``root``; return its path."""
     version = f"{int(time.time() * 1000):015d}{uuid.uuid4().hex[:6]}"
@@ -78,10 +94,8 @@ def publish_version(df: DataFrame, root: str, partition_by: tuple[str, ...] = ()
 
 def current_version(spark: SparkSession, root: str) -> str | None:
     """Path of the newest committed version of the table at ``root``."""
-    for name in reversed(list_dirs(spark, root)):
-        if name.startswith("version=") and path_exists(spark, f"{root}/{name}/_SUCCESS"):
-            return f"{root.rstrip('/')}/{name}"
-    return None
+    versions = committed_folders(spark, root.rstrip("/"), "version=")
+    return versions[-1] if versions else None
 
 
 def read_current(spark: SparkSession, root: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from portlake.plans.ingest import ingest
 from portlake.sources import landing
 from portlake.sources.lake import path_exists
-from portlake.streaming.streams import partition_per_batch, run_available, stream_home, table_stream
+from portlake.streaming.streams import partition_per_batch, read_output, run_available, stream_home, table_stream
 
 PROCESSED_SCHEMA = "path string, batch_id bigint"
 
@@ -19,22 +19,19 @@ def ingest_batch(files: DataFrame, batch_id: int, home: str) -> None:
     Files are taken once by path: paths already recorded by earlier batches
     are skipped.  The batch is ingested like a full run (lake by dataset and
     source year, under the batch id so a replay replaces it; reports of
-    rejected files for the batch; the parsed lines staged per batch), and
-    finally the batch's paths are recorded as processed.
+    rejected files for the batch), and finally its paths are recorded as
+    processed.  Only paths are compared and stored; the archives' contents are read where
+    they are unpacked.
     """
     spark = files.sparkSession
-    processed_path = f"{home}/processed"
-    fresh = files.dropDuplicates(["path"])
+    processed_path, work = f"{home}/processed", f"{home}/work/batch_id={batch_id}"
+    fresh = files.select("path").distinct()
     if path_exists(spark, processed_path):
-        done = (spark.read.schema(PROCESSED_SCHEMA).parquet(processed_path)
-                .filter(F.col("batch_id") < batch_id).select("path"))
+        done = spark.read.schema(PROCESSED_SCHEMA).parquet(processed_path).filter(F.col("batch_id") < batch_id)
         fresh = fresh.join(done, "path", "left_anti")
-    work = f"{home}/work/batch_id={batch_id}"
-    # only the chosen paths are staged; archive bytes are re-read from the source
-    fresh.select("path").write.mode("overwrite").parquet(f"{work}/paths")
+    fresh.write.mode("overwrite").parquet(f"{work}/paths")
     paths = spark.read.parquet(f"{work}/paths")
-    chosen = files.dropDuplicates(["path"]).join(paths, "path", "left_semi")
-    ingest(spark, chosen, f"{home}/lake", work, batch_id=batch_id)
+    ingest(spark, files.join(paths, "path", "left_semi"), f"{home}/lake", work, batch_id=batch_id, staging=f"{home}/unpacked")
     partition_per_batch(processed_path)(paths, batch_id)
 
 
@@ -58,14 +55,10 @@ def run_archive_stream(spark: SparkSession, files: DataFrame, home: str) -> Data
     first file it had not finished, and :func:`ingest_batch` skips any path
     an earlier batch already took.
     """
-    def each(batch: DataFrame, batch_id: int) -> None:
-        ingest_batch(batch.orderBy("modificationTime", "path"), batch_id, home)
-
-    run_available(files.writeStream.foreachBatch(each), f"{home}/checkpoint")
-    if not path_exists(spark, f"{home}/work"):
-        return landing.long_rows(spark.createDataFrame([], landing.LINE_SCHEMA))
-    unpacked = spark.read.schema(landing.STAGE_SCHEMA).parquet(f"{home}/work/batch_id=*/lines")
-    return landing.long_rows(landing.data_lines(unpacked))
+    run_available(files.writeStream.foreachBatch(lambda batch, batch_id: ingest_batch(batch, batch_id, home)),
+                  f"{home}/checkpoint")
+    members = read_output(spark, f"{home}/work", f"{landing.MEMBER_COLUMNS}, run string", "batch_id=*/members")
+    return landing.long_rows(landing.data_lines(f"{home}/unpacked", members))
 
 
 def incremental_archive_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,8 +66,7 @@ def incremental_archive_ingest(spark: SparkSession, tables_dir: str) -> DataFram
 
     The landing listing table is read as a stream; each micro-batch is
     ingested by :func:`ingest_batch`.  The result is every ingested line and
-    field so far, read from the per-batch line stages (one compact row per
-    line).  A landing folder is streamed the same way with
+    field so far, read from the unpacked archives.  A landing folder is streamed the same way with
     :func:`landing_folder_stream`.
     """
     home = stream_home(spark, "archive_ingest", tables_dir)

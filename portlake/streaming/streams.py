@@ -72,9 +72,12 @@ def partition_per_batch(path: str, partition_by: tuple[str, ...] = ()):
     return sink
 
 
-def read_output(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read a stream's output table; empty (with ``schema``) before any batch."""
+def read_output(spark: SparkSession, path: str, schema, tables: str = "") -> DataFrame:
+    """Read a stream's output table; empty (with ``schema``) before any batch.
+
+    ``tables`` is a pattern for tables below ``path``, if it is not one itself.
+    """
     from portlake.sources.lake import path_exists
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.schema(schema).parquet(f"{path}/{tables}" if tables else path)

@@ -53,8 +53,8 @@ def fixture_files(spark):
         landing_fixture(), "path string, modificationTime timestamp_ntz, length bigint, content binary")
 
 
-def test_routing_and_statuses(spark, fixture_files):
-    members = landing.inspect_members(fixture_files)
+def test_routing_and_statuses(spark, fixture_files, tmp_path):
+    members = landing.unpack(fixture_files, str(tmp_path / "unpacked"), str(tmp_path)).members
     quarantined = rows_of_spark(members.filter(~F.col("readable")).select("path"))
     assert quarantined == [("landing/d1/2023_Carga.zip",)]
     rejected = rows_of_spark(members.filter(F.col("status") == "empty").select("member"))
@@ -66,7 +66,7 @@ def test_routing_and_statuses(spark, fixture_files):
 
 def test_ingest_aligns_by_name_and_keeps_quoted_values(spark, fixture_files, tmp_path):
     lake = str(tmp_path / "lake")
-    long_rows = ingest.ingest(spark, fixture_files, lake, str(tmp_path / "work"))
+    long_rows = landing.long_rows(ingest.ingest(spark, fixture_files, lake, str(tmp_path / "work")).lines)
     berth = spark.read.parquet(f"{lake}/atracacao")
     assert berth.count() == 9
     values = {r[0]: r[1] for r in rows_of_spark(berth.select("IDAtracacao", "PortoAtracacao"))}
@@ -228,8 +228,8 @@ def test_archive_order_does_not_matter(spark, tmp_path):
         files, "path string, modificationTime timestamp_ntz, length bigint, content binary")
     backward = spark.createDataFrame(
         list(reversed(files)), "path string, modificationTime timestamp_ntz, length bigint, content binary")
-    a = ingest.ingest(spark, forward, str(tmp_path / "l1"), str(tmp_path / "w1"))
-    b = ingest.ingest(spark, backward, str(tmp_path / "l2"), str(tmp_path / "w2"))
+    a = landing.long_rows(ingest.ingest(spark, forward, str(tmp_path / "l1"), str(tmp_path / "w1")).lines)
+    b = landing.long_rows(ingest.ingest(spark, backward, str(tmp_path / "l2"), str(tmp_path / "w2")).lines)
     assert_same_rows(rows_of_spark(a), rows_of_spark(b))
     for dataset in ("atracacao", "carga"):
         left = spark.read.parquet(str(tmp_path / "l1" / dataset))
@@ -277,8 +277,8 @@ def test_no_single_archive_stops_an_ingest(spark, tmp_path):
     assert {r.member for r in skipped.collect()} == {"2022Atracacao.txt", "2023Atracacao.txt"}
     unreadable = spark.read.parquet(str(tmp_path / "work/reports/unreadable_archives")).collect()
     assert [tuple(r) for r in unreadable] == [("landing/2022_Carga.zip", "carga", 10)]
-    surplus = spark.read.parquet(str(tmp_path / "work/reports/surplus_values")).collect()
-    assert [(r.line, r.surplus) for r in surplus] == [(2, ["over"])]
+    surplus = spark.read.parquet(str(tmp_path / "work/reports/surplus_lines")).collect()
+    assert [(r.line, r.record) for r in surplus] == [(2, "2;A;C;over")]
     table.write.parquet(str(tmp_path / "landing_files.parquet"))
     covered = {(r.year, r.dataset): r.archives for r in ingest.landing_coverage(spark, str(tmp_path)).collect()}
     assert covered[2021, "carga"] == 1
@@ -287,3 +287,101 @@ def test_no_single_archive_stops_an_ingest(spark, tmp_path):
 def test_a_missing_landing_folder_has_no_files(spark, tmp_path):
     with pytest.warns(UserWarning, match="does not exist"):
         assert landing.scan_landing(spark, str(tmp_path / "nowhere")).count() == 0
+
+
+def table(spark, files):
+    return spark.createDataFrame([(f"landing/{n}", t, len(c), c) for n, (t, c) in files.items()],
+                                 "path string, modificationTime timestamp_ntz, length bigint, content binary")
+
+
+def test_lines_are_cut_like_a_csv_parser_does(monkeypatch):
+    # made-up values with separators, breaks and quotes in all places; tiny blocks cut them everywhere
+    import csv
+    import random
+    rng = random.Random(6)
+    monkeypatch.setattr(landing, "BLOCK_BYTES", 7)
+    for case in range(300):
+        rows = [["".join(rng.choices('ab;"\n\ré', k=rng.randrange(6))) for _ in range(3)] for _ in range(rng.randrange(1, 9))]
+        text = io.StringIO(newline="")
+        csv.writer(text, delimiter=";", lineterminator=rng.choice(["\n", "\r\n"])).writerows(rows)
+        data = text.getvalue() + rng.choice(["", "\n\n", '5" pipe;x;y\n', "old\rmac"])
+        archive = zipfile.ZipFile(io.BytesIO(_zip({"t": rng.choice(["", "\ufeff"]).encode() + data.encode()})))
+        got = [next(csv.reader(io.StringIO(line, newline=""), delimiter=";"))
+               for lines in landing.member_lines(archive, archive.infolist()[0]) for line in lines.to_pylist()]
+        assert got == [r for r in csv.reader(io.StringIO(data, newline=""), delimiter=";") if r], data
+
+
+def test_archives_are_dealt_by_size():
+    sizes = [("big", 100), *[(f"s{i}", 10) for i in range(20)]]
+    loads = {}
+    for path, task in landing.deal(sizes, 3):
+        loads[task] = loads.get(task, 0) + dict(sizes)[path]
+    assert sorted(loads.values()) == [100, 100, 100]
+
+
+def test_archives_are_unpacked_once_by_several_tasks(spark, tmp_path):
+    t = dt.datetime(2024, 1, 1)
+    files = {f"{year}_Atracacao.zip": (t, _zip({f"{year}Atracacao.txt": f"IDAtracacao\n{year}\n".encode()}))
+             for year in range(2010, 2018)}
+    staging = tmp_path / "staging"
+    landing.unpack(table(spark, files), str(staging), str(tmp_path / "a"))
+    runs = list(staging.glob("run=*"))
+    assert len(runs) == 1 and len(list(runs[0].glob("kind=line/*.parquet"))) > 1
+    # nothing new: nothing is unpacked, and the lines are the same
+    again = landing.unpack(table(spark, files), str(staging), str(tmp_path / "b"))
+    assert list(staging.glob("run=*")) == runs and again.lines.count() == 8
+    # one archive has changed: it alone is unpacked, and its old lines no longer count
+    files["2010_Atracacao.zip"] = (t + dt.timedelta(1), _zip({"Atracacao.txt": b"IDAtracacao\n1\n2\n"}))
+    changed = landing.unpack(table(spark, files), str(staging), str(tmp_path / "c"))
+    assert len(list(staging.glob("run=*"))) == 2 and changed.lines.count() == 9
+
+
+CALLS = "IDAtracacao;Ano;Mes;UF;DataChegada;DataAtracacao;DataDesatracacao\n"
+
+
+def test_a_newer_archive_replaces_its_calls_and_loses_none(spark, tmp_path):
+    # made-up calls; the revised archive corrects call 1 and does not repeat call 2
+    day = "01/05/2022 00:00:00"
+    old = CALLS + f"1;2022;mai;CE;{day};{day};02/05/2022 00:00:00\n2;2022;mai;SP;{day};{day};{day}\n"
+    new = CALLS + f"1;2022;jun;CE;{day};{day};05/05/2022 00:00:00\n3;2023;jun;SP;{day};{day};{day}\n"
+    files = {"a/2022_Atracacao.zip": (dt.datetime(2024, 1, 1), _zip({"2022Atracacao.txt": old.encode()})),
+             "b/2022_Atracacao.zip": (dt.datetime(2024, 2, 1), _zip({"2022Atracacao.txt": new.encode()}))}
+    table(spark, files).write.parquet(str(tmp_path / "landing_files.parquet"))
+    expected = [("Brasil", 1, 0.0, 0.0, 5, 2022, 0.0), ("Brasil", 1, 0.0, 96.0, 6, 2022, 0.0), ("Brasil", 1, 0.0, 0.0, 6, 2023, 0.0),
+                ("Ceará", 1, 0.0, 96.0, 6, 2022, 0.0), ("Nordeste", 1, 0.0, 96.0, 6, 2022, 0.0)]
+    for _ in range(2):
+        assert rows_of_spark(reports.archives_to_report(spark, str(tmp_path))) == expected
+    assert rows_of_spark(reports.refreshed_berthing_report(spark, str(tmp_path))) == expected
+    summary = {r.dataset: r for r in ingest.refresh_run(spark, str(tmp_path)).collect()}
+    assert summary["atracacao"].fact_rows == 3 and summary["atracacao"].conflicting_keys == 0
+    assert summary["atracacao"].years_arrived == [2022] and summary["atracacao"].years_missing == [2021, 2023]
+    assert summary["carga"].years_missing == [2021, 2022, 2023] and not summary["carga"].found
+
+
+def test_no_usable_archive_gives_an_empty_report(spark, tmp_path):
+    table(spark, {"2022_Atracacao.zip": (dt.datetime(2024, 1, 1), b"damaged")}).write.parquet(str(tmp_path / "landing_files.parquet"))
+    assert reports.archives_to_report(spark, str(tmp_path)).count() == 0
+    assert ingest.archives_to_cargo_facts(spark, str(tmp_path)).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_report_from_archives_equals_one_built_from_pandas_rows(spark, data_root, folder):
+    from portlake.functions import lake_name
+    from portlake.operators import facts, report
+    tables = f"{data_root}/{folder}"
+    files_pdf = pd.read_parquet(f"{tables}/landing_files.parquet").set_index("path")
+    calls = {}
+    for dataset, _, path, member, line, field, value in _pandas_long_rows(files_pdf.reset_index()):
+        if dataset == "atracacao":
+            calls.setdefault((path, member, line), {})[lake_name(field)] = value
+    newest, kept = {}, {}
+    for (path, _, _), row in calls.items():
+        call = (row.get("IDAtracacao") or "").strip()
+        if call.lstrip("+-").isdigit():
+            newest[call] = max(newest.get(call, (pd.Timestamp.min, "")), (files_pdf.loc[path, "modificationTime"], path))
+            kept.setdefault((call, path), []).append(row)
+    names = sorted({c for row in calls.values() for c in row})
+    rows = [[row.get(c) for c in names] for (call, path), found in kept.items() if newest[call][1] == path for row in found]
+    built, _ = facts.build_berthing_facts(spark.createDataFrame(rows, ", ".join(f"`{c}` string" for c in names)))
+    assert rows
+    assert_same_rows(rows_of_spark(reports.archives_to_report(spark, tables)), rows_of_spark(report.monthly_report(built)), ordered=True)

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from portlake.plans import ingest
+from portlake.sources import landing
 from portlake.streaming import archives, berthings, cargo
 from portlake.streaming.streams import overwrite_each_batch, run_available
 from tests.helpers import assert_matches_sql, assert_same_rows, rows_of_spark
@@ -93,7 +94,7 @@ def test_folder_stream_restarts_without_loss_or_repeats(spark, tmp_path):
     streamed = archives.run_archive_stream(
         spark, archives.landing_folder_stream(spark, str(folder), 2), home)
     listing = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(str(folder))
-    batch = ingest.ingest(spark, listing, str(tmp_path / "lake"), str(tmp_path / "work"))
+    batch = landing.long_rows(ingest.ingest(spark, listing, str(tmp_path / "lake"), str(tmp_path / "work")).lines)
     assert_same_rows(rows_of_spark(streamed), rows_of_spark(batch))
     assert spark.read.parquet(f"{home}/processed").count() == len(
         [f for f in files if f[0].endswith(".zip")])
