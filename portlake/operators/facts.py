@@ -7,11 +7,9 @@ six stay durations are derived, and each call id yields exactly one fact row:
 exact repeats collapse, and an id whose raw rows disagree yields none and is
 reported instead.
 
-Duplicate detection uses one shuffle keyed by the id: ``min`` and ``max`` of
-the whole raw row are computed per id with partial aggregation, so even an id
-carrying a third of all rows sends at most one row per map task across the
-network.  A group is consistent exactly when its smallest and largest row are
-equal.
+Equal raw rows are collapsed before anything is shuffled, so even an id carrying
+a third of all rows sends one row per map task for each of its versions.  An id with more
+than one version is in conflict.
 """
 
 from __future__ import annotations
@@ -284,7 +282,8 @@ def conformance_rejects(raw: DataFrame, id_col: str = "IDAtracacao") -> DataFram
             checks.append(F.when(present & bad, F.struct(
                 F.lit(field).alias("field"), value.alias("value"),
                 F.lit(reason).alias("reason"))))
-    failures = F.explode(F.array_compact(F.array(*checks)))
+    failures = F.explode(F.array_compact(F.array(*checks).cast(
+        "array<struct<field: string, value: string, reason: string>>")))
     return (raw.select(F.col(id_col).alias("IDAtracacao"), failures.alias("f"))
             .select("IDAtracacao", "f.field", "f.value", "f.reason")
             .dropDuplicates())

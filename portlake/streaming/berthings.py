@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portlake.functions import month_number, null_tokens, read_int
 from portlake.operators import report
 from portlake.operators.facts import milestone_times
+from portlake.plans import sql_rules as R
+from portlake.session import read_table
 from portlake.sources.lake import path_exists
 from portlake.streaming.streams import (
     overwrite_each_batch, partition_per_batch, read_output, run_available, stream_home,
@@ -66,80 +70,57 @@ def streaming_berthing_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_output(spark, f"{home}/lake", raw.schema).select(*columns)
 
 
-def late_berthings_batch(batch: DataFrame, batch_id: int, home: str,
-                         allowed_lateness_days: int) -> None:
-    """Split one micro-batch into on-time monthly counts and quarantined rows.
+def late_berthings_batch(batch: DataFrame, batch_id: int, home: str, allowed_lateness_days: int = 30) -> None:
+    """Count one arrival's rows by month, and quarantine those that come too late.
 
-    The event-time mark is the latest berthing time seen in earlier batches;
-    a row berthed more than ``allowed_lateness_days`` before it is too late.
+    A month takes rows until the latest berthing time of earlier arrivals lies
+    ``allowed_lateness_days`` past its end.  Rows without a berthing time belong to no month and are quarantined.
     Everything written is keyed by batch id, so a replay replaces itself.
     """
     spark = batch.sparkSession
-    marks_path = f"{home}/marks"
-    prior = None
-    if path_exists(spark, marks_path):
-        prior = (spark.read.parquet(marks_path).filter(F.col("batch_id") < batch_id)
-                 .agg(F.max("max_berthed")).first()[0])
+    earlier = read_output(spark, f"{home}/marks", "latest timestamp_ntz, batch_id int").filter(F.col("batch_id") < batch_id)
+    mark = F.lit(earlier.agg(F.max("latest")).first()[0]).cast("timestamp_ntz")
     berthed = milestone_times(batch)["berthed"]
-    rows = batch.withColumn("_berthed", berthed)
-    if prior is None:
-        late = F.lit(False)
-    else:
-        mark = F.lit(prior.isoformat(sep=" ")).cast("timestamp_ntz")
-        late = F.col("_berthed") < mark - F.expr(f"INTERVAL {allowed_lateness_days} DAYS")
-    tagged = rows.withColumn(
-        "_reason", F.when(F.col("_berthed").isNull(), F.lit("no_berthing_time"))
-        .when(late, F.lit("too_late"))).cache()
-    quarantine = (tagged.filter(F.col("_reason").isNotNull())
-                  .withColumn("berth_month", F.date_trunc("month", F.col("_berthed")).cast("date"))
-                  .drop("_berthed").withColumnRenamed("_reason", "reason"))
-    partition_per_batch(f"{home}/quarantine")(quarantine, batch_id)
-    on_time = tagged.filter(F.col("_reason").isNull())
-    counts = on_time.groupBy(F.date_trunc("month", F.col("_berthed")).cast("date")
-                             .alias("berth_month")).agg(F.count(F.lit(1)).alias("calls"))
+    month_end = F.add_months(F.trunc(berthed, "month"), 1).cast("timestamp_ntz")
+    closed = F.coalesce(month_end <= mark - F.expr(f"INTERVAL {allowed_lateness_days} DAYS"), F.lit(False))
+    late = berthed.isNull() | closed
+    partition_per_batch(f"{home}/quarantine")(batch.where(late), batch_id)
+    counts = batch.groupBy(F.year(berthed).alias("year"), F.month(berthed).alias("month")) \
+        .agg(F.count_if(~late).alias("counted"), F.count_if(late).alias("too_late"))
     partition_per_batch(f"{home}/counts")(counts, batch_id)
-    newest = tagged.agg(F.max("_berthed").alias("m")).first()["m"]
-    best = max([t for t in (prior, newest) if t is not None], default=None)
-    mark = spark.createDataFrame([(best,)], "max_berthed timestamp_ntz")
-    partition_per_batch(marks_path)(mark, batch_id)
-    tagged.unpersist()
+    partition_per_batch(f"{home}/marks")(batch.agg(F.max(berthed).alias("latest")), batch_id)
+
+
+def yearly_arrivals(raw: DataFrame, folder: str) -> Iterator[str]:
+    """Land raw berthings in ``folder`` as they would arrive: by year of unberthing, those without one last.
+
+    Yields after each arrival, so that a stream can take it before the next one lands.  An arrival that
+    has landed before is not written again.
+    """
+    spark, year = raw.sparkSession, F.year(milestone_times(raw)["unberthed"])
+    years = sorted((r[0] for r in raw.select(year).distinct().collect()), key=lambda y: (y is None, y or 0))
+    for number, y in enumerate(years):
+        arrival = f"{folder}/arrival={number:05d}"
+        if not path_exists(spark, f"{arrival}/_SUCCESS"):
+            raw.where(year.eqNullSafe(F.lit(y))).write.mode("overwrite").parquet(arrival)
+        yield arrival
 
 
 def streaming_late_berthings(spark: SparkSession, tables_dir: str,
-                             allowed_lateness_days: int = 31) -> DataFrame:
-    """Monthly berthing counts by berthing time, with late rows quarantined.
-
-    Rows stream in; each micro-batch counts its on-time rows per berthing
-    month and quarantines rows berthed too long before the latest time seen
-    in earlier batches (or with no readable berthing time).  A month stays
-    open while it may still receive on-time rows and is closed once the
-    event-time mark has passed its end by the allowed lateness.  Returns one
-    row per month: on-time calls, quarantined late rows, and whether closed.
+                             allowed_lateness_days: int = 30) -> DataFrame:
+    """Monthly berthing counts while rows arrive year by year, and how many came too late.
+
+    Each arrival is one batch of the stream (see :func:`late_berthings_batch`); its quarantined rows are
+    kept as stored.  A restart goes on with the first arrival that was not finished.
     """
     home = stream_home(spark, "late_berthings", tables_dir)
-    raw = table_stream(spark, tables_dir, "atracacao")
-
-    def each(batch: DataFrame, batch_id: int) -> None:
-        late_berthings_batch(batch, batch_id, home, allowed_lateness_days)
-
-    run_available(raw.writeStream.foreachBatch(each), f"{home}/checkpoint")
-    counts = (read_output(spark, f"{home}/counts", "berth_month date, calls bigint, batch_id int")
-              .groupBy("berth_month")
-              .agg(F.sum("calls").alias("on_time_calls")))
-    late = (read_output(spark, f"{home}/quarantine", "reason string, berth_month date, batch_id int")
-            .filter(F.col("reason") == "too_late")
-            .groupBy("berth_month").agg(F.count(F.lit(1)).alias("late_rows")))
-    mark = (read_output(spark, f"{home}/marks", "max_berthed timestamp_ntz, batch_id int")
-            .agg(F.max("max_berthed")).first()[0])
-    out = counts.join(late, "berth_month", "full_outer")
-    month_end = F.add_months(F.col("berth_month"), 1)
-    closed = (F.lit(False) if mark is None else
-              F.date_add(month_end, allowed_lateness_days) <= F.lit(mark.date().isoformat()).cast("date"))
-    return out.select(
-        "berth_month",
-        F.coalesce("on_time_calls", F.lit(0)).cast("long").alias("on_time_calls"),
-        F.coalesce("late_rows", F.lit(0)).cast("long").alias("late_rows"),
-        closed.alias("closed"))
+    raw = read_table(spark, tables_dir, "atracacao")
+    for arrival in yearly_arrivals(raw, f"{home}/arrivals"):
+        stream = spark.readStream.schema(raw.schema).parquet(f"{home}/arrivals/*")
+        run_available(stream.writeStream.foreachBatch(
+            lambda batch, batch_id: late_berthings_batch(batch, batch_id, home, allowed_lateness_days)), f"{home}/checkpoint")
+    return read_output(spark, f"{home}/counts", "year int, month int, counted bigint, too_late bigint, batch_id int") \
+        .groupBy("year", "month").agg(F.sum("counted").alias("counted"), F.sum("too_late").alias("too_late"))
 
 
 # ---------------------------------------------------------------------------
@@ -148,18 +129,17 @@ def streaming_late_berthings(spark: SparkSession, tables_dir: str,
 STREAMING_BERTHING_DEDUP_SQL = "SELECT DISTINCT * FROM atracacao"
 
 
-def _late_sql() -> str:
-    from portlake.plans import sql_rules as R
-    return f"""
-WITH t AS (SELECT {R.milestone(R.nt('DataAtracacao'))} AS t FROM atracacao),
-m AS (SELECT MAX(t) AS mark FROM t)
-SELECT CAST(date_trunc('month', t) AS DATE) AS berth_month, COUNT(*) AS on_time_calls,
-       CAST(0 AS BIGINT) AS late_rows,
-       CAST(date_trunc('month', t) AS DATE) + INTERVAL 1 MONTH + INTERVAL 31 DAY
-         <= CAST((SELECT mark FROM m) AS DATE) AS closed
-FROM t WHERE t IS NOT NULL GROUP BY 1
-"""
+_BERTHED, _UNBERTHED = R.milestone(R.nt("DataAtracacao")), R.milestone(R.nt("DataDesatracacao"))
 
-
-# The stored table reaches the stream as one micro-batch, so no row is late.
-STREAMING_LATE_BERTHINGS_SQL = _late_sql()
+STREAMING_LATE_BERTHINGS_SQL = f"""
+WITH t AS (SELECT {_BERTHED} AS berthed, year({_UNBERTHED}) AS arrival FROM atracacao),
+arrivals AS (SELECT arrival, MAX(berthed) AS latest FROM t GROUP BY arrival),
+marks AS (SELECT arrival, MAX(latest) OVER (ORDER BY arrival NULLS LAST ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mark
+          FROM arrivals),
+judged AS (SELECT berthed, berthed IS NULL OR COALESCE(
+             date_trunc('month', berthed) + INTERVAL 1 MONTH <= mark - INTERVAL 30 DAY, FALSE) AS late
+           FROM t JOIN marks ON t.arrival IS NOT DISTINCT FROM marks.arrival)
+SELECT CAST(year(berthed) AS INTEGER) AS year, CAST(month(berthed) AS INTEGER) AS month,
+  COUNT(*) FILTER (NOT late) AS counted, COUNT(*) FILTER (late) AS too_late
+FROM judged GROUP BY ALL
+"""

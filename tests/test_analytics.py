@@ -22,6 +22,7 @@ CASES = [
     (analytics.berth_overlaps, analytics.BERTH_OVERLAPS_SQL),
     (analytics.wait_time_outliers, analytics.WAIT_TIME_OUTLIERS_SQL),
     (analytics.berth_utilization, analytics.BERTH_UTILIZATION_SQL),
+    (analytics.waiting_ships_by_day, analytics.WAITING_SHIPS_BY_DAY_SQL),
 ]
 
 
@@ -162,3 +163,26 @@ def test_exact_quantiles_of_a_hot_group(spark):
     assert {r.g: r.n for r in got} == {g: len(vs) for g, vs in groups.items()}
     for r in got:
         assert np.allclose([r.q25, r.q50, r.q99], np.quantile(groups[r.g], [0.25, 0.5, 0.99]))
+
+
+def test_queues_of_a_very_busy_facility_equal_a_count_by_second(spark):
+    # made-up waits: 3,000 ships at one facility in two days, one that waits for weeks, one that never waits
+    import datetime as dt
+    import random
+    from portlake.operators import queues
+    rng, start = random.Random(8), dt.datetime(2022, 5, 1)
+    found = [("BUSY", rng.randrange(86_400 * 2), rng.randrange(1, 40_000)) for _ in range(3000)]
+    found += [("CALM", 5, 86_400 * 20), ("CALM", 86_400, 86_400), ("NONE", 9, 0)]
+    text = lambda s: (start + dt.timedelta(seconds=s)).strftime("%d/%m/%Y %H:%M:%S")
+    rows = [(str(i), place, text(a), text(a + n)) for i, (place, a, n) in enumerate(found)]
+    raw = spark.createDataFrame(rows + rows[:50], "IDAtracacao string, CDTUP string, DataChegada string, DataAtracacao string")
+    got = {(r.CDTUP, (r.day - start.date()).days): (r.ships, r.ship_hours, r.peak)
+           for r in queues.waiting_by_day(queues.waits(raw)).collect()}
+    for place in ("BUSY", "CALM", "NONE"):
+        waiting = np.zeros(86_400 * 22, int)
+        waits = [(a, a + n) for p, a, n in found if p == place and n]
+        for a, b in waits:
+            waiting[a:b] += 1
+        for day, seconds in enumerate(waiting.reshape(-1, 86_400)):
+            ships = sum(a < 86_400 * (day + 1) and b > 86_400 * day for a, b in waits)
+            assert got.get((place, day), (0, 0.0, 0)) == (ships, pytest.approx(seconds.sum() / 3600), seconds.max())

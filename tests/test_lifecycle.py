@@ -14,6 +14,7 @@ CASES = [
     (lifecycle.upsert_berthing_facts, lifecycle.UPSERT_BERTHING_FACTS_SQL),
     (facts.build_cargo_facts, lifecycle.BUILD_CARGO_FACTS_SQL),
     (lifecycle.jdbc_fact_load, lifecycle.JDBC_FACT_LOAD_SQL),
+    (facts.load_reconciliation, facts.LOAD_RECONCILIATION_SQL),
 ]
 
 
@@ -70,6 +71,48 @@ def test_load_raw_tables_loads_both_in_order(spark, small_dir):
     from portlake.sources import jdbc
     url = jdbc.database_url(spark)
     back = lifecycle.load_raw_tables(spark, small_dir, url)
-    assert back.count() == spark.read.parquet(f"{small_dir}/atracacao.parquet").count()
-    cargo = jdbc.read_table(spark, url, lifecycle.CARGO_TABLE)
-    assert cargo.count() == spark.read.parquet(f"{small_dir}/carga.parquet").count()
+    assert back.rdd.getNumPartitions() > 1
+    assert_matches_sql(back, small_dir, TABLES, lifecycle.LOAD_BERTHINGS_SQL)
+    assert_matches_sql(jdbc.read_table(spark, url, lifecycle.CARGO_TABLE), small_dir, TABLES, lifecycle.LOAD_CARGO_SQL)
+
+
+def test_a_load_that_fails_leaves_the_tables_as_they_were(spark):
+    from pyspark.sql import functions as F
+    from portlake.sources import jdbc
+    url = jdbc.database_url(spark)
+    calls, cargo = spark.range(5).toDF("call"), spark.range(7).toDF("cargo")
+    jdbc.load_tables({"calls": calls, "cargo": cargo}, url)
+    jdbc.load_tables({"calls": calls}, url)
+    # one partition of the second table can't be computed, after others have been written
+    broken = spark.range(0, 100, 1, 4).select(F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error(F.lit("x"))).alias("cargo"))
+    with pytest.raises(Exception, match="x"):
+        jdbc.load_tables({"calls": calls.limit(1), "cargo": broken.select(F.col("cargo").cast("long"))}, url, replace=True)
+    assert jdbc.read_table(spark, url, "calls").count() == 10 and jdbc.read_table(spark, url, "cargo").count() == 7
+    jdbc.load_tables({"calls": calls.limit(1), "cargo": cargo.limit(2)}, url, replace=True)
+    assert jdbc.read_table(spark, url, "calls").count() == 1 and jdbc.read_table(spark, url, "cargo").count() == 2
+
+
+def test_a_run_appended_twice_is_there_once(spark, tmp_path):
+    from portlake.sources.lake import append_run, read_lake
+    for run, n in (("monday", 3), ("tuesday", 4), ("tuesday", 4)):
+        append_run(spark.range(n), str(tmp_path / "lake"), run)
+    assert read_lake(spark, str(tmp_path / "lake")).groupBy("run").count().orderBy("run").collect() == [("monday", 3), ("tuesday", 4)]
+
+
+def test_rejected_rows_are_kept_once_with_their_outcome(spark, small_dir):
+    from portlake.plans.facts import fact_root
+    for _ in range(2):
+        totals = {(r.dataset, r.outcome): r.rows for r in facts.load_reconciliation(spark, small_dir).collect()}
+    for dataset in ("atracacao", "carga"):
+        raw = spark.read.parquet(f"{small_dir}/{dataset}.parquet")
+        assert sum(n for (d, _), n in totals.items() if d == dataset) == raw.count()
+        kept = spark.read.parquet(fact_root(spark, small_dir, f"rejected_{dataset}"))
+        assert {(dataset, r.outcome): r["count"] for r in kept.groupBy("outcome").count().collect()} == \
+            {k: n for k, n in totals.items() if k[0] == dataset and k[1] != "loaded"}
+        assert kept.select(*raw.columns).exceptAll(raw).count() == 0
+
+
+def test_checks_of_clean_cargo_find_nothing(spark, small_dir, tmp_path):
+    for name in ("atracacao", "carga"):
+        spark.read.parquet(f"{small_dir}/{name}.parquet").limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert facts.cargo_fact_checks(spark, str(tmp_path)).count() == 0

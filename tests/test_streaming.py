@@ -59,22 +59,35 @@ def test_incremental_ingest_equals_batch_ingest(spark, data_root):
     assert_same_rows(again, batch)
 
 
-def test_late_rows_are_quarantined(spark, tmp_path):
-    # made-up berthings: a second batch brings a row months older than the first
-    cols = "IDAtracacao string, DataAtracacao string"
-    home = str(tmp_path / "late")
-    first = spark.createDataFrame([("1", "10/05/2022 08:00:00"), ("2", "20/05/2022 09:00:00"),
-                                   ("3", "not a date")], cols)
-    second = spark.createDataFrame([("4", "01/01/2022 08:00:00"), ("5", "15/05/2022 10:00:00")], cols)
-    berthings.late_berthings_batch(first, 0, home, 31)
-    berthings.late_berthings_batch(second, 1, home, 31)
-    berthings.late_berthings_batch(second, 1, home, 31)  # a replay changes nothing
-    quarantined = sorted(rows_of_spark(spark.read.parquet(f"{home}/quarantine")
-                                       .select("IDAtracacao", "reason")))
-    assert quarantined == [("3", "no_berthing_time"), ("4", "too_late")]
-    counts = rows_of_spark(spark.read.parquet(f"{home}/counts")
-                           .groupBy("berth_month").agg(F.sum("calls")))
-    assert counts == [(dt.date(2022, 5, 1), 3)]
+def test_late_rows_are_quarantined_and_counted(spark, tmp_path, monkeypatch):
+    # made-up berthings: month, year of unberthing; the marks after each year are 20 May 2022 and 10 July 2022
+    row = lambda i, berthed, left: (str(i), berthed and f"{berthed} 08:00:00", left and f"{left} 09:00:00")
+    rows = [row(1, "10/05/2022", "11/05/2022"), row(2, "20/05/2022", "21/05/2022"), row(3, None, "21/05/2022"),
+            row(4, "19/04/2022", "01/01/2023"), row(5, "15/03/2022", "01/01/2023"), row(6, "10/07/2022", "01/02/2023"),
+            row(7, "31/05/2022", None), row(7, "31/05/2022", None), row(8, "01/06/2022", None), row(9, "soon", None)]
+    raw = spark.createDataFrame(rows, "IDAtracacao string, DataAtracacao string, DataDesatracacao string")
+    raw.write.parquet(str(tmp_path / "atracacao.parquet"))
+    expected = {(2022, 5): (2, 2), (2022, 4): (1, 0), (2022, 3): (0, 1), (2022, 7): (1, 0), (2022, 6): (1, 0), (None, None): (0, 2)}
+
+    # the run stops after the first arrival, then in the middle of the second
+    work, calls = berthings.late_berthings_batch, []
+
+    def stop(batch, batch_id, home, days):
+        calls.append(batch_id)
+        if len(calls) == 2:
+            raise RuntimeError("stopped")
+        work(batch, batch_id, home, days)
+
+    monkeypatch.setattr(berthings, "late_berthings_batch", stop)
+    with pytest.raises(Exception, match="stopped"):
+        berthings.streaming_late_berthings(spark, str(tmp_path))
+    for _ in range(2):
+        got = berthings.streaming_late_berthings(spark, str(tmp_path)).collect()
+        assert {(r.year, r.month): (r.counted, r.too_late) for r in got} == expected
+    assert calls == [0, 1, 1, 2]
+    home = berthings.stream_home(spark, "late_berthings", str(tmp_path))
+    kept = spark.read.parquet(f"{home}/quarantine").select(*raw.columns)
+    assert sorted(r.IDAtracacao for r in kept.collect()) == ["3", "5", "7", "7", "9"]
 
 
 def test_folder_stream_restarts_without_loss_or_repeats(spark, tmp_path):
@@ -100,22 +113,6 @@ def test_folder_stream_restarts_without_loss_or_repeats(spark, tmp_path):
         [f for f in files if f[0].endswith(".zip")])
 
 
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_late_stream_counts_every_readable_row_once(spark, data_root, folder):
-    from tests.conftest import duck_views
-    from portlake.plans import sql_rules as R
-    tables = f"{data_root}/{folder}"
-    out = berthings.streaming_late_berthings(spark, tables)
-    con = duck_views(tables, ["atracacao"])
-    expected = dict(con.execute(f"""
-        SELECT CAST(date_trunc('month', t) AS DATE), COUNT(*) FROM (
-          SELECT {R.milestone(R.nt('DataAtracacao'))} AS t FROM atracacao) WHERE t IS NOT NULL
-        GROUP BY 1""").fetchall())
-    got = {r[0]: r[1] for r in out.collect()}
-    assert got == expected
-    assert out.filter("late_rows > 0").count() == 0
-
-
 STREAMS = [berthings.streaming_monthly_berthing_counts, berthings.streaming_berthing_dedup,
            berthings.streaming_late_berthings, cargo.streaming_cargo_tonnage, archives.incremental_archive_ingest]
 
