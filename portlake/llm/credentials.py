@@ -99,9 +99,13 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
     text = text or ""
     found = [(kind, m.start(), m.end()) for kind, pattern, group, least in FORMS
              for m in pattern.finditer(text) if len(m[group]) >= least]
-    known = sorted((s, e) for _, s, e in found)
+    # candidates and known spans are walked together; `reach` is where the spans that began before a candidate end
+    known, at, reach = sorted((s, e) for _, s, e in found), 0, 0
     for m in CANDIDATE.finditer(text):
-        if not any(s < m.end() and m.start() < e for s, e in known) and is_random(m[0]):
+        while at < len(known) and known[at][0] < m.end():
+            reach = max(reach, known[at][1])
+            at += 1
+        if reach <= m.start() and is_random(m[0]):
             found.append(("entropy", m.start(), m.end()))
     return sorted(found, key=lambda x: (x[1], ORDER[x[0]]))
 

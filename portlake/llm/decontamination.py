@@ -7,13 +7,14 @@ longest match, shortens the others to words not yet marked, and repeats; since
 matches may be taken in any order, a passage whose sentences were moved is
 still covered.  A document is contaminated by an item if the tiles cover at
 least ``COVERAGE`` of the item's words, and no fewer than ``SHORTEST``: a common
-phrase that makes up half of a short question is no sign of it.
+phrase that makes up half of a short question is no sign of it.  Items that are shorter still
+must be there whole.
 
-Case, punctuation and spacing are ignored.  The benchmark is read in blocks of
+Case, punctuation and spacing are ignored; each Chinese or Japanese character counts as a word.  The benchmark is read in blocks of
 bounded size, each sent to all tasks; a larger benchmark takes more passes.
 
-Defined results: null or empty texts and items of under ``SHORTEST`` words
-match nothing; repeated items are reported each; a document with a null id is
+Defined results: null or empty texts match nothing, and neither do items of under ``LEAST`` words, which
+many texts hold by chance; texts are searched whole; repeated items are reported each; a document with a null id is
 reported with a null id.
 """
 
@@ -28,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from portlake.llm.text import Words, grams, map_batches, slices, words
+from portlake.llm.text import Bytes, Words, grams, map_batches, slices, without_punctuation, words
 
 LEAST = 5
 COVERAGE = 0.5
@@ -42,6 +43,10 @@ _SEPARATORS = bytes(c for c in range(128) if not chr(c).isalnum())
 _FILTER_BITS = 22
 
 
+def _words(texts: Bytes) -> Words:
+    return words(without_punctuation(texts), lower=True, separators=_SEPARATORS, characters=True)
+
+
 @dataclass
 class Block:
     """Some benchmark items and their seeds, sorted by hash."""
@@ -58,15 +63,13 @@ def _block(rows: pa.Table) -> Block:
     column = rows["text"].combine_chunks()
     sizes, seeds, items, places = [], [], [], []
     for at, _, texts in slices(column):
-        w = words(texts, lower=True, separators=_SEPARATORS)
-        size = np.diff(w.offsets)
+        w = _words(texts)
         where, hashes = grams(w, LEAST)
         item = np.searchsorted(w.offsets, where, "right") - 1
-        long = size[item] >= SHORTEST
-        sizes.append(size)
-        seeds.append(hashes[long])
-        items.append(item[long] + at)
-        places.append((where - w.offsets[item])[long])
+        sizes.append(np.diff(w.offsets))
+        seeds.append(hashes)
+        items.append(item + at)
+        places.append(where - w.offsets[item])
     seeds, items, places = (np.concatenate(x) if x else np.zeros(0, np.int64) for x in (seeds, items, places))
     seeds = seeds.astype(np.uint64)
     order = np.argsort(seeds, kind="stable")
@@ -145,7 +148,8 @@ def _matches(w: Words, block: Block, coverage: float) -> Iterator[tuple[int, int
     texts, items, seeds, places = texts[order], items[order], seeds[order], block.places[entries[order]]
     starts = np.flatnonzero(np.append(True, (texts[1:] != texts[:-1]) | (items[1:] != items[:-1])))[:len(texts)]
     stops = np.append(starts[1:], len(texts))[:len(starts)]
-    needed = np.maximum(coverage * block.sizes[items[starts]], SHORTEST)
+    size = block.sizes[items[starts]]
+    needed = np.maximum(coverage * size, np.minimum(size, SHORTEST))
     # a seed covers LEAST words of the item at most
     possible = LEAST * (stops - starts) >= needed
     for a, b, least in zip(starts[possible], stops[possible], needed[possible]):
@@ -164,7 +168,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, coverage: float =
             for batch in batches:
                 ids, rows = batch.column("doc_id"), []
                 for at, _, texts in slices(batch.column("text")):
-                    for text, item, n in _matches(words(texts, True, _SEPARATORS), block, coverage):
+                    for text, item, n in _matches(_words(texts), block, coverage):
                         size = int(block.sizes[item])
                         rows.append((ids[at + text].as_py(), block.ids[item], n, size, n / size))
                 columns = list(zip(*rows)) if rows else [[]] * 5
@@ -190,7 +194,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, coverage: float = C
                 clean = np.ones(batch.num_rows, bool)
                 for at, _, texts in slices(batch.column(place)):
                     clean[[at + text for text, _, _ in
-                           _matches(words(texts, True, _SEPARATORS), block, coverage)]] = False
+                           _matches(_words(texts), block, coverage)]] = False
                 yield batch.filter(pa.array(clean))
         return keep
 

@@ -77,7 +77,7 @@ def page_records(pages: DataFrame) -> DataFrame:
     name = lambda c: F.concat(F.lit(f"<{_PAGE_ID}"), F.col(c), F.lit(">"))
     return pages.join(first, "payload_digest", "left").select(
         name("page_id").alias("record_id"), F.when(revisit, "revisit").otherwise("response").alias("record_type"),
-        "target_uri", F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("date"),
+        "target_uri", F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("date"),
         F.concat(F.lit("sha256:"), "payload_digest").alias("payload_digest"),
         F.when(revisit, name("first_id")).alias("refers_to"), "payload_bytes",
         F.when(~revisit, F.col("payload")).alias("payload"))

@@ -9,10 +9,12 @@
    are reduced to a spanning forest: one link per class is enough to keep a group
    together, however large it is.  Doubtful pairs are all kept, unless the forest
    already joins them.
-3. The remaining pairs are confirmed on the full sets of shingles, and
-   connected components of the confirmed links give the groups.
+3. The remaining pairs are confirmed on the full sets of shingles.  Where a
+   link of a forest turns out false, the buckets that held it are compared again without it, since
+   the forest may have stood in for true links.
+4. Connected components of the confirmed links give the groups.
 
-Defined results: a document without words is in no group; rows that repeat an
+Defined results: very long texts are compared whole; an empty table has no groups; a document without words is in no group; rows that repeat an
 id count as one document; a document with a null id is in no group.
 """
 
@@ -26,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from portlake.llm.components import connected_components
+from portlake.llm.copies import join_copies
 from portlake.llm.text import Bytes, Prefixes, grams, groups, map_batches, mix, signed, slices, words
 from portlake.session import run_dir
 
@@ -112,13 +115,14 @@ def _signatures(size: int):
 
 
 def _candidates(threshold: float):
-    """Pairs worth confirming among the classes of each bucket."""
-    def compare(table: pa.Table) -> tuple[list, list]:
+    """Pairs worth confirming among the classes of each bucket, and whether a forest relies on them."""
+    def compare(table: pa.Table) -> tuple[list, list, list]:
         ids, sizes = table["node"].to_numpy(), table["n_shingles"].to_numpy()
         band = table["band"][0].as_py()
         bands = table["bands"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
         sketches = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint64).reshape(len(ids), -1)
         left, right, doubtful = [], [], []
+        false_links = table["false_links"].to_pylist()
         group = np.full(len(ids), -1)
         for root in range(len(ids)):
             if group[root] >= 0:
@@ -126,6 +130,8 @@ def _candidates(threshold: float):
             group[root], queue = root, [root]
             for one in queue:
                 likeness, error = estimate(sketches, sizes, one)
+                if false_links[one]:
+                    likeness[np.isin(ids, false_links[one])] = -1
                 near = np.flatnonzero((likeness >= threshold + error) & (group < 0))
                 group[near] = root
                 queue += near.tolist()
@@ -135,40 +141,53 @@ def _candidates(threshold: float):
                 # a pair shares several buckets; the one with the smallest key returns it
                 least = np.where(bands[maybe] == bands[one], bands[maybe], np.iinfo(np.int64).max).min(axis=1)
                 doubtful += [(one, x) for x in maybe[least == band].tolist()]
+        clear = len(left)
         for a, b in doubtful:
             if group[a] != group[b]:
                 left.append(a)
                 right.append(b)
-        return ids[left].tolist(), ids[right].tolist()
+        return ids[left].tolist(), ids[right].tolist(), [i < clear for i in range(len(left))]
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        left, right = [], []
+        found: tuple[list, list, list] = ([], [], [])
+        pairs = lambda: pa.RecordBatch.from_arrays(
+            [pa.array(c, k) for c, k in zip(found, (pa.int64(), pa.int64(), pa.bool_()))], ["a", "b", "clear"])
         for bucket in groups(batches, ["band", "block_a", "block_b"]):
-            a, b = compare(bucket)
-            left += a
-            right += b
-            if len(left) > 10_000:
-                yield pa.RecordBatch.from_arrays([pa.array(left, pa.int64()), pa.array(right, pa.int64())], ["a", "b"])
-                left, right = [], []
-        yield pa.RecordBatch.from_arrays([pa.array(left, pa.int64()), pa.array(right, pa.int64())], ["a", "b"])
+            for column, more in zip(found, compare(bucket)):
+                column += more
+            if len(found[0]) > 10_000:
+                yield pairs()
+                found = ([], [], [])
+        yield pairs()
     return rows
 
 
-def _buckets(nodes: DataFrame) -> DataFrame:
+def _buckets(nodes: DataFrame, false_links: DataFrame | None = None) -> DataFrame:
     """Classes by shared band key, in pairs of blocks where a key has many.
 
-    Near copies share many keys; of buckets with the same members one is kept.
+    Near copies share many keys; of buckets with the same members one is kept.  With
+    ``false_links`` only the buckets that hold both ends of one are returned, and each class with its own.
     """
     entries = nodes.select("node", F.explode("bands").alias("band"))
-    shared = entries.groupBy("band").agg(F.count("*").alias("n"), F.sum(F.xxhash64("node") % (1 << 40)).alias("members")) \
-        .where("n > 1").groupBy("n", "members").agg(F.min("band").alias("band"))
+    members = [F.bit_xor(F.xxhash64("node", F.lit(i))).alias(f"members_{i}") for i in range(2)]
+    shared = entries.groupBy("band").agg(F.count("*").alias("n"), *members) \
+        .where("n > 1").groupBy("n", "members_0", "members_1").agg(F.min("band").alias("band")).select("band", "n")
+    nodes = nodes.withColumn("false_links", F.array().cast("array<long>"))
+    if false_links is not None:
+        ends = [nodes.select(F.col("node").alias(c), F.col("bands").alias(f"{c}_bands")) for c in "ab"]
+        common = false_links.join(ends[0], "a").join(ends[1], "b") \
+            .select(F.explode(F.array_intersect("a_bands", "b_bands")).alias("band")).distinct()
+        shared = shared.join(common, "band")
+        own = false_links.select("a", "b").union(false_links.select("b", "a")) \
+            .groupBy(F.col("a").alias("node")).agg(F.collect_set("b").alias("own"))
+        nodes = nodes.join(own, "node", "left").withColumn("false_links", F.coalesce("own", "false_links"))
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
     placed = entries.join(shared, "band").withColumns({
         "blocks": blocks, "own": F.pmod(F.xxhash64("node"), blocks).cast("int")})
     paired = placed.select("node", "band", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
     return paired.select("node", "band", F.least("own", "other").alias("block_a"),
                          F.greatest("own", "other").alias("block_b")) \
-        .join(nodes.select("node", "n_shingles", "sketch", "bands"), "node")
+        .join(nodes.select("node", "n_shingles", "sketch", "bands", "false_links"), "node")
 
 
 def _shingle_rows(size: int):
@@ -196,26 +215,39 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
                                          "bands array<long>, sketch binary").write.parquet(f"{folder}/signatures")
     signatures = spark.read.parquet(f"{folder}/signatures")
     prints = ["n_shingles", "print_a", "print_b"]
-    classes = signatures.where("n_shingles > 0").groupBy(*prints).agg(F.min("doc_id").alias("node"))
+    classes = signatures.where("n_shingles > 0").groupBy(*prints).agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"))
     nodes = signatures.withColumnRenamed("doc_id", "node").join(classes, ["node", *prints], "left_semi") \
         .dropDuplicates(["node"])
-    buckets = _buckets(nodes).repartition("band", "block_a", "block_b") \
-        .sortWithinPartitions("band", "block_a", "block_b")
-    pairs = map_batches(buckets, _candidates(percent / 100), "a long, b long") \
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    pairs.write.parquet(f"{folder}/pairs")
-    pairs = spark.read.parquet(f"{folder}/pairs")
 
+    false_links, passes, tried = None, 0, None
+    while passes == 0 or false_links is not None:
+        buckets = _buckets(nodes, false_links).repartition("band", "block_a", "block_b") \
+            .sortWithinPartitions("band", "block_a", "block_b")
+        pairs = map_batches(buckets, _candidates(percent / 100), "a long, b long, clear boolean") \
+            .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.max("clear").alias("clear"))
+        if tried is not None:
+            pairs = pairs.join(tried.select("a", "b"), ["a", "b"], "left_anti")
+        pairs.write.parquet(f"{folder}/pairs/{passes}")
+        _confirmed(docs, spark.read.parquet(f"{folder}/pairs/{passes}"), size, percent).write.parquet(f"{folder}/links/{passes}")
+        passes += 1
+        tried = spark.read.parquet(*[f"{folder}/links/{i}" for i in range(passes)])
+        new = spark.read.parquet(f"{folder}/links/{passes - 1}").where("clear and not linked")
+        false_links = None if new.isEmpty() else tried.where("clear and not linked")
+    components = connected_components(tried.where("linked").select("a", "b")).withColumnRenamed("component", "linked")
+    grouped = join_copies(signatures.select("doc_id", *prints), classes, prints).join(components, "node", "left") \
+        .select("doc_id", "n_shingles", F.coalesce("linked", "node").alias("component_id"))
+    return grouped.unionByName(signatures.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")))
+
+
+def _confirmed(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs with ``linked``: whether their full sets of shingles overlap enough."""
     ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     texts = docs.withColumnRenamed("doc_id", "node").join(ends, "node", "left_semi")
     sets = map_batches(texts, _shingle_rows(size), "node long, shingles array<long>")
     shared = F.size(F.array_intersect("x", "y"))
-    links = pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a") \
+    return pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a") \
         .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b") \
-        .where(100 * shared >= percent * (F.size("x") + F.size("y") - shared)).select("a", "b")
-    components = connected_components(links).withColumnRenamed("component", "linked")
-    return signatures.select("doc_id", *prints).join(classes, prints, "left").join(components, "node", "left") \
-        .select("doc_id", "n_shingles", F.coalesce("linked", "node", "doc_id").alias("component_id"))
+        .select("a", "b", "clear", (100 * shared >= percent * (F.size("x") + F.size("y") - shared)).alias("linked"))
 
 
 def drop_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:

@@ -130,15 +130,19 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 10, trees:
     ``vectors`` holds ``vec_id`` and ``embedding``.  Returns ``query_id``,
     ``rank`` (from 1), ``vec_id`` and ``score``, the Euclidean distance; ties
     go to the smaller id.  ``leaves`` is the number of leaves to visit in trees
-    of ``DEPTH`` levels; it grows with the trees.
+    of ``DEPTH`` levels; it grows with the trees.  Vectors of different lengths have no distance, so
+    those of each length are searched on their own.
     """
-    schema = "query_id long, rank int, vec_id long, score double"
     rows = vectors.select("vec_id", "embedding", queries.alias("asked")) \
         .where(F.col("vec_id").isNotNull() & is_usable(F.col("embedding"))).dropDuplicates(["vec_id", "embedding"])
-    sizes = rows.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    if sizes is None:
-        return vectors.sparkSession.createDataFrame([], schema)
-    rows = rows.where(F.size("embedding") == sizes.n)
+    found = vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    for length, count in rows.groupBy(F.size("embedding").alias("n")).count().orderBy("n").collect():
+        found = found.unionByName(_nearest(rows.where(F.size("embedding") == length), length, count, k, trees, leaves))
+    return found
+
+
+def _nearest(rows: DataFrame, length: int, count: int, k: int, trees: int, leaves: int) -> DataFrame:
+    """The same for ``count`` vectors of one length."""
     # a point is a distinct vector, named after its smallest id
     by_vector = Window.partitionBy("embedding").orderBy("vec_id")
     members = rows.select("vec_id", "embedding", F.first("vec_id").over(by_vector).alias("point"),
@@ -147,12 +151,12 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 10, trees:
     asked = rows.where("asked").select(F.col("vec_id").alias("query_id"), "embedding") \
         .join(points, "embedding").select("query_id", F.col("point").alias("query"), "embedding")
 
-    share = min(1.0, SAMPLE / sizes["count"])
+    share = min(1.0, SAMPLE / count)
     sample = points.where(F.pmod(F.xxhash64("point"), F.lit(1_000_000)) <= int(share * 1e6)).select("embedding")
-    depth = max(DEPTH, math.ceil(math.log2(sizes["count"] / LEAF_ROWS)))
+    depth = max(DEPTH, math.ceil(math.log2(count / LEAF_ROWS)))
     leaves <<= depth - DEPTH
     found = sample.toArrow()["embedding"]
-    forest = plant(_stack(found) if len(found) else np.zeros((1, sizes.n)), depth, trees)
+    forest = plant(_stack(found) if len(found) else np.zeros((1, length)), depth, trees)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -11,13 +11,14 @@ Every task packs the rows that it reads; nothing is shuffled, and each task
 leaves one sequence at most partly filled.  The open sequences are few, so a
 task's memory doesn't grow with its input.
 
-Defined results: a null or empty text is the end-of-text id alone; repeated
-rows are packed once each; a null id stays null.
+Defined results: a null or empty text is the end-of-text id alone; a very long text fills
+sequences of its own; repeated rows are packed once each; a null id stays null; an empty table gives no pieces.
 """
 
 from __future__ import annotations
 
 import base64
+import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -28,11 +29,18 @@ import pyarrow as pa
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from portlake.llm.text import map_batches
 
 END_OF_TEXT = 0
 
+#: The vocabulary's special token; where a text spells it out, it is that one token.
+SPECIAL = {"<|endoftext|>": 50256}
+
+#: Runs of white space from this length on are kept from the splitting pattern, which would try too many ways.
+SPACE_RUN = re.compile(r"\s{100000,}")
+
 #: Sequences that wait for more pieces, in each task.
 OPEN = 32
 
@@ -47,12 +55,42 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 def encoding(path: str) -> tiktoken.Encoding:
     """The byte-level vocabulary in a file of base64 tokens and their ids.
 
-    Special tokens' strings in a text are ordinary text.  One encoding serves
-    all tasks of a Python worker.
+    One encoding serves all tasks of a Python worker.
     """
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL)
+
+
+def tokenize(text: str, path: str) -> np.ndarray:
+    """The ids of a text."""
+    own, at, parts = encoding(path), 0, []
+    for run in SPACE_RUN.finditer(text):
+        # the pattern takes such a run as one piece, less the last character if text follows
+        end = run.end() - (run.end() < len(text))
+        parts.append(own.encode_to_numpy(text[at:run.start()], allowed_special="all"))
+        parts.append(np.array(own._encode_single_piece(text[run.start():end]), np.uint32))
+        at = end
+    return np.concatenate([*parts, own.encode_to_numpy(text[at:], allowed_special="all")])
+
+
+@lru_cache(maxsize=1)
+def token_sizes(path: str) -> np.ndarray:
+    """How many bytes each id stands for."""
+    own = encoding(path)
+    return np.array([len(own.decode_single_token_bytes(i)) for i in range(own.n_vocab)])
+
+
+def loss_mask(text: str, ids: np.ndarray, spans: list[dict] | None, path: str) -> np.ndarray:
+    """Which ids bear loss: those that share a letter with a span of code points, or all if there are no spans."""
+    if spans is None:
+        return np.ones(len(ids), bool)
+    ends = np.cumsum(token_sizes(path)[ids])
+    starts, mask = ends - token_sizes(path)[ids], np.zeros(len(ids), bool)
+    for span in spans:
+        first = len(text[:span["start"]].encode())
+        mask |= (ends > first) & (starts < first + len(text[span["start"]:span["end"]].encode()))
+    return mask
 
 
 @dataclass
@@ -135,25 +173,31 @@ class Packer:
 
 
 def pack_documents(docs: DataFrame, vocabulary_path: str, max_tokens: int = 1024,
-                   max_segments: int = 64, max_loss_tokens: int | None = None) -> DataFrame:
+                   max_segments: int | None = None, max_loss_tokens: int | None = None,
+                   loss_spans: str | None = None) -> DataFrame:
     """Tokenize ``doc_id``, ``text`` and pack all ids; one row per piece of a document.
 
-    Every token of plain text bears loss.  ``sequence_id`` numbers a task's
+    ``loss_spans`` names a column with the parts of the text that bear loss, such as a conversation's answers:
+    an array of ``start`` and ``end`` in code points.  The end-of-text id bears loss if the text's last id does.
+    Without the column, or where it is null, all of a text bears loss.  Segments and loss-bearing tokens are limited
+    only if asked for.  ``sequence_id`` numbers a task's
     sequences within the task's own range of ids, so that a task which runs
     again gives the same rows.  ``vocabulary_path`` must be readable on every
     executor.
     """
-    limits = (max_tokens, max_segments, max_loss_tokens or max_tokens)
+    limits = (max_tokens, max_segments or max_tokens, max_loss_tokens or max_tokens)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = Packer(limits)
         number = TaskContext.get().partitionId() << 40
         for batch in batches:
             rows: list[tuple] = []
-            for doc_id, text in zip(batch.column("doc_id"), batch.column("text")):
-                ids = encoding(vocabulary_path).encode_to_numpy(text.as_py() or "", disallowed_special=())
-                ids = np.append(ids, np.uint32(END_OF_TEXT))
-                piece = Piece((doc_id.as_py(), len(ids)), 0, ids, np.ones(len(ids), bool))
+            for doc_id, text, spans in zip(*(batch.column(c) for c in ("doc_id", "text", "spans"))):
+                text = text.as_py() or ""
+                ids = tokenize(text, vocabulary_path)
+                loss = loss_mask(text, ids, spans.as_py(), vocabulary_path)
+                ids, loss = np.append(ids, np.uint32(END_OF_TEXT)), np.append(loss, loss[-1] if len(loss) else True)
+                piece = Piece((doc_id.as_py(), len(ids)), 0, ids, loss)
                 for sequence in _whole_and_rest(piece, packer):
                     rows += _rows(sequence, number)
                     number += 1
@@ -167,7 +211,9 @@ def pack_documents(docs: DataFrame, vocabulary_path: str, max_tokens: int = 1024
             number += 1
         yield _batch(rows)
 
-    return map_batches(docs.select("doc_id", "text"), pack,
+    spans = F.col(loss_spans) if loss_spans else F.lit(None)
+    spans = spans.cast("array<struct<start: int, end: int>>").alias("spans")
+    return map_batches(docs.select("doc_id", "text", spans), pack,
                        "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
                        "sequence_id long, offset long, ids array<int>")
 

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 
 from portlake.session import ship_package
@@ -23,6 +24,9 @@ SPACES = bytes([32, *range(9, 14)])
 #: Texts are hashed in slices of about this size, which bounds a task's memory.
 SLICE_BYTES = 1 << 20
 
+#: Longer words get a hash of another kind: sums modulo 2**64 are equal for some pairs of very long ones.
+LONG_WORD = 512
+
 _BASE = 0x9E3779B97F4A7C15
 _BYTE_VALUES = np.random.default_rng(20).integers(0, 2**64, 256, dtype=np.uint64)
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
@@ -114,20 +118,48 @@ def slices(column: pa.Array) -> Iterator[tuple[int, int, Bytes]]:
         at = to
 
 
-def words(texts: Bytes, lower: bool = False, separators: bytes = SPACES) -> Words:
-    """Split texts at ``separators`` and hash each word; ``lower`` folds A-Z to a-z."""
+def without_punctuation(texts: Bytes) -> Bytes:
+    """The texts with spaces in place of punctuation and spaces beyond ASCII; all else keeps its place."""
+    data = texts.data.copy()
+    first, second, third = texts.data[:-2], texts.data[1:-1], texts.data[2:]
+    # U+0080 to U+00BF but for the letters among them, in two bytes
+    pairs = np.flatnonzero((texts.data[:-1] == 0xC2) & ~np.isin(texts.data[1:], [0xAA, 0xB5, 0xBA]))
+    # general punctuation, that of Chinese and Japanese, and its wide forms, in three
+    wide = (first == 0xEF) & (second == 0xBC) & ((third <= 0x8F) | (third >= 0x9A) & (third <= 0xA0))
+    triples = np.flatnonzero((first == 0xE2) & (second <= 0x81) | (first == 0xE3) & (second == 0x80) | wide)
+    for places, size in ((pairs, 2), (triples, 3)):
+        for i in range(size):
+            data[places + i] = 32
+    return Bytes(data, texts.offsets)
+
+
+def words(texts: Bytes, lower: bool = False, separators: bytes = SPACES, characters: bool = False) -> Words:
+    """Split texts at ``separators`` and hash each word; ``lower`` folds A-Z to a-z.
+
+    With ``characters``, each character of Chinese and Japanese, which put no spaces between words, is a word.
+    """
     inside = np.ones(256, bool)
     inside[list(separators)] = False
     inside = inside[texts.data]
     begins, ends = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
     ends[:-1] &= ~inside[1:]
+    if characters:
+        alone = np.flatnonzero((texts.data >= 0xE3) & (texts.data <= 0xE9))
+        begins[alone] = ends[alone + 2] = True
+        after = alone[alone + 3 < len(inside)] + 3
+        begins[after] = inside[after]
+        before = alone[alone > 0] - 1
+        ends[before] = inside[before]
     full = texts.offsets[1:] > texts.offsets[:-1]
     heads, tails = texts.offsets[:-1][full], texts.offsets[1:][full] - 1
     begins[heads] = inside[heads]
     ends[tails] = inside[tails]
     starts, stops = np.flatnonzero(begins), np.flatnonzero(ends) + 1
     hashes = texts.prefixes(lower).span(starts, stops)
+    for i in np.flatnonzero(stops - starts > LONG_WORD).tolist():
+        word = texts.data[starts[i]:stops[i]].tobytes()
+        hashes[i] = xxhash.xxh3_64_intdigest(word.lower() if lower else word)
     return Words(hashes, starts, stops, np.searchsorted(starts, texts.offsets))
 
 

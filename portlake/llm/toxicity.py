@@ -7,12 +7,12 @@ one transition table, and all words of a batch walk through it in step: most
 leave after a letter or two, and those that end in an accepting state are terms
 or misspellings with one edit.
 
-Each hit's context window decides whether it is quoted (quotation marks on both
-sides, or a reporting word) or abuse.  A logistic regression on the weights
+Each hit's context window decides whether it is quoted (between an opening and a closing
+quotation mark, or after a reporting word) or abuse.  A logistic regression on the weights
 of both kinds of hit, their density and the length of the text gives the score.
 
 Defined results: a null or empty text gets the score of a text without hits;
-repeated rows get equal scores; a null id stays null.  Without labelled texts of
+repeated rows get equal scores; texts are scored whole; a null id stays null; an empty table has no scores.  Without labelled texts of
 both kinds every score is 0.
 """
 
@@ -30,12 +30,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from portlake.llm.language import bounded_sample
-from portlake.llm.text import Bytes, map_batches, slices, words
+from portlake.llm.text import Bytes, map_batches, slices, without_punctuation, words
 
 #: About so many labelled texts of each kind are learned from.
 PER_LABEL = 4000
-#: The most terms in a lexicon.
-TERMS = 200
 #: Terms at least this long may be misspelled by one edit.
 FUZZY_LENGTH = 5
 #: Words on either side of a hit that are searched for signs of quotation.
@@ -145,22 +143,38 @@ def build_automaton(lexicon: dict[str, float]) -> Automaton:
     return Automaton(classes, np.array(steps, np.int32), hits, weights)
 
 
-def _quoted(texts: Bytes, starts: np.ndarray, stops: np.ndarray, at: np.ndarray,
+def quotation_marks(texts: Bytes, plain: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where quotation marks begin, and which of them open a quotation.
+
+    ``plain`` is the text without punctuation beyond ASCII.  A mark opens if only a gap comes before it, and closes if
+    only a gap follows; between two gaps its shape decides.
+    """
+    data = np.append(texts.data, np.zeros(3, np.uint8))
+    after = np.append(plain, np.zeros(4, np.uint8))
+    quote, angle, curved = data[:-3] == 0x22, data[:-3] == 0xC2, (data[:-3] == 0xE2) & (data[1:-2] == 0x80)
+    angle &= (data[1:-2] == 0xAB) | (data[1:-2] == 0xBB)
+    curved &= (data[2:-1] >= 0x9C) & (data[2:-1] <= 0x9E)
+    at = np.flatnonzero(quote | angle | curved)
+    gap = lambda byte: (byte < 128) & ~((byte >= 97) & (byte <= 122)) & ~((byte >= 48) & (byte <= 57))
+    before = np.isin(at, texts.offsets) | gap(after[at - 1])
+    behind = gap(after[at + 1 + angle[at] + 2 * curved[at]])
+    shape = np.where(quote[at], after[at - 1] == 32, np.where(angle[at], data[at + 1] == 0xAB, data[at + 2] != 0x9D))
+    return at, np.where(before == behind, shape, before)
+
+
+def _quoted(texts: Bytes, plain: np.ndarray, starts: np.ndarray, stops: np.ndarray, at: np.ndarray,
             text_of: np.ndarray, offsets: np.ndarray, reporting: np.ndarray) -> np.ndarray:
     """Whether the window around each hit (a word's number) shows a quotation."""
     first = np.maximum(at - WINDOW, offsets[text_of])
     last = np.minimum(at + WINDOW, offsets[text_of + 1] - 1)
-    data = texts.data
-    mark = data == 0x22
-    # the two- and three-byte quotation marks of European languages
-    mark[1:] |= (data[:-1] == 0xC2) & ((data[1:] == 0xAB) | (data[1:] == 0xBB))
-    mark[2:] |= (data[:-2] == 0xE2) & (data[1:-1] == 0x80) & (data[2:] >= 0x9C) & (data[2:] <= 0x9E)
-    marks = np.concatenate([[0], np.cumsum(mark)])
+    marks, opens = quotation_marks(texts, plain)
     begin = np.maximum(starts[first] - 3, texts.offsets[text_of])
     end = np.minimum(stops[last] + 3, texts.offsets[text_of + 1])
-    around = (marks[starts[at]] > marks[begin]) & (marks[end] > marks[stops[at]])
+    marks, opens = np.concatenate([[-1], marks, [len(texts.data)]]), np.concatenate([[False], opens, [True]])
+    right = np.searchsorted(marks, starts[at])
+    between = opens[right - 1] & (marks[right - 1] >= begin) & ~opens[right] & (marks[right] < end)
     told = np.concatenate([[0], np.cumsum(reporting)])
-    return around | (told[at] > told[first])
+    return between | (told[at] > told[first])
 
 
 FEATURES = 7
@@ -171,14 +185,15 @@ def _measure(column: pa.Array, automaton: Automaton) -> np.ndarray:
     reporting = words(next(slices(pa.array([" ".join(REPORTING)])))[2], separators=_SEPARATORS).hashes
     out = []
     for _, _, texts in slices(column):
-        w = words(texts, separators=_SEPARATORS)
+        plain = without_punctuation(texts)
+        w = words(plain, separators=_SEPARATORS)
         n = len(texts.offsets) - 1
         size = np.diff(w.offsets)
         states = automaton.walk(texts, w.starts, w.stops)
         at = np.flatnonzero(automaton.hits[states])
         text_of = np.searchsorted(w.offsets, at, "right") - 1
         weight, fuzzy = automaton.weights[states[at]], automaton.hits[states[at]] == 2
-        quoted = _quoted(texts, w.starts, w.stops, at, text_of, w.offsets, np.isin(w.hashes, reporting)) \
+        quoted = _quoted(texts, plain.data, w.starts, w.stops, at, text_of, w.offsets, np.isin(w.hashes, reporting)) \
             if len(at) else np.zeros(0, bool)
         total = lambda x: np.bincount(text_of, x, n)
         abuse = total(weight * ~quoted * ~fuzzy)
@@ -218,11 +233,12 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["term", "clean", "toxic"])
 
 
-def learn_lexicon(texts: DataFrame, terms: int = TERMS) -> dict[str, float]:
+def learn_lexicon(texts: DataFrame) -> dict[str, float]:
     """The words and stems that mark toxic texts, with the log of their excess as weight.
 
-    ``texts`` holds lower-case ``text`` and ``toxic`` (0 or 1).  Of terms that
-    contain each other only the most telling one is taken.
+    ``texts`` holds lower-case ``text`` and ``toxic`` (0 or 1).  Of stems that
+    begin with each other only the most telling one is taken.  Whole words stay beside their
+    stem, because only they are recognised when misspelled.
     """
     counts = map_batches(texts.select("text", "toxic"), _count_terms, "term string, clean long, toxic long") \
         .groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).where("toxic >= 10")
@@ -234,11 +250,15 @@ def learn_lexicon(texts: DataFrame, terms: int = TERMS) -> dict[str, float]:
     signal = (F.col("toxic") - expected) / F.sqrt(expected + 1)
     best = counts.select("term", F.log(excess).alias("weight"), signal.alias("signal")) \
         .where((excess > 3) & (signal > 6) & (F.col("term") != "")) \
-        .orderBy(F.desc("signal"), F.desc(F.length("term")), "term").limit(20 * terms).collect()
+        .orderBy(F.desc("signal"), F.desc(F.length("term")), "term").collect()
     lexicon: dict[str, float] = {}
+    beginnings: set[str] = set()        # of all stems taken
     for term, weight, _ in best:
-        if len(lexicon) < terms and not any(t.startswith(term) or term.startswith(t) for t in lexicon):
-            lexicon[term] = float(weight)
+        if not term.endswith(_END):
+            if term in beginnings or any(term[:n] in lexicon for n in range(1, len(term))):
+                continue
+            beginnings.update(term[:n] for n in range(1, len(term) + 1))
+        lexicon[term] = float(weight)
     return lexicon
 
 
@@ -261,7 +281,7 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, per_label: int = PE
     labels = labels.where("doc_id is not null and toxic in (0, 1)") \
         .groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     # the sample's size is bounded by per_label, so it may go to every task
-    sample = F.broadcast(bounded_sample(labels, "toxic", per_label, 2))
+    sample = F.broadcast(bounded_sample(labels, "toxic", per_label, 2 * per_label))
     texts = docs.where("text is not null").join(sample, "doc_id") \
         .select("toxic", F.lower("text").alias("text"), (F.xxhash64("doc_id", F.lit(1)) % 2 == 0).alias("half"))
     automaton = build_automaton(learn_lexicon(texts.where("half")))

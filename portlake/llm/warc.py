@@ -45,6 +45,7 @@ HEADERS = {"record_id": "warc-record-id", "record_type": "warc-type", "target_ur
 PARTITION_BYTES = 128 << 20
 _BATCH_BYTES = 8 << 20
 _READ_BYTES = 1 << 20
+_UNPACK_BYTES = 1 << 14
 
 
 def _open(path: str) -> tuple[fs.FileSystem, str]:
@@ -65,24 +66,24 @@ class RecordStream:
 
     def __init__(self, source):
         self._source, self._held, self._at = source, b"", 0
-        head = source.read(2)
-        self._unpack = zlib.decompressobj(31) if head == b"\x1f\x8b" else None
-        self._raw = head
+        self._raw, self._next = source.read(2), 0
+        self._unpack = zlib.decompressobj(31) if self._raw == b"\x1f\x8b" else None
 
     def _more(self) -> bool:
-        raw, self._raw = self._raw or self._source.read(_READ_BYTES), b""
-        if not raw:
-            if self._unpack and not self._unpack.eof and self._unpack.unconsumed_tail:
+        """Decompress a little more; records are small, so what follows one is handed over in small parts."""
+        if self._next == len(self._raw):
+            self._raw, self._next = self._source.read(_READ_BYTES), 0
+        if not self._raw:
+            if self._unpack and not self._unpack.eof:
                 raise EOFError("the archive ends within a record")
             return False
+        data = self._raw[self._next:self._next + _UNPACK_BYTES]
+        self._next += len(data)
         if self._unpack:
-            data = b""
             if self._unpack.eof:
                 self._unpack = zlib.decompressobj(31)
-            data = self._unpack.decompress(raw)
-            self._raw = self._unpack.unused_data
-        else:
-            data = raw
+            data = self._unpack.decompress(data)
+            self._next -= len(self._unpack.unused_data)
         self._held, self._at = self._held[self._at:] + data, 0
         return True
 
@@ -178,9 +179,9 @@ class WarcReader(DataSourceReader):
         files = [f for f in store.get_file_info(fs.FileSelector(folder, recursive=True))
                  if re.search(r"\.warc(\.gz)?$", f.path) and "/_" not in f.path[len(folder):]]
         shares: list[Archives] = []
-        held = PARTITION_BYTES
+        held = 0
         for f in sorted(files, key=lambda f: f.path):
-            if held + f.size > PARTITION_BYTES:
+            if not shares or held + f.size > PARTITION_BYTES:
                 shares.append(Archives([]))
                 held = 0
             shares[-1].paths.append(f.path)
@@ -243,6 +244,7 @@ class WarcWriter(DataSourceArrowWriter):
 
     def commit(self, messages: list[Written | None]) -> None:
         store, folder = _open(self.path)
+        store.create_dir(folder)        # also where there was no record to write
         for m in messages:
             if m:
                 store.move(f"{folder}/{self.staging}/{m.name}", f"{folder}/{m.name}")

@@ -132,6 +132,47 @@ def test_large_buckets_are_compared_in_blocks(documents, monkeypatch):
     assert {r.component_id for r in got} == {0}
 
 
+def test_links_behind_a_false_estimate_are_found(documents):
+    # the sketches put 1 and 2 above the threshold, which they miss; 1 is linked to 3, and 3 to 2
+    words = [f"w{i}" for i in (
+        290365, 417120, 591472, 420565, 180537, 642195, 93582, 244873, 509604, 7840, 186204, 554383, 332651, 525231,
+        936415, 680357, 965146, 459608, 975288, 719861, 670156, 766951, 236695, 249953, 328188, 519120, 720318)]
+    texts = [(1, " ".join(["p27", *words[1:-1], "q"])), (2, " ".join([*words, "z"])), (3, " ".join(words))]
+    got = near_duplicates.near_duplicates(documents(texts), size=3, percent=85).collect()
+    assert {r.doc_id: r.component_id for r in got} == {1: 1, 2: 1, 3: 1}
+
+
+def test_thousands_of_groups_near_the_threshold_equal_brute_force(documents):
+    rng, texts = random.Random(12), []
+    for group in range(1500):
+        base = [f"g{group}w{i}" for i in range(rng.randrange(20, 60))]
+        for _ in range(4):
+            words = list(base)
+            for _ in range(rng.randrange(3)):
+                words[rng.choice([0, 1, -2, -1, rng.randrange(len(words))])] = f"x{rng.randrange(10**9)}"
+            texts.append((len(texts), " ".join(words + [f"y{rng.randrange(10**9)}"] * rng.randrange(2))))
+    sets = [set(zip(w, w[1:], w[2:])) for w in (t.split() for _, t in texts)]
+    expected = {}
+    for first in range(0, len(texts), 4):
+        group = {i: i for i in range(first, first + 4)}
+        for _ in range(4):
+            for a in group:
+                for b in group:
+                    if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+                        group[a] = group[b] = min(group[a], group[b])
+        expected |= group
+    got = near_duplicates.near_duplicates(documents(texts), size=3, percent=85).collect()
+    assert {r.doc_id: r.component_id for r in got} == expected
+
+
+def test_very_long_words_are_told_apart(documents):
+    # two words whose letters follow the Thue-Morse sequence and its opposite
+    turns = [bin(i).count("1") % 2 for i in range(4096)]
+    words = ["".join("ab"[t ^ flip] for t in turns) for flip in (0, 1)]
+    got = near_duplicates.near_duplicates(documents([(1, f"one two {words[0]}"), (2, f"one two {words[1]}"), (3, f"ONE two {words[0]}")]))
+    assert {r.doc_id: r.component_id for r in got.collect()} == {1: 1, 2: 2, 3: 1}
+
+
 def test_one_document_of_each_group_stays_unchanged(documents):
     docs = documents([(3, "a b c d e f g"), (1, "A b c d e f g"), (2, None), (None, "a b c d e f g"), (4, "")])
     kept = near_duplicates.drop_near_duplicates(docs)

@@ -1,6 +1,7 @@
 """Web archives and vector search, on rows made up for the tests."""
 
 import io
+import zlib
 
 import numpy as np
 import pytest
@@ -89,3 +90,26 @@ def test_recall_against_brute_force(spark, data_root, monkeypatch, leaf_rows):
     hits = [len({v for v, _ in nearest_by_hand(ids, data, q, 10)} & set(rows["vec_id"])) / 10
             for q, rows in got.groupby("query_id")]
     assert len(hits) == (ids % 100 == 0).sum() and np.mean(hits) >= 0.9
+
+
+def test_every_cut_of_an_archive_is_an_error():
+    headers = {"WARC-Type": "response", "WARC-Record-ID": "<a>", "Content-Type": "text/plain"}
+    one = warc.format_record(headers, b"", b"some payload " * 5)
+    read = lambda data: list(warc.read_records(io.BytesIO(data), lambda row: True, True))
+    assert len(read(one * 3)) == 3
+    for cut in range(1, len(one)):
+        with pytest.raises((EOFError, zlib.error)):
+            read(one * 2 + one[:cut])
+
+
+def test_an_empty_table_makes_an_empty_archive(spark, tmp_path):
+    spark.createDataFrame([], "page_id long, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
+    assert jobs.archived_pages(spark, str(tmp_path)).count() == 0
+
+
+def test_vectors_of_each_length_are_searched_apart(spark):
+    rows = [(i, [float(i), 1.0] if i % 3 else [float(i), 1.0, 2.0]) for i in range(1, 31)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = nearest_neighbours(vectors, F.lit(True), k=1).collect()
+    assert {r.query_id for r in got} == set(range(1, 31))
+    assert all((r.query_id % 3 == 0) == (r.vec_id % 3 == 0) for r in got)
