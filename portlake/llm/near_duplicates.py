@@ -166,21 +166,19 @@ def _buckets(nodes: DataFrame, false_links: DataFrame | None = None) -> DataFram
     """Classes by shared band key, in pairs of blocks where a key has many.
 
     Near copies share many keys; of buckets with the same members one is kept.  With
-    ``false_links`` only the buckets that hold both ends of one are returned, and each class with its own.
+    ``false_links`` (``a``, ``b`` and each ``band`` that both have) only the buckets that hold both ends of one
+    are returned, and each class with its own.
     """
     entries = nodes.select("node", F.explode("bands").alias("band"))
-    members = [F.bit_xor(F.xxhash64("node", F.lit(i))).alias(f"members_{i}") for i in range(2)]
-    shared = entries.groupBy("band").agg(F.count("*").alias("n"), *members) \
-        .where("n > 1").groupBy("n", "members_0", "members_1").agg(F.min("band").alias("band")).select("band", "n")
     nodes = nodes.withColumn("false_links", F.array().cast("array<long>"))
     if false_links is not None:
-        ends = [nodes.select(F.col("node").alias(c), F.col("bands").alias(f"{c}_bands")) for c in "ab"]
-        common = false_links.join(ends[0], "a").join(ends[1], "b") \
-            .select(F.explode(F.array_intersect("a_bands", "b_bands")).alias("band")).distinct()
-        shared = shared.join(common, "band")
+        entries = entries.join(false_links.select("band").distinct(), "band", "left_semi")
         own = false_links.select("a", "b").union(false_links.select("b", "a")) \
             .groupBy(F.col("a").alias("node")).agg(F.collect_set("b").alias("own"))
         nodes = nodes.join(own, "node", "left").withColumn("false_links", F.coalesce("own", "false_links"))
+    members = [F.bit_xor(F.xxhash64("node", F.lit(i))).alias(f"members_{i}") for i in range(2)]
+    shared = entries.groupBy("band").agg(F.count("*").alias("n"), *members) \
+        .where("n > 1").groupBy("n", "members_0", "members_1").agg(F.min("band").alias("band")).select("band", "n")
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
     placed = entries.join(shared, "band").withColumns({
         "blocks": blocks, "own": F.pmod(F.xxhash64("node"), blocks).cast("int")})
@@ -229,10 +227,16 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
             pairs = pairs.join(tried.select("a", "b"), ["a", "b"], "left_anti")
         pairs.write.parquet(f"{folder}/pairs/{passes}")
         _confirmed(docs, spark.read.parquet(f"{folder}/pairs/{passes}"), size, percent).write.parquet(f"{folder}/links/{passes}")
+        tried = spark.read.parquet(*[f"{folder}/links/{i}" for i in range(passes + 1)])
+        false_links = None
+        if not spark.read.parquet(f"{folder}/links/{passes}").where("clear and not linked").isEmpty():
+            # few links are false; written out, they are small enough for Spark to send to the classes
+            ends = [nodes.select(F.col("node").alias(c), F.col("bands").alias(f"{c}_bands")) for c in "ab"]
+            tried.where("clear and not linked").join(ends[0], "a").join(ends[1], "b") \
+                .select("a", "b", F.explode(F.array_intersect("a_bands", "b_bands")).alias("band")) \
+                .write.parquet(f"{folder}/false/{passes}")
+            false_links = spark.read.parquet(f"{folder}/false/{passes}")
         passes += 1
-        tried = spark.read.parquet(*[f"{folder}/links/{i}" for i in range(passes)])
-        new = spark.read.parquet(f"{folder}/links/{passes - 1}").where("clear and not linked")
-        false_links = None if new.isEmpty() else tried.where("clear and not linked")
     components = connected_components(tried.where("linked").select("a", "b")).withColumnRenamed("component", "linked")
     grouped = join_copies(signatures.select("doc_id", *prints), classes, prints).join(components, "node", "left") \
         .select("doc_id", "n_shingles", F.coalesce("linked", "node").alias("component_id"))
