@@ -35,7 +35,7 @@ UNKNOWN = "und"
 BUCKETS = 1 << 16
 
 #: About so many labelled texts of each language are learned from.
-PER_LANGUAGE = 1000
+PER_LANGUAGE = 600
 #: About so many are learned from in all; with more languages, each gets fewer.
 TEXTS = 20_000
 
@@ -122,7 +122,7 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 counts += np.bincount(buckets, minlength=BUCKETS)
             at, n = np.flatnonzero(counts), int(counts.sum())
             langs.append(lang)
-            found.append(at.astype(np.int32))
+            found.append(at.astype(np.uint16).view(np.int16))
             shares.append((counts[at] / max(n, 1)).astype(np.float32))
             sizes.append(n)
 
@@ -136,7 +136,7 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     data[letters] = rng.permutation(data[letters])
                     add(_SHUFFLED, data)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(langs, pa.string()), pa.array(found, pa.list_(pa.int32())),
+            [pa.array(langs, pa.string()), pa.array(found, pa.list_(pa.int16())),
              pa.array(shares, pa.list_(pa.float32())), pa.array(sizes, pa.int64())], ["lang", "buckets", "shares", "size"])
 
 
@@ -176,8 +176,8 @@ def train_language_model(docs: DataFrame, per_language: int = PER_LANGUAGE, size
     labelled = docs.select("doc_id", "lang", "text").where("text is not null and lang is not null")
     sample = bounded_sample(labelled, "lang", per_language, TEXTS)
     rows = map_batches(sample.select("lang", "text"), _features,
-                       "lang string, buckets array<int>, shares array<float>, size long").toArrow()
-    texts = [(lang, np.asarray(b.values), np.asarray(s.values), n) for lang, b, s, n in
+                       "lang string, buckets array<smallint>, shares array<float>, size long").toArrow()
+    texts = [(lang, np.asarray(b.values).view(np.uint16), np.asarray(s.values), n) for lang, b, s, n in
              zip(rows["lang"].to_pylist(), rows["buckets"], rows["shares"], rows["size"].to_pylist()) if len(b)]
     real = np.array([i for i, t in enumerate(texts) if t[0] != _SHUFFLED], np.int64)
     languages = sorted({texts[i][0] for i in real})
