@@ -13,8 +13,8 @@ from portlake.operators import report
 def occupancy(facts: DataFrame) -> DataFrame:
     """Monthly calls and berthed hours per berth (exact repeats once)."""
     keys = ("IDBerco", "Ano", "Mes")
-    kept = facts.dropDuplicates().filter(
-        F.col("IDBerco").isNotNull() & F.col("Ano").isNotNull() & F.col("Mes").isNotNull())
+    kept = facts.filter(
+        F.col("IDBerco").isNotNull() & F.col("Ano").isNotNull() & F.col("Mes").isNotNull()).dropDuplicates(["IDAtracacao"])
     return kept.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("calls"), F.sum("TAtracado").alias("berthed_hours"),
         F.avg("TAtracado").alias("mean_berthed_hours"))
@@ -32,9 +32,9 @@ def overlaps(facts: DataFrame, berth: str = "IDBerco", start: str = "DataAtracac
     overlapping pairs.  The sweep window sees one row per berth and day, so a
     berth's size in rows never lands in one task.
     """
-    calls = facts.dropDuplicates().filter(
+    calls = facts.filter(
         F.col(berth).isNotNull() & F.col(start).isNotNull() & F.col(end).isNotNull()
-        & (F.col(end) >= F.col(start)))
+        & (F.col(end) >= F.col(start))).dropDuplicates(["IDAtracacao"])
     starts = calls.select(F.col(berth).alias("b"), F.unix_date(F.col(start)).alias("day"),
                           F.lit(1).alias("s"), F.lit(0).alias("e"))
     ends = calls.select(F.col(berth).alias("b"), (F.unix_date(F.col(end)) + 1).alias("day"),
@@ -95,8 +95,8 @@ def exact_quantiles(df: DataFrame, groups: Sequence[str], value: str,
 
 def wait_outliers(facts: DataFrame, factor: float = 3.0) -> DataFrame:
     """Calls whose waiting time exceeds their facility's q75 + factor * IQR."""
-    rows = facts.dropDuplicates().filter(
-        F.col("CDTUP").isNotNull() & F.col("TEsperaAtracacao").isNotNull())
+    rows = facts.filter(
+        F.col("CDTUP").isNotNull() & F.col("TEsperaAtracacao").isNotNull()).dropDuplicates(["IDAtracacao"])
     limits = exact_quantiles(rows, ["CDTUP"], "TEsperaAtracacao", {"q25": 0.25, "q75": 0.75})
     limits = limits.select("CDTUP", (F.col("q75") + factor * (F.col("q75") - F.col("q25")))
                            .alias("upper_limit"))
@@ -111,8 +111,8 @@ def approx_wait_quantiles(facts: DataFrame, accuracy: int = 10000) -> DataFrame:
     ``percentile_approx`` keeps a bounded sketch per group; with the default
     accuracy the rank error is at most n / 10,000.
     """
-    rows = facts.dropDuplicates().filter(
-        F.col("CDTUP").isNotNull() & F.col("TEsperaAtracacao").isNotNull())
+    rows = facts.filter(
+        F.col("CDTUP").isNotNull() & F.col("TEsperaAtracacao").isNotNull()).dropDuplicates(["IDAtracacao"])
     q = F.percentile_approx("TEsperaAtracacao", [0.5, 0.9], accuracy)
     return (rows.groupBy("CDTUP").agg(F.count(F.lit(1)).alias("rows"), q.alias("_q"))
             .select("CDTUP", "rows", F.col("_q")[0].alias("p50_wait"),
@@ -158,9 +158,9 @@ def utilization(facts: DataFrame, berth: str = "IDBerco", start: str = "DataAtra
     at month boundaries.  Work per berth grows with its event days and the
     months they span, never with pairs of calls.
     """
-    calls = facts.dropDuplicates().filter(
+    calls = facts.filter(
         F.col(berth).isNotNull() & F.col(start).isNotNull() & F.col(end).isNotNull()
-        & (F.col(end) >= F.col(start)))
+        & (F.col(end) >= F.col(start))).dropDuplicates(["IDAtracacao"])
     starts = calls.select(F.col(berth).alias("b"), F.unix_date(F.col(start)).alias("day"),
                           F.lit(1).alias("delta"))
     ends = calls.select(F.col(berth).alias("b"), (F.unix_date(F.col(end)) + 1).alias("day"),
@@ -194,9 +194,9 @@ def facility_wait_trend(facts: DataFrame) -> DataFrame:
     two middle values) and computed over value counts, so a busy facility is
     never gathered in one task.
     """
-    rows = facts.dropDuplicates().filter(
+    rows = facts.filter(
         F.col("CDTUP").isNotNull() & F.col("Ano").isNotNull() & F.col("Mes").isNotNull()
-        & F.col("TEsperaAtracacao").isNotNull())
+        & F.col("TEsperaAtracacao").isNotNull()).dropDuplicates(["IDAtracacao"])
     medians = exact_quantiles(rows, ["CDTUP", "Ano", "Mes"], "TEsperaAtracacao",
                               {"median_wait": 0.5})
     prior = report.prior_year_value("median_wait", partition=("CDTUP", "Mes"))

@@ -23,6 +23,10 @@ CASES = [
     (analytics.wait_time_outliers, analytics.WAIT_TIME_OUTLIERS_SQL),
     (analytics.berth_utilization, analytics.BERTH_UTILIZATION_SQL),
     (analytics.waiting_ships_by_day, analytics.WAITING_SHIPS_BY_DAY_SQL),
+    (analytics.cargo_handling_rate, analytics.CARGO_HANDLING_RATE_SQL),
+    (analytics.coastal_trade_both_ends, analytics.COASTAL_TRADE_BOTH_ENDS_SQL),
+    (analytics.seasonally_adjusted_berthings, analytics.SEASONALLY_ADJUSTED_BERTHINGS_SQL),
+    (analytics.wait_change_drivers, analytics.WAIT_CHANGE_DRIVERS_SQL),
 ]
 
 
@@ -76,8 +80,9 @@ def test_overlap_sweep_matches_pairs(spark):
             (1, "2022-01-05", "2022-01-05"), (1, "2022-01-01", "2022-01-01"),
             (2, "2022-02-01", "2022-02-10"), (2, "2022-02-02", "2022-02-03"),
             (2, "2022-02-02", "2022-02-02"), (3, "2022-03-02", "2022-03-01")]
-    df = spark.createDataFrame(rows, "IDBerco int, a string, d string").select(
-        "IDBerco", F.to_date("a").alias("DataAtracacao"), F.to_date("d").alias("DataDesatracacao"))
+    rows = [(i, *row) for i, row in enumerate(rows)]
+    df = spark.createDataFrame(rows, "IDAtracacao int, IDBerco int, a string, d string").select(
+        "IDAtracacao", "IDBerco", F.to_date("a").alias("DataAtracacao"), F.to_date("d").alias("DataDesatracacao"))
     got = sorted(rows_of_spark(berths.overlaps(df)))
     assert got == [(1, 4, 2, 2), (2, 3, 3, 3)]
 
