@@ -27,6 +27,7 @@ CASES = [
     (analytics.coastal_trade_both_ends, analytics.COASTAL_TRADE_BOTH_ENDS_SQL),
     (analytics.seasonally_adjusted_berthings, analytics.SEASONALLY_ADJUSTED_BERTHINGS_SQL),
     (analytics.wait_change_drivers, analytics.WAIT_CHANGE_DRIVERS_SQL),
+    (analytics.alternative_ports, analytics.ALTERNATIVE_PORTS_SQL),
 ]
 
 

@@ -1,3 +1,5 @@
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -47,3 +49,20 @@ def test_adjusted_months_of_a_purely_seasonal_series_are_level(spark):
     assert sum(row.trend is None for row in got) == 12
     assert all(row.factor is None for row in seasons.seasonally_adjusted(calls.where("Ano = 2021 OR Mes < 3")).collect()
                if row.Ano == 2021 and row.calls == 0)
+
+
+def test_nearest_port_with_shorter_waits(spark):
+    # made-up ports on the equator: A waits longest, B and C lie equally far from it, D has no position
+    positions = spark.createDataFrame([("A", 0.0, 0.0), ("B", 0.0, 1.0), ("C", 0.0, -1.0), ("D", None, None), ("E", 0.0, 0.5)],
+                                      "CDTUP string, latitude double, longitude double")
+    facts = spark.createDataFrame(
+        [(1, "A", 8.0), (1, "A", 8.0), (2, "A", 10.0), (3, "B", 5.0), (4, "C", 1.0), (5, "D", 0.0), (6, "E", 9.0), (7, "E", float("nan"))],
+        "IDAtracacao long, CDTUP string, TEsperaAtracacao double")
+    cargo = spark.createDataFrame(
+        [(1, "bulk"), (1, "bulk"), (2, "bulk"), (3, "bulk"), (4, "bulk"), (5, "bulk"), (6, "oil"), (7, "bulk"), (1, "NaN"), (None, "oil"), (2, "oil")],
+        "_call long, STNaturezaCarga string")
+    got = {row[:2]: row[2:] for row in rows_of_spark(facilities.alternative_ports(cargo, facts, positions))}
+    degree = pytest.approx(2 * math.pi * 6371 / 360)
+    assert got == {("A", "bulk"): (9.0, "B", 5.0, degree), ("B", "bulk"): (5.0, "C", 1.0, pytest.approx(2 * degree.expected)),
+                   ("C", "bulk"): (1.0, None, None, None), ("E", "oil"): (9.0, None, None, None),
+                   ("A", "oil"): (10.0, "E", 9.0, pytest.approx(degree.expected / 2))}
