@@ -13,8 +13,8 @@ vectors are indexed once; each keeps as many of its smallest ids as a result
 can hold, so a vector that a third of all rows share costs no more than others.
 
 Defined results: vectors that are null, zero, or hold a null or non-finite
-number take no part, nor do vectors whose length is not the most frequent one;
-a null id takes no part; rows that repeat an id and vector count once.
+number take no part, and neither does a null id; vectors of each length are searched
+on their own; rows that repeat an id and vector count once; an empty table has no neighbours.
 """
 
 from __future__ import annotations
