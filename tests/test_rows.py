@@ -13,3 +13,11 @@ def test_rows_are_told_apart_by_all_columns(spark):
 def test_cargo_versions_carry_no_text(spark, small_dir):
     versions = ops.cargo_versions(spark.read.parquet(f"{small_dir}/carga.parquet"))
     assert {kind for _, kind in versions.dtypes} == {"bigint"}
+
+
+def test_cargo_problems_need_only_the_counted_rows(spark):
+    from portlake.operators.quality import cargo_problems
+    # made-up counts: cargo 1 has two versions, cargo 2 belongs to an unknown call, and one cargo has no id
+    versions = spark.createDataFrame([(1, 7, 2), (1, 7, 1), (2, 9, 1), (None, None, 1)], "IDCarga long, IDAtracacao long, rows long")
+    found = cargo_problems(versions, spark.createDataFrame([(7,)], "IDAtracacao long"))
+    assert {tuple(r) for r in found.collect()} == {("repeated_id", 1, None, 3, 2), ("orphan", 2, 9, 1, 1)}
