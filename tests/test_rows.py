@@ -1,5 +1,8 @@
+import pytest
+
 from portlake.operators import facts as ops
 from portlake.operators.rows import of_distinct_rows
+from portlake.plans import analytics
 
 
 def test_rows_are_told_apart_by_all_columns(spark):
@@ -21,3 +24,9 @@ def test_cargo_problems_need_only_the_counted_rows(spark):
     versions = spark.createDataFrame([(1, 7, 2), (1, 7, 1), (2, 9, 1), (None, None, 1)], "IDCarga long, IDAtracacao long, rows long")
     found = cargo_problems(versions, spark.createDataFrame([(7,)], "IDAtracacao long"))
     assert {tuple(r) for r in found.collect()} == {("repeated_id", 1, None, 3, 2), ("orphan", 2, 9, 1, 1)}
+
+
+def test_reconciled_rows_are_counted_without_their_text(spark, small_dir):
+    from portlake.operators.reconcile import counted_rows
+    rows = counted_rows(spark.read.parquet(f"{small_dir}/carga.parquet"), "IDCarga", "IDAtracacao", "VLPesoCargaBruta")
+    assert {kind for _, kind in rows.dtypes} == {"bigint", "double"}
