@@ -10,8 +10,8 @@ from portlake.plans.facts import BUILD_FACILITY_DIMENSION_SQL
 from portlake.session import read_table
 
 
-def _cargo(spark: SparkSession, tables_dir: str, distinct: bool = True) -> DataFrame:
-    return cargo.read_cargo(read_table(spark, tables_dir, "carga"), distinct=distinct)
+def _cargo(spark: SparkSession, tables_dir: str, *columns: str, distinct: bool = True) -> DataFrame:
+    return cargo.read_cargo(read_table(spark, tables_dir, "carga"), columns, distinct)
 
 
 def _facts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -20,17 +20,17 @@ def _facts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cargo_tonnage_by_state_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly gross tonnes loaded and unloaded per state."""
-    return cargo.tonnage_by_state_month(_cargo(spark, tables_dir), _facts(spark, tables_dir))
+    return cargo.tonnage_by_state_month(_cargo(spark, tables_dir, "Sentido"), _facts(spark, tables_dir))
 
 
 def commodity_tonnage_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Yearly gross tonnes and cargo rows per commodity code."""
-    return cargo.tonnage_by_commodity_year(_cargo(spark, tables_dir), _facts(spark, tables_dir))
+    return cargo.tonnage_by_commodity_year(_cargo(spark, tables_dir, "CDMercadoria"), _facts(spark, tables_dir))
 
 
 def top_commodities_by_port(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five heaviest commodities per facility and year."""
-    return cargo.top_commodities(_cargo(spark, tables_dir), _facts(spark, tables_dir))
+    return cargo.top_commodities(_cargo(spark, tables_dir, "CDMercadoria"), _facts(spark, tables_dir))
 
 
 def teu_by_port_month(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -40,12 +40,12 @@ def teu_by_port_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def navigation_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Yearly share of gross tonnes by navigation type and direction."""
-    return cargo.navigation_mix(_cargo(spark, tables_dir), _facts(spark, tables_dir))
+    return cargo.navigation_mix(_cargo(spark, tables_dir, "TipoNavegacao", "Sentido"), _facts(spark, tables_dir))
 
 
 def cargo_per_call(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per call: cargo rows, gross tonnes, TEU and distinct commodities."""
-    return cargo.per_call_summary(_cargo(spark, tables_dir))
+    return cargo.per_call_summary(_cargo(spark, tables_dir, "CDMercadoria"))
 
 
 def monthly_cargo_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,7 +55,7 @@ def monthly_cargo_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_distinct_commodities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct commodities per facility and year."""
-    return cargo.distinct_commodities(_cargo(spark, tables_dir, distinct=False),
+    return cargo.distinct_commodities(_cargo(spark, tables_dir, "CDMercadoria", distinct=False),
                                       _facts(spark, tables_dir))
 
 
@@ -111,7 +111,7 @@ def cargo_handling_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def coastal_trade_both_ends(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Coastal tonnes per route and year as both ends report them, and what plain totals count twice."""
-    return cargo.coastal_trade(_cargo(spark, tables_dir), _facts(spark, tables_dir))
+    return cargo.coastal_trade(_cargo(spark, tables_dir, "FlagCabotagem", "Sentido", "Origem", "Destino"), _facts(spark, tables_dir))
 
 
 def seasonally_adjusted_berthings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -127,7 +127,7 @@ def wait_change_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def alternative_ports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each facility and kind of cargo, the nearest other facility with shorter waits."""
     return facilities.alternative_ports(
-        _cargo(spark, tables_dir, distinct=False), _facts(spark, tables_dir),
+        _cargo(spark, tables_dir, "STNaturezaCarga", distinct=False), _facts(spark, tables_dir),
         facilities.facility_dimension(read_table(spark, tables_dir, "atracacao")))
 
 

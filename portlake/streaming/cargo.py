@@ -35,7 +35,7 @@ def streaming_cargo_tonnage(spark: SparkSession, tables_dir: str) -> DataFrame:
     home, prepared = stream_home(spark, "cargo_tonnage", tables_dir), run_dir(spark, "cargo_tonnage_facts")
     distinct_facts(read_table(spark, tables_dir, "atracacao_fato"), ["SGUF", "Ano", "Mes"]).write.parquet(prepared)
     facts, add = spark.read.parquet(prepared), partition_per_batch(f"{home}/totals")
-    cargo = read_cargo(table_stream(spark, tables_dir, "carga"), distinct=False)
+    cargo = read_cargo(table_stream(spark, tables_dir, "carga"), ["Sentido"], distinct=False)
     run_available(cargo.writeStream.foreachBatch(
         lambda batch, batch_id: add(tonnage_by_state_month(batch, facts), batch_id)), f"{home}/checkpoint")
     return read_output(spark, f"{home}/totals", TOTALS).groupBy("SGUF", "Ano", "Mes").agg(

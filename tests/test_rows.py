@@ -30,3 +30,9 @@ def test_reconciled_rows_are_counted_without_their_text(spark, small_dir):
     from portlake.operators.reconcile import counted_rows
     rows = counted_rows(spark.read.parquet(f"{small_dir}/carga.parquet"), "IDCarga", "IDAtracacao", "VLPesoCargaBruta")
     assert {kind for _, kind in rows.dtypes} == {"bigint", "double"}
+
+
+def test_clusters_are_made_from_stored_profiles(spark, small_dir):
+    from portlake.plans.models import facility_clusters
+    files = facility_clusters(spark, small_dir).inputFiles()
+    assert files and not any("carga.parquet" in name for name in files)
