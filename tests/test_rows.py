@@ -36,3 +36,12 @@ def test_clusters_are_made_from_stored_profiles(spark, small_dir):
     from portlake.plans.models import facility_clusters
     files = facility_clusters(spark, small_dir).inputFiles()
     assert files and not any("carga.parquet" in name for name in files)
+
+
+@pytest.mark.parametrize("job", [
+    analytics.cargo_handling_rate,
+])
+def test_cargo_jobs_group_only_the_columns_they_need(spark, small_dir, job):
+    plan = job(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    groups = [line for line in plan.splitlines() if "Aggregate [" in line]
+    assert groups and not any("PesoLiquidoCarga" in line for line in groups)
