@@ -41,6 +41,7 @@ def test_clusters_are_made_from_stored_profiles(spark, small_dir):
 @pytest.mark.parametrize("job", [
     analytics.cargo_handling_rate,
     analytics.cargo_tonnage_by_state_month,
+    analytics.cargo_per_call,
 ])
 def test_cargo_jobs_group_only_the_columns_they_need(spark, small_dir, job):
     plan = job(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
