@@ -43,6 +43,7 @@ def test_clusters_are_made_from_stored_profiles(spark, small_dir):
     analytics.cargo_tonnage_by_state_month,
     analytics.cargo_per_call,
     analytics.commodity_tonnage_by_year,
+    analytics.navigation_mix,
 ])
 def test_cargo_jobs_group_only_the_columns_they_need(spark, small_dir, job):
     plan = job(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
