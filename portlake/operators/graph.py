@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from portlake.functions import decimal_comma, is_present
+from portlake.operators.rows import of_distinct_rows
 from portlake.session import run_dir, shared_dir
 from portlake.sources.lake import remove_tree
 
@@ -112,12 +113,12 @@ def weighted_flows(carga: DataFrame) -> DataFrame:
     decimal-comma rule and NULLs ignored; edges whose weight is not positive
     are dropped.
     """
-    rows = carga.dropDuplicates().filter(
+    linked = carga.filter(
         is_present(F.col("Origem")) & is_present(F.col("Destino"))
         & (F.col("Origem") != F.col("Destino")))
-    return (rows.groupBy(F.col("Origem").alias("src"), F.col("Destino").alias("dst"))
-            .agg(F.sum(decimal_comma(F.col("VLPesoCargaBruta"))).alias("w"))
-            .filter(F.col("w") > 0))
+    rows = of_distinct_rows(linked, F.col("Origem").alias("src"), F.col("Destino").alias("dst"),
+                            decimal_comma(F.col("VLPesoCargaBruta")).alias("_weight"))
+    return rows.groupBy("src", "dst").agg(F.sum("_weight").alias("w")).filter(F.col("w") > 0)
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,

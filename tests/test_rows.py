@@ -49,3 +49,10 @@ def test_cargo_jobs_group_only_the_columns_they_need(spark, small_dir, job):
     plan = job(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
     groups = [line for line in plan.splitlines() if "Aggregate [" in line]
     assert groups and not any("PesoLiquidoCarga" in line for line in groups)
+
+
+def test_cargo_flows_group_only_the_columns_they_need(spark, small_dir):
+    from portlake.operators.graph import weighted_flows
+    plan = weighted_flows(spark.read.parquet(f"{small_dir}/carga.parquet"))._jdf.queryExecution().optimizedPlan().toString()
+    groups = [line for line in plan.splitlines() if "Aggregate [" in line]
+    assert groups and not any("PesoLiquidoCarga" in line for line in groups)
