@@ -162,20 +162,22 @@ def _candidates(threshold: float):
     return rows
 
 
-def _buckets(nodes: DataFrame, false_links: DataFrame | None = None) -> DataFrame:
+def _classes(signatures: DataFrame) -> DataFrame:
+    """One row per set of shingles with its ``bands`` and ``sketch``; ``node`` is the smallest id that has the set."""
+    return signatures.where("n_shingles > 0").groupBy("n_shingles", "print_a", "print_b") \
+        .agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch")) \
+        .dropDuplicates(["node"]).select("node", "n_shingles", "bands", "sketch")
+
+
+def _buckets(nodes: DataFrame, bands: DataFrame | None = None) -> DataFrame:
     """Classes by shared band key, in pairs of blocks where a key has many.
 
     Near copies share many keys; of buckets with the same members one is kept.  With
-    ``false_links`` (``a``, ``b`` and each ``band`` that both have) only the buckets that hold both ends of one
-    are returned, and each class with its own.
+    ``bands`` only the buckets of these keys are returned.
     """
     entries = nodes.select("node", F.explode("bands").alias("band"))
-    nodes = nodes.withColumn("false_links", F.array().cast("array<long>"))
-    if false_links is not None:
-        entries = entries.join(false_links.select("band").distinct(), "band", "left_semi")
-        own = false_links.select("a", "b").union(false_links.select("b", "a")) \
-            .groupBy(F.col("a").alias("node")).agg(F.collect_set("b").alias("own"))
-        nodes = nodes.join(own, "node", "left").withColumn("false_links", F.coalesce("own", "false_links"))
+    if bands is not None:
+        entries = entries.join(bands, "band", "left_semi")
     members = [F.bit_xor(F.xxhash64("node", F.lit(i))).alias(f"members_{i}") for i in range(2)]
     shared = entries.groupBy("band").agg(F.count("*").alias("n"), *members) \
         .where("n > 1").groupBy("n", "members_0", "members_1").agg(F.min("band").alias("band")).select("band", "n")
@@ -184,8 +186,7 @@ def _buckets(nodes: DataFrame, false_links: DataFrame | None = None) -> DataFram
         "blocks": blocks, "own": F.pmod(F.xxhash64("node"), blocks).cast("int")})
     paired = placed.select("node", "band", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
     return paired.select("node", "band", F.least("own", "other").alias("block_a"),
-                         F.greatest("own", "other").alias("block_b")) \
-        .join(nodes.select("node", "n_shingles", "sketch", "bands", "false_links"), "node")
+                         F.greatest("own", "other").alias("block_b"))
 
 
 def _shingle_rows(size: int):
@@ -209,33 +210,38 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     """
     spark, folder = docs.sparkSession, run_dir(docs.sparkSession, "near-duplicates")
     docs = docs.select("doc_id", "text").where("doc_id is not null")
-    map_batches(docs, _signatures(size), "doc_id long, n_shingles long, print_a long, print_b long, "
-                                         "bands array<long>, sketch binary").write.parquet(f"{folder}/signatures")
-    signatures = spark.read.parquet(f"{folder}/signatures")
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    signatures = stored(map_batches(docs, _signatures(size), "doc_id long, n_shingles long, print_a long, print_b long, "
+                                                             "bands array<long>, sketch binary"), "signatures")
     prints = ["n_shingles", "print_a", "print_b"]
     classes = signatures.where("n_shingles > 0").groupBy(*prints).agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"))
-    nodes = signatures.withColumnRenamed("doc_id", "node").join(classes, ["node", *prints], "left_semi") \
-        .dropDuplicates(["node"])
+    # every pass reads the classes; sketches and band keys are gathered once
+    nodes = stored(_classes(signatures), "classes")
 
-    false_links, passes, tried = None, 0, None
-    while passes == 0 or false_links is not None:
-        buckets = _buckets(nodes, false_links).repartition("band", "block_a", "block_b") \
+    buckets, passes = _buckets(nodes).withColumn("false_links", F.array().cast("array<long>")), 0
+    while buckets is not None:
+        compared = buckets.join(nodes, "node").repartition("band", "block_a", "block_b") \
             .sortWithinPartitions("band", "block_a", "block_b")
-        pairs = map_batches(buckets, _candidates(percent / 100), "a long, b long, clear boolean") \
+        pairs = map_batches(compared, _candidates(percent / 100), "a long, b long, clear boolean") \
             .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.max("clear").alias("clear"))
-        if tried is not None:
+        if passes:
             pairs = pairs.join(tried.select("a", "b"), ["a", "b"], "left_anti")
-        pairs.write.parquet(f"{folder}/pairs/{passes}")
-        _confirmed(docs, spark.read.parquet(f"{folder}/pairs/{passes}"), size, percent).write.parquet(f"{folder}/links/{passes}")
+        links = stored(_confirmed(docs, stored(pairs, f"pairs/{passes}"), size, percent), f"links/{passes}")
         tried = spark.read.parquet(*[f"{folder}/links/{i}" for i in range(passes + 1)])
-        false_links = None
-        if not spark.read.parquet(f"{folder}/links/{passes}").where("clear and not linked").isEmpty():
-            # few links are false; written out, they are small enough for Spark to send to the classes
+        buckets = None
+        if not links.where("clear and not linked").isEmpty():
+            # few links are false; written out, they and their buckets are small enough for Spark to send to the classes
+            false_links = stored(tried.where("clear and not linked").select("a", "b"), f"false/{passes}")
             ends = [nodes.select(F.col("node").alias(c), F.col("bands").alias(f"{c}_bands")) for c in "ab"]
-            tried.where("clear and not linked").join(ends[0], "a").join(ends[1], "b") \
-                .select("a", "b", F.explode(F.array_intersect("a_bands", "b_bands")).alias("band")) \
-                .write.parquet(f"{folder}/false/{passes}")
-            false_links = spark.read.parquet(f"{folder}/false/{passes}")
+            bands = stored(false_links.join(ends[0], "a").join(ends[1], "b")
+                           .select(F.explode(F.array_intersect("a_bands", "b_bands")).alias("band")).distinct(), f"bands/{passes}")
+            own = false_links.union(false_links.select("b", "a")).groupBy(F.col("a").alias("node")).agg(F.collect_set("b").alias("own"))
+            buckets = stored(_buckets(nodes, bands).join(own, "node", "left")
+                             .withColumn("false_links", F.coalesce("own", F.array().cast("array<long>"))).drop("own"), f"buckets/{passes}")
         passes += 1
     components = connected_components(tried.where("linked").select("a", "b")).withColumnRenamed("component", "linked")
     grouped = join_copies(signatures.select("doc_id", *prints), classes, prints).join(components, "node", "left") \

@@ -200,3 +200,16 @@ def test_components_of_a_chain_and_a_star(spark):
     got = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
     assert {r.node: r.component for r in got} == {**{i: 0 for i in range(41)}, **{i: 100 for i in range(100, 130)}}
     assert len(got) == 71
+
+
+def test_passes_read_the_stored_classes(documents, monkeypatch):
+    search, read = near_duplicates.map_batches, []
+
+    def watched(df, function, schema):
+        if "band" in df.columns:
+            read.append(df.inputFiles())
+        return search(df, function, schema)
+
+    monkeypatch.setattr(near_duplicates, "map_batches", watched)
+    test_links_behind_a_false_estimate_are_found(documents)
+    assert len(read) > 1 and not any("/signatures/" in name for names in read for name in names)
