@@ -56,3 +56,12 @@ def test_cargo_flows_group_only_the_columns_they_need(spark, small_dir):
     plan = weighted_flows(spark.read.parquet(f"{small_dir}/carga.parquet"))._jdf.queryExecution().optimizedPlan().toString()
     groups = [line for line in plan.splitlines() if "Aggregate [" in line]
     assert groups and not any("PesoLiquidoCarga" in line for line in groups)
+
+
+@pytest.mark.parametrize("job", [
+    analytics.cargo_handling_rate,
+])
+def test_cargo_jobs_deal_out_rows_before_comparing_them(spark, small_dir, job):
+    plan = job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    moved = plan[plan.index("REPARTITION_BY_NUM"):].splitlines()[1:3]
+    assert moved and not any("Aggregate" in line for line in moved)
