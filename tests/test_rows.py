@@ -65,3 +65,11 @@ def test_cargo_jobs_deal_out_rows_before_comparing_them(spark, small_dir, job):
     plan = job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     moved = plan[plan.index("REPARTITION_BY_NUM"):].splitlines()[1:3]
     assert moved and not any("Aggregate" in line for line in moved)
+
+
+def test_cargo_rows_are_dealt_out_before_they_are_compared(spark, small_dir):
+    from portlake.operators.cargo import per_call_summary, read_cargo
+    cargo = read_cargo(spark.read.parquet(f"{small_dir}/carga.parquet"), ["CDMercadoria"])
+    plan = per_call_summary(cargo)._jdf.queryExecution().executedPlan().toString()
+    # one move of rows serves both comparing them and adding them up
+    assert plan.count("Exchange") == 1 and "Aggregate" not in plan[plan.index("Exchange"):]
