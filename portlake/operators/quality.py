cargo_key_violations: compare rows by hashes instead of moving them whole

Symptom: counting repeated cargo ids moved every column of every row over the network to tell repeats from versions.
Evidence: over 2.4 million cargo rows (0.04 GB of Parquet) it shuffled 278 MB, 260 of them in the first exchange, whose rows held all 19 columns; one task held up to 201 MB.
Fix: rows are grouped by their id and two 64-bit hashes over all columns, so only these are moved; berthing_key_violations and exact_repeat_rows share the step.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 510 -> 357 s, shuffle 3.01 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 42 -> 33 s, peak JVM execution memory of a task 839 -> 436 MB; at 6 GB of input CPU 1956 -> 1147 s, shuffle 18.12 -> 5.47 GB, spill 15.59 -> 0.00 GB, read 2.61 -> 2.61 GB, longest task 50 -> 25 s, peak JVM execution memory of a task 1342 -> 638 MB; with hot keys, at 1 GB of input CPU 450 -> 361 s, shuffle 3.00 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 29 -> 21 s, peak JVM execution memory of a task 839 -> 470 MB.

@@ -8,9 +8,9 @@ the shuffle, never one task holding all of its rows.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from portlake.functions import (
@@ -18,6 +18,7 @@ from portlake.functions import (
     read_int, standardize_name,
 )
 from portlake.operators.facts import milestone_times
+from portlake.operators.rows import row_hashes
 
 # The 27 Brazilian state codes, upper case, alphabetical.
 STATE_CODES = ("AC", "AL", "AM", "AP", "BA", "CE", "DF", "ES", "GO", "MA", "MG", "MS", "MT",
@@ -32,18 +33,15 @@ MILESTONE_ORDER = (
 )
 
 
-def _cols(df: DataFrame, names: Iterable[str] | None = None) -> list[Column]:
-    return [F.col(f"`{c}`") for c in (df.columns if names is None else names)]
-
-
 def repeat_counts(df: DataFrame, key: str) -> DataFrame:
     """Per stored key found on two or more rows: ``rows`` and ``distinct_rows``.
 
-    Rows are compared on every column with NULL equal to NULL.  The first
+    Rows are compared on every column with NULL equal to NULL, by their
+    hashes, so that only the key and 16 bytes a row are moved.  The first
     aggregation collapses exact copies (partially, before the shuffle); the
     second counts versions per key.
     """
-    per_row = df.groupBy(*_cols(df)).agg(F.count(F.lit(1)).alias("_n"))
+    per_row = df.groupBy(F.col(f"`{key}`"), *row_hashes(df)).agg(F.count(F.lit(1)).alias("_n"))
     return (per_row.groupBy(F.col(f"`{key}`").alias(key))
             .agg(F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
             .filter(F.col("rows") > 1))

@@ -66,6 +66,23 @@ def test_revisions_treat_null_as_a_value(spark):
     assert rows == [("1", 2, ("B",))]
 
 
+def test_repeated_ids_are_counted_by_all_columns(spark):
+    from portlake.operators.quality import repeat_counts
+    # made-up rows: plain repeats, a value in another column, NULL beside empty text, rows without an id, a single row
+    df = spark.createDataFrame(
+        [("1", "a", None), ("1", "a", None), ("2", "a", None), ("2", None, "a"), ("2", "a", ""), ("2", "a", ""),
+         (None, "b", "c"), (None, "b", "c"), (None, None, None), ("", "d", "e"), ("3", "f", "g")],
+        "IDCarga string, A string, B string")
+    assert set(rows_of_spark(repeat_counts(df, "IDCarga"))) == {("1", 2, 1), ("2", 4, 3), (None, 3, 2)}
+    assert repeat_counts(df.limit(0), "IDCarga").count() == 0
+
+
+def test_cargo_ids_are_compared_without_moving_whole_rows(spark, small_dir):
+    plan = checks.cargo_key_violations(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    groups = [line for line in plan.splitlines() if "Aggregate [" in line]
+    assert groups and not any("PesoLiquidoCarga" in line for line in groups)
+
+
 def test_profiles_of_an_empty_table(spark, small_dir):
     from portlake.operators import quality
     empty = spark.read.parquet(f"{small_dir}/atracacao_fato.parquet").limit(0)
