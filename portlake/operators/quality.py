exact_repeat_rows: add up only rows that have copies

Symptom: to find ids with exact copies, one row for nearly every id was moved a second time, though few ids have any.
Evidence: over 2.7 million rows (0.05 GB of Parquet) 87 MB were shuffled; the second exchange of cargo took 18 of them for 2.4 million rows, of which 24,080 have copies.
Fix: rows without a copy are left out between the two groupings; they add as much to the rows of an id as to its distinct rows, so the difference stays.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 458 -> 349 s, shuffle 3.53 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 839 -> 269 MB; at 6 GB of input CPU 2150 -> 1109 s, shuffle 21.30 -> 4.24 GB, spill 15.94 -> 0.00 GB, read 3.24 -> 3.24 GB, longest task 52 -> 28 s, peak JVM execution memory of a task 885 -> 470 MB; with hot keys, at 1 GB of input CPU 435 -> 328 s, shuffle 3.53 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 19 -> 21 s, peak JVM execution memory of a task 839 -> 269 MB.

@@ -33,23 +33,29 @@ MILESTONE_ORDER = (
 )
 
 
-def repeat_counts(df: DataFrame, key: str) -> DataFrame:
+def repeat_counts(df: DataFrame, key: str, copied: bool = False) -> DataFrame:
     """Per stored key found on two or more rows: ``rows`` and ``distinct_rows``.
 
     Rows are compared on every column with NULL equal to NULL, by their
     hashes, so that only the key and 16 bytes a row are moved.  The first
     aggregation collapses exact copies (partially, before the shuffle); the
-    second counts versions per key.
+    second counts versions per key.  ``copied`` leaves out rows without an
+    exact copy before they are moved again.
     """
     per_row = df.groupBy(F.col(f"`{key}`"), *row_hashes(df)).agg(F.count(F.lit(1)).alias("_n"))
+    if copied:
+        per_row = per_row.filter(F.col("_n") > 1)
     return (per_row.groupBy(F.col(f"`{key}`").alias(key))
             .agg(F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
             .filter(F.col("rows") > 1))
 
 
 def exact_repeats(df: DataFrame, key: str, dataset: str) -> DataFrame:
-    """Per key: rows beyond the distinct ones (``extra_copies`` > 0)."""
-    return (repeat_counts(df, key)
+    """Per key: rows beyond the distinct ones (``extra_copies`` > 0).
+
+    A row without a copy adds as much to ``rows`` as to ``distinct_rows``, so it is left out early.
+    """
+    return (repeat_counts(df, key, copied=True)
             .select(F.lit(dataset).alias("dataset"), F.col(key).alias("id"),
                     (F.col("rows") - F.col("distinct_rows")).alias("extra_copies"))
             .filter(F.col("extra_copies") > 0))

@@ -83,6 +83,18 @@ def test_cargo_ids_are_compared_without_moving_whole_rows(spark, small_dir):
     assert groups and not any("PesoLiquidoCarga" in line for line in groups)
 
 
+def test_only_copied_rows_are_added_up_by_id(spark):
+    from portlake.operators.quality import exact_repeats
+    # made-up rows: three copies beside another version, two versions without a copy, copies without an id, a single row
+    df = spark.createDataFrame(
+        [("1", "a"), ("1", "a"), ("1", "a"), ("1", None), ("2", "b"), ("2", None), (None, None), (None, None), ("3", "c")],
+        "IDCarga string, A string")
+    repeats = exact_repeats(df, "IDCarga", "carga")
+    assert set(rows_of_spark(repeats)) == {("carga", "1", 2), ("carga", None, 1)}
+    by_id, by_row = repeats._jdf.queryExecution().optimizedPlan().toString().split("Aggregate [")[1:]
+    assert "Filter (_n" in by_id
+
+
 def test_profiles_of_an_empty_table(spark, small_dir):
     from portlake.operators import quality
     empty = spark.read.parquet(f"{small_dir}/atracacao_fato.parquet").limit(0)
