fact_change_set: compare calls by hashes instead of moving whole rows

Symptom: to find the calls that changed, raw rows, built facts and stored facts were moved between tasks with all their text columns, up to twice each.
Evidence: over 251,229 raw berthings and 198,780 stored facts (0.01 GB of Parquet) 177 MB were shuffled and 230 MB read back; the exchanges of raw rows and facts took nearly all of it.
Fix: a fact is reduced to its id, its six durations and two hashes of all other columns before it is moved, ids with conflicting raw rows are found from hashes, and the stored rows of a call are compared in one grouping; for this raw berthings are scanned twice instead of once.
Effect: at 1 GB of input CPU 660 -> 393 s, shuffle 1.94 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 26 -> 14 s, peak JVM execution memory of a task 503 -> 268 MB; at 6 GB of input CPU 1624 -> 1204 s, shuffle 11.18 -> 3.55 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 1.50 GB, longest task 21 -> 39 s, peak JVM execution memory of a task 1007 -> 1040 MB; with hot keys, at 1 GB of input CPU 667 -> 411 s, shuffle 1.94 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 35 -> 14 s, peak JVM execution memory of a task 503 -> 268 MB.

@@ -9,7 +9,7 @@ reported instead.
 
 Equal raw rows are collapsed before anything is shuffled, so even an id carrying
 a third of all rows sends one row per map task for each of its versions.  An id with more
-than one version is in conflict.  Cargo, the larger table, is compared by hashes of its rows.
+than one version is in conflict.  Where versions are only counted, hashes stand for the rows.
 """
 
 from __future__ import annotations
@@ -232,10 +232,14 @@ def conflicting_keys(versions: DataFrame) -> DataFrame:
     return key_counts(versions).filter("conflict").drop("conflict")
 
 
-def consistent_rows(versions: DataFrame) -> DataFrame:
-    """One raw row per key whose rows are all identical."""
+def consistent_rows(versions: DataFrame, conflicting: DataFrame | None = None) -> DataFrame:
+    """One raw row per key whose rows are all identical.
+
+    ``conflicting`` gives the other keys where they are known already.
+    """
     key = versions.columns[0]
-    return versions.join(conflicting_keys(versions).select(key), key, "left_anti").select("row.*")
+    conflicting = conflicting_keys(versions) if conflicting is None else conflicting
+    return versions.join(conflicting.select(key), key, "left_anti").select("row.*")
 
 
 def berthing_versions(raw: DataFrame) -> DataFrame:
@@ -244,13 +248,17 @@ def berthing_versions(raw: DataFrame) -> DataFrame:
     return row_versions(raw, read_bigint(_raw(mapping, "IDAtracacao")), "IDAtracacao")
 
 
-def build_berthing_facts(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+def build_berthing_facts(raw: DataFrame, *columns: Column) -> tuple[DataFrame, DataFrame]:
     """Typed berthing facts, one row per call id, and the conflicting ids.
 
     Rows whose id is not a whole number have no call id and give no fact.
+    ``columns``, the id among them, are worked out from each fact before it is
+    moved; by default these are all columns.  Raw rows are compared by hashes.
     """
-    versions = berthing_versions(raw)
-    return type_berthings(consistent_rows(versions)), conflicting_keys(versions)
+    ids = [F.col(f"`{c}`") for c in berthing_columns(raw).get("IDAtracacao", [])]
+    conflicting = conflicting_keys(berthing_versions(raw.select(*ids, *row_hashes(raw))))
+    facts = type_berthings(raw).select(*(columns or ["*"]))
+    return consistent_rows(row_versions(facts, F.col("IDAtracacao"), "IDAtracacao"), conflicting), conflicting
 
 
 def conformance_rejects(raw: DataFrame, id_col: str = "IDAtracacao") -> DataFrame:
@@ -437,18 +445,35 @@ def _same(a: Column, b: Column, dtype) -> Column:
     return a.eqNullSafe(b)
 
 
+def compared_columns(key: str = "IDAtracacao") -> list[Column]:
+    """What :func:`change_set` needs of a fact: its id, its doubles, and two hashes of all the rest.
+
+    The hashes also cover which columns are missing, the doubles among them.
+    """
+    fields = [f for f in BERTHING_FACT_SCHEMA.fields if f.name != key]
+    doubles = [F.col(f.name) for f in fields if isinstance(f.dataType, DoubleType)]
+    parts = [F.col(f.name).isNull() for f in fields]
+    parts += [F.col(f.name).cast(f.dataType) for f in fields if not isinstance(f.dataType, DoubleType)]
+    return [F.col(key), F.xxhash64(*parts).alias("_rest_a"), F.xxhash64(*reversed(parts)).alias("_rest_b"), *doubles]
+
+
 def change_set(stored: DataFrame, built: DataFrame, conflicting: DataFrame,
                key: str = "IDAtracacao") -> DataFrame:
     """Classify each call as ``new``, ``changed`` or ``withdrawn``.
 
-    ``stored`` is the current fact table, ``built`` freshly built facts and
-    ``conflicting`` the ids whose raw rows disagree (built, but differing).
-    Unchanged calls are left out.  Doubles compare within 1e-9 relative.
+    ``stored`` is the current fact table, ``built`` the :func:`compared_columns`
+    of freshly built facts and ``conflicting`` the ids whose raw rows disagree
+    (built, but differing).  Unchanged calls are left out.  Doubles compare
+    within 1e-9 relative.  Stored rows of one call are copies if the smallest
+    and largest value of each compared column are equal.
     """
-    columns = [f for f in BERTHING_FACT_SCHEMA.fields if f.name != key]
+    columns = [f for f in built.schema.fields if f.name != key]
     row = F.struct(*[F.col(f.name) for f in columns])
-    old = (stored.dropDuplicates().groupBy(key)
-           .agg(F.count(F.lit(1)).alias("_versions"), F.first(row).alias("_old")))
+    copies = F.lit(True)
+    for f in columns:
+        copies = copies & F.min(f.name).eqNullSafe(F.max(f.name))
+    old = (stored.select(*compared_columns(key)).groupBy(key)
+           .agg(copies.alias("_copies"), F.struct(*[F.max(f.name).alias(f.name) for f in columns]).alias("_old")))
     new = (built.select(key, row.alias("_new"), F.lit(False).alias("_conflict"))
            .unionByName(conflicting.select(key, F.lit(None).cast(row_type(columns)).alias("_new"),
                                            F.lit(True).alias("_conflict"))))
@@ -456,9 +481,9 @@ def change_set(stored: DataFrame, built: DataFrame, conflicting: DataFrame,
     same = F.lit(True)
     for f in columns:
         same = same & _same(F.col(f"_old.{f.name}"), F.col(f"_new.{f.name}"), f.dataType)
-    change = (F.when(F.col("_old").isNull() & F.col("_versions").isNull(), F.lit("new"))
+    change = (F.when(F.col("_copies").isNull(), F.lit("new"))
               .when(F.col("_conflict").isNull(), F.lit("withdrawn"))
-              .when(F.col("_conflict") | (F.col("_versions") > 1) | ~same, F.lit("changed")))
+              .when(F.col("_conflict") | ~F.col("_copies") | ~same, F.lit("changed")))
     return joined.select(key, change.alias("change")).filter(F.col("change").isNotNull())
 
 

@@ -34,6 +34,33 @@ def test_upsert_is_idempotent(spark, small_dir):
     assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
 
 
+def test_calls_are_classified_by_all_their_columns(spark):
+    from pyspark.sql import functions as F
+    from portlake.operators import facts as ops
+    # made-up calls: most berth three hours after they arrive
+    call = lambda i, berth="A", port=None, berthed="01/02/2021 06:10:00": (str(i), berth, port, "01/02/2021 03:10:00", berthed)
+    table = lambda *rows: spark.createDataFrame(
+        rows, "IDAtracacao string, Berco string, PortoAtracacao string, DataChegada string, DataAtracacao string")
+    stored = ops.type_berthings(table(
+        call(1), call(2), call(3, None, "A"), call(4, ""), call(5), call(6, berthed=None), call(7), call(7), call(8), call(8, "B"),
+        call(9), call(10), call(11)))
+    nearly = F.when(F.col("IDAtracacao") == 5, F.col("TEsperaAtracacao") * (1 + 1e-12)).otherwise(F.col("TEsperaAtracacao"))
+    raw = table(
+        call(1), call(1), call(2, "B"), call(3), call(4, None), call(5), call(6), call(7), call(8), call(9), call(9, "B"),
+        call(10, berthed="01/02/2021 06:10:01"), call(12), call(13), call(13, "B"), call("x"), call("y"))
+    built, conflicting = ops.build_berthing_facts(raw, *ops.compared_columns())
+    changes = ops.change_set(stored.withColumn("TEsperaAtracacao", nearly), built, conflicting)
+    assert dict(changes.collect()) == {
+        **dict.fromkeys([2, 3, 4, 6, 8, 9, 10], "changed"), 11: "withdrawn", 12: "new", 13: "new"}
+    assert changes.count() == 10
+
+
+def test_calls_are_compared_without_moving_whole_rows(spark, small_dir):
+    plan = lifecycle.fact_change_set(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    groups = [line for line in plan.splitlines() if "Aggregate [" in line]
+    assert groups and not any("PortoAtracacao" in line for line in groups)
+
+
 def test_key_cases(spark):
     # made-up keys: berthings 1 and 2; cargo with a repeated id, an orphan and NULLs
     from pyspark.sql import functions as F
